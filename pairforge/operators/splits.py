@@ -39,14 +39,14 @@ def with_positions(df: DataFrame, key: str, seed: int = 42, pos_col: str = "posi
     starts = counts.select(
         b,
         F.coalesce(F.sum("_cnt").over(w_all), F.lit(0)).cast("long").alias("_start"),
-        F.sum("_cnt").over(Window.partitionBy(F.lit(1))).cast("long").alias("_n"),
+        F.sum("_cnt").over(Window.partitionBy(F.lit(1))).cast("long").alias("_total_n"),
     )
     rank = F.row_number().over(Window.partitionBy(b).orderBy(h, key))
     out = (hashed.join(F.broadcast(starts), b)
            .withColumn(pos_col, (F.col("_start") + rank - 1).cast("long")))
     if n_col:
-        out = out.withColumn(n_col, F.col("_n"))
-    return out.drop(h, b, "_start", "_n")
+        out = out.withColumn(n_col, F.col("_total_n"))
+    return out.drop(h, b, "_start", "_total_n")
 
 
 def _dec(x) -> Decimal:
