@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from pairforge.functions.text import chars, col_of, split_words
 
-_EMPTY = F.array().cast("array<string>")
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _token_codes(ws: Column, vocab: Column) -> Column:
@@ -47,7 +48,7 @@ def cer(ref, hyp) -> Column:
 def space_words(c) -> Column:
     """Words of normalized text (single spaces, no empties)."""
     c = col_of(c)
-    return F.when(F.length(c) == 0, _EMPTY).otherwise(F.split(c, " "))
+    return F.when(F.length(c) == 0, _empty()).otherwise(F.split(c, " "))
 
 
 def wer(ref, hyp) -> Column:
@@ -62,7 +63,7 @@ def wer(ref, hyp) -> Column:
 def ngrams(ws: Column, n: int) -> Column:
     size = F.size(ws)
     return F.when(size >= n, F.transform(F.sequence(F.lit(1), size - n + 1),
-                                         lambda i: F.array_join(F.slice(ws, i, n), " "))).otherwise(_EMPTY)
+                                         lambda i: F.array_join(F.slice(ws, i, n), " "))).otherwise(_empty())
 
 
 def _tag_occurrences(grams: Column) -> Column:

@@ -96,7 +96,7 @@ def first_nonempty(*cols) -> Column:
 
 def crlf_to_lf(c) -> Column:
     """Text-mode newline handling: CR LF and lone CR become LF."""
-    return F.regexp_replace(col_of(c), "\\r\\n?", "\\n")
+    return F.regexp_replace(col_of(c), "\\r\\n?", "\n")
 
 
 def nfc(c) -> Column:

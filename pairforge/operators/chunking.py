@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from pairforge.functions.text import SENTENCE_DELIMS, col_of, collapse_ws, crlf_to_lf, let, split_words
 
-_EMPTY_INT = F.array().cast("array<int>")
+def _empty_int() -> Column:
+    return F.array().cast("array<int>")
 
 
 def sentences_of(text) -> Column:
@@ -56,7 +57,7 @@ def _chunk_words(words: Column, max_words: int, min_words: int) -> Column:
         return F.struct(i.alias("chunk_pos"), F.array_join(part, " ").alias("chunk"),
                         F.size(part).alias("n_words"))
 
-    idx = F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(_EMPTY_INT)
+    idx = F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(_empty_int())
     return F.transform(idx, one)
 
 

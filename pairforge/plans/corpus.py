@@ -312,3 +312,92 @@ def small_chunks(spark: SparkSession, tables_dir: str, max_words: int = 4, min_w
     files.write_csv(stored.select("dyslexic_chunk", "clean_chunk"), f"{root}/csv")
     files.write_csv(word_count_report(stored), f"{root}/word_counts")
     return stored
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the jobs above whose result plain SQL can state; tests compare against it.
+
+_WS = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+_PUNCT_EXT = "[.,!?;:\"''\\-()\\[\\]{}<>@#$%^&*+=|\\\\~`/\\x{0964}]"
+
+
+def _strip_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _clean_sql(x: str) -> str:
+    collapsed = f"regexp_replace(regexp_replace(coalesce({x}, ''), '{_PUNCT_EXT}', '', 'g'), '{_WS}+', ' ', 'g')"
+    return f"regexp_replace({collapsed}, '^ | $', '', 'g')"
+
+
+_RESOLVED = """
+  coalesce(nullif(noisy_sentence, ''), nullif(dyslexic_sentence, ''), nullif(dyslexic_chunk, ''), nullif("input", '')) AS noisy,
+  coalesce(nullif(correct_sentence, ''), nullif(clean_sentence, ''), nullif(clean_chunk, ''), nullif("output", '')) AS clean
+"""
+
+COUNT_KEPT_AND_SKIPPED_SQL = f"""
+WITH r AS (SELECT file_name, {_RESOLVED} FROM pair_records),
+c AS (SELECT file_name, {_clean_sql('noisy')} AS n, {_clean_sql('clean')} AS c FROM r)
+SELECT file_name, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE length(n) > 0 AND length(c) > 0)::BIGINT AS kept,
+       count(*) FILTER (WHERE NOT (length(n) > 0 AND length(c) > 0))::BIGINT AS skipped
+FROM c GROUP BY file_name
+"""
+
+REMOVE_PUNCTUATION_SQL = f"""
+WITH r AS (SELECT row_id, {_RESOLVED} FROM pair_records)
+SELECT row_id, {_clean_sql('noisy')} AS noisy, {_clean_sql('clean')} AS clean FROM r
+"""
+
+KEPT_PAIRS_SQL = f"""
+WITH r AS (SELECT row_id, source_id, {_RESOLVED} FROM pair_records)
+SELECT row_id, source_id, {_strip_sql('noisy')} AS dyslexic_sentence, {_strip_sql('clean')} AS clean_sentence
+FROM r WHERE noisy IS NOT NULL AND clean IS NOT NULL
+"""
+
+INGEST_PAIR_FILES_SQL = KEPT_PAIRS_SQL
+
+KEEP_NONEMPTY_PAIRS_SQL = f"""
+WITH r AS (SELECT row_id, {_RESOLVED} FROM pair_records),
+s AS (SELECT row_id, {_strip_sql('noisy')} AS noisy, {_strip_sql('clean')} AS clean FROM r)
+SELECT row_id, noisy, clean, coalesce(length(noisy), 0) > 0 AND coalesce(length(clean), 0) > 0 AS kept FROM s
+"""
+
+DEDUP_PAIRS_SQL = f"""
+WITH k AS ({KEPT_PAIRS_SQL})
+SELECT min(row_id) AS row_id, dyslexic_sentence AS noisy, clean_sentence AS clean, count(*)::BIGINT AS copies
+FROM k GROUP BY dyslexic_sentence, clean_sentence
+"""
+
+PEEK_PAIRS_SQL = f"""
+WITH k AS ({KEPT_PAIRS_SQL})
+SELECT row_id,
+  CASE WHEN length(dyslexic_sentence) > 80 THEN substr(dyslexic_sentence, 1, 80) || '...' ELSE dyslexic_sentence END AS noisy_preview,
+  CASE WHEN length(clean_sentence) > 80 THEN substr(clean_sentence, 1, 80) || '...' ELSE clean_sentence END AS clean_preview
+FROM k ORDER BY row_id LIMIT 10
+"""
+
+HEAD_FRACTION_SQL = f"""
+WITH k AS ({KEPT_PAIRS_SQL}),
+n AS (SELECT greatest(1, floor(count(*) * 10 / 100))::BIGINT AS keep FROM k),
+r AS (SELECT row_id, dyslexic_sentence AS noisy, clean_sentence AS clean,
+             row_number() OVER (ORDER BY row_id) AS rn FROM k)
+SELECT row_id, noisy, clean FROM r, n WHERE rn <= keep
+"""
+
+INGEST_TEXT_FILES_SQL = """
+WITH t AS (SELECT DISTINCT ON (file_id) * FROM raw_texts
+           WHERE suffix(path, '.txt') AND strpos(path, '/archive/') = 0)
+SELECT file_id, source_id, path, split_part(path, '/', 1) AS folder,
+       regexp_replace(body, '\\r\\n?', chr(10), 'g') AS text,
+       length(regexp_replace(body, '\\r\\n?', chr(10), 'g'))::BIGINT AS n_chars
+FROM t
+"""
+
+DISCOVER_TRAIN_TEST_FILES_SQL = """
+WITH p AS (SELECT DISTINCT path FROM raw_texts),
+r AS (SELECT path, CASE WHEN strpos(split_part(path, '/', -1), 'train') > 0 THEN 'train'
+                        WHEN strpos(split_part(path, '/', -1), 'test') > 0 THEN 'test' END AS role FROM p)
+SELECT role, max(path) AS path, count(*)::BIGINT AS matches FROM r WHERE role IS NOT NULL GROUP BY role
+"""

@@ -369,10 +369,10 @@ def late_output_report(spark: SparkSession, tables_dir: str, late_after_s: int =
     """Per run and produced day: outputs, late outputs (scored more than a day
     after production) and the largest delay in seconds."""
     o = tb.model_outputs_once(spark, tables_dir)
-    delay = F.timestamp_diff("SECOND", F.col("produced_at"), F.col("scored_at"))
-    return o.select("run_id", F.to_date("produced_at").alias("day"), delay.alias("d")).groupBy("run_id", "day").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("d") > late_after_s).alias("late_rows"),
-        F.max("d").cast("long").alias("max_delay_s"))
+    delay_us = F.timestamp_diff("MICROSECOND", F.col("produced_at"), F.col("scored_at"))
+    return o.select("run_id", F.to_date("produced_at").alias("day"), delay_us.alias("d")).groupBy("run_id", "day").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("d") > late_after_s * 1_000_000).alias("late_rows"),
+        F.floor(F.max("d") / 1_000_000).cast("long").alias("max_delay_s"))
 
 
 def approx_cer_quantiles(spark: SparkSession, tables_dir: str, qs=(0.5, 0.9, 0.99),
@@ -384,3 +384,55 @@ def approx_cer_quantiles(spark: SparkSession, tables_dir: str, qs=(0.5, 0.9, 0.9
     qarr = F.array(*[F.lit(float(q)) for q in qs])
     return agg.select("run_id", F.explode(F.arrays_zip(qarr.alias("q"), F.col("v").alias("value"))).alias("z")) \
         .select("run_id", F.col("z.q").alias("q"), F.col("z.value").alias("value"))
+
+
+def apply_corrector(spark: SparkSession, tables_dir: str, batch_size: int = 16) -> DataFrame:
+    """Run a corrector over the recognizer outputs in batches (Arrow
+    ``mapInPandas``); every output keeps its output_id and run_id."""
+    from pairforge.operators.corrector import apply_corrector as run_corrector
+    o = tb.model_outputs_once(spark, tables_dir).select("output_id", "run_id", "asr_prediction")
+    pred = run_corrector(o, "output_id", "asr_prediction", batch_size=batch_size)
+    return pred.join(o.select("output_id", "run_id"), "output_id").select(
+        "output_id", "run_id", "input_text", "prediction")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names); tests
+# compare the jobs above with it.
+
+_WS_CHARS = ("\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}"
+             "\\x{202F}\\x{205F}\\x{3000}")
+
+
+def _normalized_sql(x: str) -> str:
+    kept = (f"regexp_replace(lower(nfc_normalize(coalesce({x}, ''))), "
+            f"'[^\\x{{0D80}}-\\x{{0DFF}}\\x{{200D}}a-z0-9{_WS_CHARS}]', ' ', 'g')")
+    return f"regexp_replace(regexp_replace({kept}, '[{_WS_CHARS}]+', ' ', 'g'), '^ | $', '', 'g')"
+
+
+def _stripped_sql(x: str) -> str:
+    return f"regexp_replace(coalesce({x}, ''), '^[{_WS_CHARS}]+|[{_WS_CHARS}]+$', '', 'g')"
+
+
+OUTPUTS_ONCE_SQL = "SELECT DISTINCT ON (output_id) * FROM model_outputs"
+
+NORMALIZE_CODE_MIXED_SQL = f"""
+SELECT output_id, {_normalized_sql('reference')} AS reference_norm, {_normalized_sql('asr_prediction')} AS asr_norm,
+       {_normalized_sql('corrected')} AS corrected_norm
+FROM ({OUTPUTS_ONCE_SQL})
+"""
+
+EXACT_MATCH_SQL = f"""
+SELECT run_id,
+  avg(CASE WHEN {_normalized_sql('reference')} = {_normalized_sql('corrected')} THEN 1.0 ELSE 0.0 END) * 100 AS exact_pct,
+  avg(CASE WHEN {_stripped_sql('reference')} = {_stripped_sql('corrected')} THEN 1.0 ELSE 0.0 END) * 100 AS exact_raw_pct
+FROM ({OUTPUTS_ONCE_SQL}) GROUP BY run_id
+"""
+
+LATE_OUTPUT_REPORT_SQL = f"""
+WITH o AS (SELECT run_id, produced_at::DATE AS day, epoch_us(scored_at) - epoch_us(produced_at) AS d
+           FROM ({OUTPUTS_ONCE_SQL}))
+SELECT run_id, day, count(*)::BIGINT AS rows, count(*) FILTER (WHERE d > 86400000000)::BIGINT AS late_rows,
+       (max(d) // 1000000)::BIGINT AS max_delay_s
+FROM o GROUP BY run_id, day
+"""

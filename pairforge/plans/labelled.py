@@ -225,3 +225,86 @@ def lookup_corrector(spark: SparkSession, tables_dir: str, write: bool = True) -
     test = lab.where(F.col("split") == "test").select("record_id", "dyslexic_sentence", "clean_sentence")
     pred = apply_word_table(test, table, "record_id", "dyslexic_sentence")
     return pred.select("record_id", "prediction", M.cer("clean_sentence", "prediction").alias("cer"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names); tests
+# compare the jobs above with it.
+
+_WS = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+
+
+def _strip_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _label_sql(a: str) -> str:
+    """Error label of JSON text ``a`` (already NULL when not valid JSON)."""
+    picks = []
+    for key in ("error_type", "error", "pattern", "type"):
+        t = f"json_type({a}, '$[0].{key}')"
+        s = f"json_extract_string({a}, '$[0].{key}')"
+        v = f"json_extract({a}, '$[0].{key}')::VARCHAR"
+        truthy = (f"CASE {t} WHEN 'VARCHAR' THEN {s} <> '' WHEN 'BOOLEAN' THEN {s} = 'true' "
+                  f"WHEN 'NULL' THEN false WHEN 'ARRAY' THEN {v} <> '[]' WHEN 'OBJECT' THEN {v} <> '{{}}' "
+                  f"WHEN 'BIGINT' THEN {s}::DOUBLE <> 0 WHEN 'UBIGINT' THEN {s}::DOUBLE <> 0 "
+                  f"WHEN 'DOUBLE' THEN {s}::DOUBLE <> 0 ELSE false END")
+        picks.append(f"CASE WHEN {truthy} THEN (CASE WHEN {t} = 'VARCHAR' THEN {s} ELSE {v} END) END")
+    return (f"CASE WHEN json_type({a}) = 'ARRAY' AND json_type({a}, '$[0]') = 'OBJECT' "
+            f"THEN coalesce({', '.join(picks)}, 'unknown') ELSE 'unknown' END")
+
+
+ERROR_TYPE_OF_SQL = f"""
+WITH j AS (SELECT record_id, updated_at, CASE WHEN json_valid(analysis) THEN analysis END AS a FROM annotated_records)
+SELECT record_id, updated_at, {_label_sql('a')} AS error_type FROM j
+"""
+
+CURRENT_SQL = """
+SELECT * FROM annotated_records
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY updated_at DESC) = 1
+"""
+
+TRANSFORM_ANNOTATED_SQL = f"""
+WITH cur AS ({CURRENT_SQL}),
+j AS (SELECT *, CASE WHEN json_valid(analysis) THEN analysis END AS a FROM cur
+      WHERE input_text IS NOT NULL AND corrected_text IS NOT NULL)
+SELECT record_id, split, {_strip_sql('corrected_text')} AS clean_sentence,
+       {_strip_sql('input_text')} AS dyslexic_sentence, {_label_sql('a')} AS error_type
+FROM j
+"""
+
+ERROR_TYPE_DISTRIBUTION_SQL = f"""
+WITH l AS ({TRANSFORM_ANNOTATED_SQL}),
+c AS (SELECT error_type, count(*)::BIGINT AS count FROM l GROUP BY error_type)
+SELECT error_type, count, count * 100.0 / sum(count) OVER () AS pct,
+       row_number() OVER (ORDER BY count DESC, error_type)::INTEGER AS rank
+FROM c
+"""
+
+FILTER_BY_ERROR_TYPE_SQL = f"""
+WITH l AS ({TRANSFORM_ANNOTATED_SQL})
+SELECT record_id, split, dyslexic_sentence, clean_sentence FROM l WHERE error_type = 'spelling'
+"""
+
+BUILD_CORPUS_ALL_SQL = f"""
+WITH l AS ({TRANSFORM_ANNOTATED_SQL})
+SELECT split, count(*)::BIGINT AS rows, count(DISTINCT error_type)::BIGINT AS error_types,
+       avg(length(clean_sentence)) AS mean_clean_chars, avg(length(dyslexic_sentence)) AS mean_noisy_chars
+FROM l GROUP BY split
+UNION ALL
+SELECT 'all', count(*)::BIGINT, count(DISTINCT error_type)::BIGINT,
+       avg(length(clean_sentence)), avg(length(dyslexic_sentence))
+FROM l
+"""
+
+SPLIT_COUNTS_SQL = f"""
+WITH l AS (SELECT * FROM ({CURRENT_SQL}) WHERE input_text IS NOT NULL AND corrected_text IS NOT NULL)
+SELECT split, count(*)::BIGINT AS rows FROM l GROUP BY split
+UNION ALL SELECT 'total', count(*)::BIGINT FROM l
+"""
+
+INSPECT_SCHEMA_SQL = """
+SELECT split, count(*)::BIGINT AS rows, count(DISTINCT record_id)::BIGINT AS distinct_records,
+       ['record_id', 'source_id', 'split', 'input_text', 'corrected_text', 'analysis', 'updated_at'] AS columns
+FROM annotated_records GROUP BY split
+"""

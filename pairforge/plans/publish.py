@@ -80,3 +80,17 @@ def sample_rows(spark: SparkSession, tables_dir: str, k: int = 10, seed: int = 4
     """k kept pairs chosen by a seeded order on row_id (all if fewer)."""
     p = kept_pairs(tb.pair_records(spark, tables_dir)).select("row_id", "noisy", "clean")
     return S.seeded_sample(p, "row_id", k, seed)
+
+
+# Reference SQL (DuckDB) for the card counts; tests compare against it.
+DATASET_CARD_STATS_SQL = """
+WITH r AS (SELECT
+  coalesce(nullif(noisy_sentence, ''), nullif(dyslexic_sentence, ''), nullif(dyslexic_chunk, ''), nullif("input", '')) AS noisy,
+  coalesce(nullif(correct_sentence, ''), nullif(clean_sentence, ''), nullif(clean_chunk, ''), nullif("output", '')) AS clean
+  FROM pair_records),
+n AS (SELECT count(*)::BIGINT AS n FROM r WHERE noisy IS NOT NULL AND clean IS NOT NULL),
+c AS (SELECT 'train' AS split, floor(n * 0.8::DECIMAL(10, 4))::BIGINT AS rows, n FROM n
+      UNION ALL SELECT 'test', n - floor(n * 0.8::DECIMAL(10, 4))::BIGINT, n FROM n
+      UNION ALL SELECT 'total', n, n FROM n)
+SELECT split, rows, CASE WHEN n > 0 THEN rows * 100.0 / n END AS pct FROM c
+"""
