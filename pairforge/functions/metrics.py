@@ -10,17 +10,29 @@ projection forms the score, so corpus BLEU is computed with partial
 
 from __future__ import annotations
 
-import math
-
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pairforge.functions.text import chars, col_of, split_words
 
+
 def _empty() -> Column:
     return F.array().cast("array<string>")
 
 
+def bind(value: Column, body) -> Column:
+    """``body(v)`` with ``value`` computed once per row and passed in as a
+    lambda variable.
+
+    An expression used inside a higher-order function's lambda is evaluated
+    for every element (Catalyst does not hoist it out), so an array built from
+    the row's text and consulted per element would be rebuilt per element.
+    Binding it first keeps such lookups at the cost of the lookup itself."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def _token_codes(ws: Column, vocab: Column) -> Column:
     """Encode each word as one code point U+10000 + its index in ``vocab``."""
     return F.array_join(F.transform(ws, lambda w: F.decode(
@@ -29,8 +41,8 @@ def _token_codes(ws: Column, vocab: Column) -> Column:
 
 def word_edit_distance(ref_words: Column, hyp_words: Column) -> Column:
     """Levenshtein distance over word sequences (unit costs)."""
-    vocab = F.array_distinct(F.concat(ref_words, hyp_words))
-    return F.levenshtein(_token_codes(ref_words, vocab), _token_codes(hyp_words, vocab))
+    return bind(F.array_distinct(F.concat(ref_words, hyp_words)), lambda vocab: F.levenshtein(
+        _token_codes(ref_words, vocab), _token_codes(hyp_words, vocab)))
 
 
 def guarded_rate(edits: Column, ref_len: Column, hyp_len: Column) -> Column:
@@ -61,16 +73,18 @@ def wer(ref, hyp) -> Column:
 # n-gram counts
 
 def ngrams(ws: Column, n: int) -> Column:
-    size = F.size(ws)
-    return F.when(size >= n, F.transform(F.sequence(F.lit(1), size - n + 1),
-                                         lambda i: F.array_join(F.slice(ws, i, n), " "))).otherwise(_empty())
+    def grams(w: Column) -> Column:
+        size = F.size(w)
+        return F.when(size >= n, F.transform(F.sequence(F.lit(1), size - n + 1),
+                                             lambda i: F.array_join(F.slice(w, i, n), " "))).otherwise(_empty())
+    return bind(ws, grams)
 
 
 def _tag_occurrences(grams: Column) -> Column:
     """Tag the k-th copy of each value with k, so a set intersection of tagged
     arrays is the multiset intersection of the original arrays."""
-    s = F.array_sort(grams)
-    return F.transform(s, lambda g, i: F.concat(g, F.lit("\u0001"), (i + 1 - F.array_position(s, g)).cast("string")))
+    return bind(F.array_sort(grams), lambda s: F.transform(
+        s, lambda g, i: F.concat(g, F.lit("\u0001"), (i + 1 - F.array_position(s, g)).cast("string"))))
 
 
 def clipped_matches(hyp: Column, ref: Column) -> Column:
@@ -153,27 +167,32 @@ def rouge1_f1(hyp_words: Column, ref_words: Column) -> Column:
     return _f1(clipped_matches(hyp_words, ref_words), F.size(hyp_words), F.size(ref_words))
 
 
-def lcs_length(a: Column, b: Column) -> Column:
-    """Length of the longest common subsequence of two token arrays.
+def _lcs(a, b) -> int:
+    if a is None or b is None or len(a) == 0 or len(b) == 0:
+        return 0
+    prev = [0] * (len(b) + 1)
+    for x in a:
+        cur = [0]
+        for j, y in enumerate(b):
+            cur.append(prev[j] + 1 if x == y else max(prev[j + 1], cur[j]))
+        prev = cur
+    return prev[-1]
 
-    Dynamic programming row by row: for each token of ``a`` the next row is
-    built left to right inside an ``aggregate`` (the state carries the
-    previous row and the row under construction)."""
-    m = F.size(b)
 
-    def outer(prev, x):
-        init = F.array(F.lit(0))
+@F.pandas_udf(T.IntegerType())
+def _lcs_batch(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([_lcs(x, y) for x, y in zip(a, b)], dtype="int32")
 
-        def inner(row, j):
-            v = F.when(F.element_at(b, j) == x, F.element_at(prev, j) + 1).otherwise(
-                F.greatest(F.element_at(prev, j + 1), F.element_at(row, j)))
-            return F.concat(row, F.array(v))
 
-        return F.aggregate(F.sequence(F.lit(1), m), init, inner)
+def lcs_length(a: Column, b: Column) -> Column:
+    """Length of the longest common subsequence of two token arrays.
 
-    zeros = F.array_repeat(F.lit(0), m + 1)
-    last = F.aggregate(a, zeros, outer)
-    return F.when((F.size(a) == 0) | (m == 0), F.lit(0)).otherwise(F.element_at(last, m + 1))
+    The O(|a| |b|) dynamic program needs a running row that Spark's array
+    functions can only rebuild by copying (O(|a| |b|^2)), so it runs in an
+    Arrow-batched pandas UDF; empty or null arrays give 0 without leaving
+    the JVM."""
+    return F.when((F.coalesce(F.size(a), F.lit(0)) <= 0) | (F.coalesce(F.size(b), F.lit(0)) <= 0),
+                  F.lit(0)).otherwise(_lcs_batch(a, b))
 
 
 def rouge_l_f1(hyp_words: Column, ref_words: Column) -> Column:
@@ -202,5 +221,5 @@ def whitespace_words(c) -> Column:
 __all__ = [
     "word_edit_distance", "guarded_rate", "cer", "wer", "space_words", "ngrams", "clipped_matches",
     "bleu_counts", "bleu_sums", "bleu_score", "tokenize_13a", "rouge1_f1", "lcs_length", "rouge_l_f1",
-    "latin_tokens", "char_position_accuracy", "whitespace_words", "math",
+    "latin_tokens", "char_position_accuracy", "whitespace_words",
 ]

@@ -23,8 +23,10 @@ def test_remove_punctuation_deletes_not_blanks(spark):
 
 
 def test_english_word_boundaries(spark):
+    # a vowel sign (ැ) or virama (්) is not a letter, so it does not block a word
     cases = {"abc": True, "a": False, "කabc": False, "abc1": False, "abc_d": False, "éab": False,
-             "ab්": True, "x ab": True, "ගැabc": False, "ab-cd": True}
+             "ab්": True, "x ab": True, "ගැabc": True, "ගabc": False,
+             "ab-cd": True}
     for text, expected in cases.items():
         assert one(spark, X.contains_english_word, text) is expected, text
 
