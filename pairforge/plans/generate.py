@@ -187,7 +187,8 @@ def build_dataset(spark: SparkSession, tables_dir: str, seed: int = SEED, test_s
                   file_name: str = BULK_FILE, write: bool = True) -> DataFrame:
     """Final training corpus: generated noisy pairs, dyslexic chunk pairs and
     the extracted pair corpus, deduplicated on (noisy, clean) keeping the
-    smallest source key, then split exactly 80/20 by a seeded order."""
+    smallest source key, then split exactly 80/20 by a seeded order.  The
+    deduplicated pairs are stored under the output root before the split."""
     noisy = noisy_pairs(texts.chunks(spark, tables_dir), seed).select(
         F.concat_ws(":", F.lit("noisy"), "file_id", "sent_pos", "chunk_pos").alias("pair_key"),
         F.col("noisy_sentence").alias("dyslexic_sentence"), F.col("correct_sentence").alias("clean_sentence"))
@@ -199,6 +200,10 @@ def build_dataset(spark: SparkSession, tables_dir: str, seed: int = SEED, test_s
         F.col("noisy").alias("dyslexic_sentence"), F.col("clean").alias("clean_sentence"))
     union = noisy.unionByName(dys).unionByName(ext)
     dedup = union.groupBy("dyslexic_sentence", "clean_sentence").agg(F.min("pair_key").alias("pair_key"))
+    # The exact split reads its input twice (bucket counts, then positions);
+    # storing the deduplicated pairs once keeps the noise generation from
+    # running twice and cuts the lineage.
+    dedup = files.checkpoint_to_table(spark, dedup, "dataset_dedup")
     out = split_exact(dedup, "pair_key", test_share, seed, "split").select(
         "pair_key", "dyslexic_sentence", "clean_sentence", "split")
     if not write:
