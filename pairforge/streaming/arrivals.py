@@ -1,8 +1,8 @@
 """Structured Streaming jobs: chunk text files as they land, score corrector
 outputs as they land, and merge annotated record versions.
 
-The streams read a landing folder with the file source (``pathGlobFilter``
-picks one table's files) and run with an ``availableNow`` trigger, so a run
+The streams read a landing folder with the file source (a path glob picks
+one table's files) and run with an ``availableNow`` trigger, so a run
 processes everything that has landed and stops; the checkpoint folder makes
 the next run resume from the last committed offset.  Exactly-once output
 comes from Spark's file sink (its commit log ignores files of uncommitted
@@ -22,11 +22,14 @@ from pairforge.sources.tables import SCHEMAS
 
 
 def landing_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table landing in ``folder``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream the Parquet data of one table landing in ``folder``: files or
+    folders whose name starts with the table name (``raw_texts.parquet``,
+    ``raw_texts-0001/part-*.parquet``, ...).  New files are taken oldest
+    first, ``files_per_batch`` at a time."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*")
 
 
 # ---------------------------------------------------------------------------
