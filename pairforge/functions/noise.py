@@ -10,6 +10,7 @@ the position to the slot.
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -75,7 +76,20 @@ def _replace_at(w: Column, i: Column, rep: Column) -> Column:
 # ---------------------------------------------------------------------------
 # literal tables as Columns (constant-folded by Catalyst)
 
+_LIT_TABLES: dict = {}
+
+
 def _lits():
+    """The literal tables, built once per JVM gateway: each table is hundreds
+    of literal nodes, and every noise expression consults several."""
+    key = id(SparkContext._gateway)
+    if key not in _LIT_TABLES:
+        _LIT_TABLES.clear()
+        _LIT_TABLES[key] = _build_lits()
+    return _LIT_TABLES[key]
+
+
+def _build_lits():
     return dict(
         cons=T.str_array(list(T.CONSONANTS)),
         ins_sentence=T.str_array(list(T.CONSONANTS) + T.DIACRITICS_16[:5]),

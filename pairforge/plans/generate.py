@@ -92,6 +92,7 @@ def dyslexic_pairs(records: DataFrame, seed: int = SEED) -> DataFrame:
     """Dyslexic chunks from non-empty clean_chunk values, keyed by row_id."""
     src = records.where(F.col("clean_chunk").isNotNull()).select(
         "row_id", strip_ws("clean_chunk").alias("clean_chunk")).where(F.length("clean_chunk") > 0)
+    src = tb.spread(src, "row_id")
     key = F.col("row_id")
     k = _error_count(seed, key)
     with_k = src.withColumn("error_count", k)

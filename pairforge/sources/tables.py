@@ -80,5 +80,19 @@ def corpus_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "corpus_sources")
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Give CPU-heavy per-row work (noise injection, text metrics) every core.
+
+    A small table stored as one Parquet row group is scanned as one split, so
+    narrow work on it would run in one task.  When the plan has fewer
+    partitions than the cluster has cores, the rows are hash-partitioned by
+    their key over all cores (a small shuffle); a large input already has
+    more splits than cores and is returned unchanged, with no shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 __all__ = ["SCHEMAS", "read_table", "table_path", "once_by", "raw_texts_once", "model_outputs_once",
-           "pair_records", "annotated_records", "eval_runs", "corpus_sources", "F"]
+           "pair_records", "annotated_records", "eval_runs", "corpus_sources", "spread", "F"]
