@@ -230,23 +230,22 @@ def encode_fixed_length(spark: SparkSession, tables_dir: str, length: int = 32,
     kept_words = words.where(F.col("pos") < length - 1)
     side = vocab_ids if n_vocab > broadcast_limit else F.broadcast(vocab_ids)
     ids = kept_words.join(side, "word", "left")
-    per_row = ids.groupBy("row_id", "side").agg(
-        F.array_sort(F.collect_list(F.struct("pos", F.coalesce("id", F.lit(UNKNOWN)).alias("id")))).alias("ids"))
+    # one shuffle on row_id gathers both sides (at most 2 * length entries)
+    per_row = ids.groupBy("row_id").agg(F.array_sort(F.collect_list(
+        F.struct("side", "pos", F.coalesce("id", F.lit(UNKNOWN)).alias("id")))).alias("ids"))
 
-    def encoded(ids_col, pad_value):
-        seq = F.concat(F.transform(ids_col, lambda s: s["id"]), F.array(F.lit(END)))
+    def encoded(side, pad_value):
+        seq = F.concat(F.transform(F.filter("ids", lambda s: s["side"] == side), lambda s: s["id"]),
+                       F.array(F.lit(END)))
         seq = F.slice(seq, 1, length)
         return F.concat(seq, F.array_repeat(F.lit(pad_value), F.lit(length) - F.size(seq)))
 
-    src = per_row.where(F.col("side") == 0).select("row_id", F.col("ids").alias("src"))
-    tgt = per_row.where(F.col("side") == 1).select("row_id", F.col("ids").alias("tgt"))
-    both = src.join(tgt, "row_id")
-    input_ids = encoded(F.col("src"), PAD)
-    return both.select(
+    input_ids = encoded(0, PAD)
+    return per_row.select(
         "row_id",
         input_ids.alias("input_ids"),
         F.transform(input_ids, lambda x: F.when(x == PAD, 0).otherwise(1)).alias("attention_mask"),
-        encoded(F.col("tgt"), -100).alias("labels"),
+        encoded(1, -100).alias("labels"),
     )
 
 
