@@ -280,10 +280,15 @@ def compare_before_after(spark: SparkSession, tables_dir: str, write: bool = Tru
     (before) against corrector output (after), improvement and direction;
     writes the per-row table and the summary as CSV."""
     s = scored(spark, tables_dir)
-    summary = _before_after(s)
     if not write:
-        return summary
+        return _before_after(s)
     root = files.run_folder(spark, "compare_before_after")
+    # score once: both outputs are read from the stored row metrics
+    files.write_parquet(s.select("output_id", "run_id", "reference_s", "asr_prediction", "prediction_s",
+                                 "cer", "cer_before", "wer", "wer_before", "exact", "exact_before",
+                                 "bleu", "bleu_before"), f"{root}/scored")
+    s = spark.read.parquet(f"{root}/scored")
+    summary = _before_after(s)
     rows = s.select("output_id", "run_id", F.col("reference_s").alias("Reference"),
                     F.coalesce(F.col("asr_prediction"), F.lit("")).alias("ASR_Prediction"),
                     F.col("prediction_s").alias("Corrected"),
