@@ -121,3 +121,88 @@ def test_rouge_scores_match_python(spark, sf001, outputs):
             g = got[(run, mode)]
             assert math.isclose(g["rouge1"], sum(r1) / len(r1), rel_tol=1e-9, abs_tol=1e-12), (run, mode)
             assert math.isclose(g["rougeL"], sum(rl) / len(rl), rel_tol=1e-9, abs_tol=1e-12), (run, mode)
+
+
+def row_rates(rows):
+    """Per row (cer, wer, cer_before, wer_before) as fractions."""
+    out = []
+    for r in rows:
+        ref, hyp, asr = norm(r["reference"]), norm(r["corrected"]), norm(r["asr_prediction"])
+        out.append((rate(ref, hyp), rate(ref.split(), hyp.split()),
+                    rate(ref, asr), rate(ref.split(), asr.split())))
+    return out
+
+
+def close(a, b):
+    if a is None or b is None:
+        return a is None and b is None
+    return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_summary_stats_match_python(spark, sf001, outputs):
+    got = {(r["run_id"], r["metric"]): r for r in evaluation.summary_stats(spark, sf001).collect()}
+    for run, rows in outputs.items():
+        rates = row_rates(rows)
+        for metric, idx in (("CER", 0), ("WER", 1)):
+            v = sorted(x[idx] * 100 for x in rates)
+            n = len(v)
+            mean = sum(v) / n
+            median = v[n // 2] if n % 2 else (v[n // 2 - 1] + v[n // 2]) / 2
+            std = math.sqrt(sum((x - mean) ** 2 for x in v) / n)
+            g = got[(run, metric)]
+            for name, want in (("mean", mean), ("median", median), ("std", std), ("min", v[0]), ("max", v[-1])):
+                assert close(g[name], want), (run, metric, name, g[name], want)
+
+
+def test_histogram_counts_match_python(spark, sf001, outputs):
+    got = collections.defaultdict(dict)
+    for r in evaluation.histogram_50(spark, sf001).collect():
+        got[(r["run_id"], r["metric"])][r["bin"]] = r["count"]
+    for run, rows in outputs.items():
+        rates = row_rates(rows)
+        for metric, idx in (("CER", 0), ("WER", 1)):
+            v = [x[idx] * 100 for x in rates]
+            lo, hi = min(v), max(v)
+            want = collections.Counter()
+            for x in v:
+                b = 1 if hi == lo else min(50, int((x - lo) / ((hi - lo) / 50)) + 1)
+                want[b] += 1
+            assert got[(run, metric)] == dict(want), (run, metric)
+
+
+def test_improvement_and_relative_match_python(spark, sf001, outputs):
+    classes = {(r["run_id"], r["metric"], r["class"]): r["count"]
+               for r in evaluation.improvement_classes(spark, sf001).collect()}
+    rel = {(r["run_id"], r["metric"]): r for r in evaluation.relative_improvement(spark, sf001).collect()}
+    for run, rows in outputs.items():
+        rates = row_rates(rows)
+        for metric, after, before in (("CER", 0, 2), ("WER", 1, 3)):
+            want = collections.Counter({"improved": 0, "degraded": 0, "unchanged": 0})
+            for x in rates:
+                change = x[before] - x[after]
+                want["improved" if change > 0.01 else "degraded" if change < -0.01 else "unchanged"] += 1
+            for cls, n in want.items():
+                assert classes[(run, metric, cls)] == n, (run, metric, cls)
+            b = sum(x[before] for x in rates) / len(rates) * 100
+            a = sum(x[after] for x in rates) / len(rates) * 100
+            g = rel[(run, metric)]
+            assert close(g["reduction"], b - a)
+            assert close(g["relative_pct"], (b - a) / b * 100 if b - a > 0 and b > 0 else None)
+
+
+def test_performance_categories_match_python(spark, sf001, outputs):
+    got = {(r["run_id"], r["category"]): r for r in evaluation.performance_categories(spark, sf001).collect()}
+    names = ["Excellent (<5%)", "Good (5-10%)", "Fair (10-20%)", "Poor (20-30%)", "Very Poor (>30%)"]
+    for run, rows in outputs.items():
+        counts = collections.Counter()
+        for x in row_rates(rows):
+            c = x[0] * 100
+            counts[names[0] if c < 5 else names[1] if c < 10 else names[2] if c < 20 else
+                   names[3] if c < 30 else names[4]] += 1
+        top = min(counts, key=lambda k: (-counts[k], k))
+        assert {k[1] for k in got if k[0] == run} == set(counts)
+        for cat, n in counts.items():
+            g = got[(run, cat)]
+            pct = n / len(rows) * 100
+            assert g["count"] == n and close(g["pct"], pct)
+            assert g["dominant"] == (cat == top) and g["majority"] == (cat == top and pct > 50)
