@@ -357,6 +357,18 @@ FROM r WHERE noisy IS NOT NULL AND clean IS NOT NULL
 
 INGEST_PAIR_FILES_SQL = KEPT_PAIRS_SQL
 
+# An English word: two or more ASCII letters with no letter, digit or
+# underscore of any script on either side (RE2 has no look-around, so the
+# neighbours are matched as part of the pattern).
+_ENGLISH_WORD_SQL = "(^|[^\\p{L}\\p{N}_])[a-zA-Z]{2,}([^\\p{L}\\p{N}_]|$)"
+
+FILTER_CODE_MIXED_SQL = f"""
+WITH r AS (SELECT row_id, {_RESOLVED} FROM pair_records)
+SELECT row_id, noisy, clean FROM r
+WHERE coalesce(regexp_matches(noisy, '{_ENGLISH_WORD_SQL}'), false)
+   OR coalesce(regexp_matches(clean, '{_ENGLISH_WORD_SQL}'), false)
+"""
+
 KEEP_NONEMPTY_PAIRS_SQL = f"""
 WITH r AS (SELECT row_id, {_RESOLVED} FROM pair_records),
 s AS (SELECT row_id, {_strip_sql('noisy')} AS noisy, {_strip_sql('clean')} AS clean FROM r)

@@ -11,6 +11,7 @@ from pairforge.streaming import arrivals, upsert
 ORACLES = {
     "count_kept_and_skipped": (corpus.count_kept_and_skipped, corpus.COUNT_KEPT_AND_SKIPPED_SQL),
     "remove_punctuation": (corpus.remove_punctuation_pairs, corpus.REMOVE_PUNCTUATION_SQL),
+    "filter_code_mixed": (corpus.filter_code_mixed, corpus.FILTER_CODE_MIXED_SQL),
     "ingest_pair_files": (corpus.ingest_pair_files, corpus.INGEST_PAIR_FILES_SQL),
     "keep_nonempty_pairs": (corpus.keep_nonempty_pairs, corpus.KEEP_NONEMPTY_PAIRS_SQL),
     "dedup_pairs": (corpus.dedup_pairs, corpus.DEDUP_PAIRS_SQL),
