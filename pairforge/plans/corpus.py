@@ -362,6 +362,28 @@ INGEST_PAIR_FILES_SQL = KEPT_PAIRS_SQL
 # neighbours are matched as part of the pattern).
 _ENGLISH_WORD_SQL = "(^|[^\\p{L}\\p{N}_])[a-zA-Z]{2,}([^\\p{L}\\p{N}_]|$)"
 
+def _word_count_sql(x: str) -> str:
+    return f"len(regexp_extract_all(coalesce({x}, ''), '[^{_WS[1:-1]}]+'))::INTEGER"
+
+
+SCRIPT_PROFILE_SQL = f"""
+WITH r AS (SELECT row_id, {_RESOLVED} FROM pair_records)
+SELECT row_id,
+  coalesce(regexp_matches(clean, '[\\x{{0D80}}-\\x{{0DFF}}]'), false) AS has_sinhala,
+  coalesce(regexp_matches(clean, '{_ENGLISH_WORD_SQL}'), false) AS has_english,
+  {_word_count_sql('clean')} AS clean_words, {_word_count_sql('noisy')} AS noisy_words,
+  length(coalesce(clean, ''))::INTEGER AS clean_chars, length(coalesce(noisy, ''))::INTEGER AS noisy_chars
+FROM r
+"""
+
+TOP_WORDS_SQL = f"""
+WITH k AS ({KEPT_PAIRS_SQL}),
+w AS (SELECT unnest(regexp_extract_all(clean_sentence, '[^{_WS[1:-1]}]+')) AS word FROM k),
+c AS (SELECT word, count(*)::BIGINT AS count FROM w GROUP BY word),
+r AS (SELECT word, count, row_number() OVER (ORDER BY count DESC, word ASC) AS rank FROM c)
+SELECT word, count, rank::INTEGER AS rank, (rank + 3)::INTEGER AS id FROM r WHERE rank <= 1000
+"""
+
 FILTER_CODE_MIXED_SQL = f"""
 WITH r AS (SELECT row_id, {_RESOLVED} FROM pair_records)
 SELECT row_id, noisy, clean FROM r

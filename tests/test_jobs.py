@@ -12,6 +12,8 @@ ORACLES = {
     "count_kept_and_skipped": (corpus.count_kept_and_skipped, corpus.COUNT_KEPT_AND_SKIPPED_SQL),
     "remove_punctuation": (corpus.remove_punctuation_pairs, corpus.REMOVE_PUNCTUATION_SQL),
     "filter_code_mixed": (corpus.filter_code_mixed, corpus.FILTER_CODE_MIXED_SQL),
+    "script_profile": (corpus.script_profile, corpus.SCRIPT_PROFILE_SQL),
+    "top_words": (corpus.top_words, corpus.TOP_WORDS_SQL),
     "ingest_pair_files": (corpus.ingest_pair_files, corpus.INGEST_PAIR_FILES_SQL),
     "keep_nonempty_pairs": (corpus.keep_nonempty_pairs, corpus.KEEP_NONEMPTY_PAIRS_SQL),
     "dedup_pairs": (corpus.dedup_pairs, corpus.DEDUP_PAIRS_SQL),
