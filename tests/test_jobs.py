@@ -14,6 +14,9 @@ ORACLES = {
     "filter_code_mixed": (corpus.filter_code_mixed, corpus.FILTER_CODE_MIXED_SQL),
     "script_profile": (corpus.script_profile, corpus.SCRIPT_PROFILE_SQL),
     "top_words": (corpus.top_words, corpus.TOP_WORDS_SQL),
+    "split_sentences": (texts.sentences, texts.SPLIT_SENTENCES_SQL),
+    "chunk_documents": (texts.chunks, texts.CHUNK_DOCUMENTS_SQL),
+    "word_count_distribution": (texts.word_count_distribution, texts.WORD_COUNT_DISTRIBUTION_SQL),
     "ingest_pair_files": (corpus.ingest_pair_files, corpus.INGEST_PAIR_FILES_SQL),
     "keep_nonempty_pairs": (corpus.keep_nonempty_pairs, corpus.KEEP_NONEMPTY_PAIRS_SQL),
     "dedup_pairs": (corpus.dedup_pairs, corpus.DEDUP_PAIRS_SQL),
