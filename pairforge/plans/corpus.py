@@ -384,6 +384,49 @@ r AS (SELECT word, count, row_number() OVER (ORDER BY count DESC, word ASC) AS r
 SELECT word, count, rank::INTEGER AS rank, (rank + 3)::INTEGER AS id FROM r WHERE rank <= 1000
 """
 
+def _group_count_sql(ws: str) -> str:
+    """Groups of 4 words, a last group under 2 words dropped."""
+    return f"(len({ws}) // 4 + CASE WHEN len({ws}) % 4 >= 2 THEN 1 ELSE 0 END)"
+
+
+def _aligned_sql(source: str) -> str:
+    """Index-aligned 4-word chunk pairs of the (row_id, noisy, clean) rows of
+    ``source``."""
+    return f"""
+WITH r AS ({source}),
+w AS (SELECT row_id, regexp_extract_all(coalesce(noisy, ''), '[^{_WS[1:-1]}]+') AS nw,
+             regexp_extract_all(coalesce(clean, ''), '[^{_WS[1:-1]}]+') AS cw FROM r),
+k AS (SELECT *, least({_group_count_sql('nw')}, {_group_count_sql('cw')}) AS cnt FROM w),
+c AS (SELECT row_id, nw, cw, unnest(generate_series(0, cnt - 1)) AS chunk_pos FROM k WHERE cnt > 0)
+SELECT row_id, chunk_pos::INTEGER AS chunk_pos,
+       array_to_string(list_slice(nw, chunk_pos * 4 + 1, chunk_pos * 4 + 4), ' ') AS noisy_chunk,
+       array_to_string(list_slice(cw, chunk_pos * 4 + 1, chunk_pos * 4 + 4), ' ') AS clean_chunk
+FROM c
+"""
+
+
+ALIGNED_CHUNKS_SQL = _aligned_sql(f"SELECT row_id, {_RESOLVED} FROM pair_records")
+
+_PUNCT = _PUNCT_EXT.replace("\\x{0964}", "")
+
+
+def _clean_basic_sql(x: str) -> str:
+    collapsed = f"regexp_replace(regexp_replace({x}, '{_PUNCT}', '', 'g'), '{_WS}+', ' ', 'g')"
+    return f"regexp_replace({collapsed}, '^ | $', '', 'g')"
+
+
+SMALL_CHUNKS_SQL = f"""
+WITH a AS ({_aligned_sql("SELECT row_id, dyslexic_sentence AS noisy, clean_sentence AS clean FROM pair_records "
+                         "WHERE dyslexic_sentence IS NOT NULL AND clean_sentence IS NOT NULL")}),
+e AS (SELECT * FROM a WHERE regexp_matches(noisy_chunk, '{_ENGLISH_WORD_SQL}')
+                         OR regexp_matches(clean_chunk, '{_ENGLISH_WORD_SQL}')),
+p AS (SELECT row_id, chunk_pos, {_clean_basic_sql('noisy_chunk')} AS dyslexic_chunk,
+             {_clean_basic_sql('clean_chunk')} AS clean_chunk FROM e),
+q AS (SELECT * FROM p WHERE length(dyslexic_chunk) > 0 AND length(clean_chunk) > 0)
+SELECT DISTINCT ON (dyslexic_chunk, clean_chunk) row_id, chunk_pos, dyslexic_chunk, clean_chunk
+FROM q ORDER BY dyslexic_chunk, clean_chunk, row_id, chunk_pos
+"""
+
 FILTER_CODE_MIXED_SQL = f"""
 WITH r AS (SELECT row_id, {_RESOLVED} FROM pair_records)
 SELECT row_id, noisy, clean FROM r

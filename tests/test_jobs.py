@@ -14,6 +14,7 @@ ORACLES = {
     "filter_code_mixed": (corpus.filter_code_mixed, corpus.FILTER_CODE_MIXED_SQL),
     "script_profile": (corpus.script_profile, corpus.SCRIPT_PROFILE_SQL),
     "top_words": (corpus.top_words, corpus.TOP_WORDS_SQL),
+    "aligned_chunks": (corpus.aligned_chunks, corpus.ALIGNED_CHUNKS_SQL),
     "split_sentences": (texts.sentences, texts.SPLIT_SENTENCES_SQL),
     "chunk_documents": (texts.chunks, texts.CHUNK_DOCUMENTS_SQL),
     "word_count_distribution": (texts.word_count_distribution, texts.WORD_COUNT_DISTRIBUTION_SQL),
@@ -57,6 +58,16 @@ def duck(sf01):
     return con
 
 
+def test_small_chunks_match_reference_sql(spark, data_root):
+    # the chunk-pair columns this job reads are filled only in the largest table set
+    folder = f"{data_root}/sf0.1"
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW pair_records AS SELECT * FROM read_parquet('{folder}/pair_records.parquet')")
+    want = sorted(con.execute(corpus.SMALL_CHUNKS_SQL).fetchall())
+    got = sorted(tuple(r) for r in corpus.small_chunks(spark, folder, write=False).collect())
+    assert got == want and len(got) > 0
+
+
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_job_matches_reference_sql(spark, sf01, duck, name):
     job, sql = ORACLES[name]
