@@ -427,6 +427,12 @@ SELECT DISTINCT ON (dyslexic_chunk, clean_chunk) row_id, chunk_pos, dyslexic_chu
 FROM q ORDER BY dyslexic_chunk, clean_chunk, row_id, chunk_pos
 """
 
+EXTRACT_CORPUS_SQL = f"""
+WITH c AS (SELECT row_id, {_clean_sql('dyslexic_chunk')} AS noisy, {_clean_sql('clean_chunk')} AS clean
+           FROM pair_records WHERE file_name = '{BULK_FILE}')
+SELECT row_id, noisy, clean FROM c WHERE length(noisy) > 0 AND length(clean) > 0
+"""
+
 FILTER_CODE_MIXED_SQL = f"""
 WITH r AS (SELECT row_id, {_RESOLVED} FROM pair_records)
 SELECT row_id, noisy, clean FROM r

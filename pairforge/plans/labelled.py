@@ -308,3 +308,14 @@ SELECT split, count(*)::BIGINT AS rows, count(DISTINCT record_id)::BIGINT AS dis
        ['record_id', 'source_id', 'split', 'input_text', 'corrected_text', 'analysis', 'updated_at'] AS columns
 FROM annotated_records GROUP BY split
 """
+
+POSITIONAL_DIFF_SQL = f"""
+WITH l AS (SELECT record_id, input_text AS a, corrected_text AS b FROM ({CURRENT_SQL})
+           WHERE input_text IS NOT NULL AND corrected_text IS NOT NULL),
+d AS (SELECT record_id, length(a) <> length(b) AS length_mismatch,
+             list_filter(list_transform(range(0, least(length(a), length(b))),
+                                        lambda i: {{'pos': i::INTEGER, 'input_char': substr(a, i + 1, 1),
+                                                   'corrected_char': substr(b, i + 1, 1)}}),
+                         lambda s: s.input_char <> s.corrected_char) AS diffs FROM l)
+SELECT record_id, diffs, len(diffs)::INTEGER AS n_diffs, length_mismatch FROM d
+"""

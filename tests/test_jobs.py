@@ -14,6 +14,8 @@ ORACLES = {
     "filter_code_mixed": (corpus.filter_code_mixed, corpus.FILTER_CODE_MIXED_SQL),
     "script_profile": (corpus.script_profile, corpus.SCRIPT_PROFILE_SQL),
     "top_words": (corpus.top_words, corpus.TOP_WORDS_SQL),
+    "extract_corpus": (corpus.extract_corpus, corpus.EXTRACT_CORPUS_SQL),
+    "positional_diff": (labelled.positional_diff, labelled.POSITIONAL_DIFF_SQL),
     "aligned_chunks": (corpus.aligned_chunks, corpus.ALIGNED_CHUNKS_SQL),
     "split_sentences": (texts.sentences, texts.SPLIT_SENTENCES_SQL),
     "chunk_documents": (texts.chunks, texts.CHUNK_DOCUMENTS_SQL),
@@ -40,10 +42,14 @@ ORACLES = {
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     return v
 
 
