@@ -319,3 +319,13 @@ d AS (SELECT record_id, length(a) <> length(b) AS length_mismatch,
                          lambda s: s.input_char <> s.corrected_char) AS diffs FROM l)
 SELECT record_id, diffs, len(diffs)::INTEGER AS n_diffs, length_mismatch FROM d
 """
+
+DATASET_STATISTICS_SQL = f"""
+WITH t AS ({TRANSFORM_ANNOTATED_SQL}),
+g AS (SELECT error_type, count(*)::BIGINT AS c, sum(length(clean_sentence)) AS cc,
+             sum(length(dyslexic_sentence)) AS nc FROM t GROUP BY error_type)
+SELECT sum(c)::BIGINT AS total, count(error_type)::BIGINT AS error_types,
+       map_from_entries(list({{'k': error_type, 'v': c}})) AS distribution,
+       sum(cc) / sum(c) AS mean_clean_chars, sum(nc) / sum(c) AS mean_noisy_chars
+FROM g
+"""

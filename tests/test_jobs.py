@@ -16,6 +16,7 @@ ORACLES = {
     "top_words": (corpus.top_words, corpus.TOP_WORDS_SQL),
     "extract_corpus": (corpus.extract_corpus, corpus.EXTRACT_CORPUS_SQL),
     "positional_diff": (labelled.positional_diff, labelled.POSITIONAL_DIFF_SQL),
+    "dataset_statistics": (labelled.dataset_statistics, labelled.DATASET_STATISTICS_SQL),
     "aligned_chunks": (corpus.aligned_chunks, corpus.ALIGNED_CHUNKS_SQL),
     "split_sentences": (texts.sentences, texts.SPLIT_SENTENCES_SQL),
     "chunk_documents": (texts.chunks, texts.CHUNK_DOCUMENTS_SQL),
