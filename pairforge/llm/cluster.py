@@ -84,6 +84,15 @@ def ranked(df: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
             .drop("__slice", "__first", "__at"))
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every u hangs on one v that hangs on nothing."""
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("u").alias("node"), F.lit(1).alias("leaf"), F.lit(0).alias("root")),
+        F.struct(F.col("v").alias("node"), F.lit(0).alias("leaf"), F.lit(1).alias("root")))).alias("e")).select("e.*")
+    return (ends.groupBy("node").agg(F.sum("leaf").alias("leaf"), F.max("root").alias("root"))
+            .where("leaf > 1 or leaf = 1 and root = 1").isEmpty())
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of the undirected edges (a long, b long).
 
@@ -95,8 +104,7 @@ def components(edges: DataFrame) -> DataFrame:
     now = (edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
            .where("u <> v").distinct())
     now = stored(now)
-    seen = None
-    while True:
+    while not _only_stars(now):
         both = now.unionByName(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
@@ -105,9 +113,5 @@ def components(edges: DataFrame) -> DataFrame:
             F.struct(F.col("v").alias("u"), F.col("m").alias("v")), F.struct("u", F.col("m").alias("v")))).alias("e")
         ).select("e.*").where("u <> v").distinct()
         now = stored(small)
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
     leaves = now.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return leaves.unionByName(now.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

@@ -121,3 +121,15 @@ def windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     skipped = np.repeat(words.first[:-1] - (np.cumsum(starts) - starts), starts)
     at = np.arange(total) + skipped
     return at, mix(_range_hashes(words.hash, at, at + length, _WORD_BASE))
+
+
+def range_windows(words: Words, length: int) -> np.ndarray:
+    """Hash of every run of `length` words by its first word, also across the
+    borders of documents."""
+    at = np.arange(max(len(words.hash) - length + 1, 0))
+    return mix(_range_hashes(words.hash, at, at + length, _WORD_BASE)) if len(at) else np.zeros(0, np.uint64)
+
+
+def sequence_hash(hashes: np.ndarray) -> np.ndarray:
+    """One hash for a whole sequence of word hashes, as an array of one."""
+    return mix(_range_hashes(hashes, np.array([0]), np.array([len(hashes)]), _WORD_BASE) ^ np.uint64(len(hashes)))
