@@ -40,6 +40,7 @@ class Words(NamedTuple):
     end: np.ndarray     # one past its last byte
     first: np.ndarray   # documents + 1: index of each document's first word
     hash: np.ndarray    # unsigned 64-bit hash of each word
+    values: np.ndarray  # hash value of each byte
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -105,7 +106,13 @@ def split_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False)
     end = np.flatnonzero(inside[1:-1] & (begins[1:] | ~inside[2:])) + 1
     values = (_FOLDED_VALUES if fold_case else _BYTE_VALUES)[data]
     hashes = mix(_range_hashes(values, start, end, _BASE) + (end - start).astype(np.uint64))
-    return Words(data, start, end, np.searchsorted(start, offsets), hashes)
+    return Words(data, start, end, np.searchsorted(start, offsets), hashes, values)
+
+
+def prefix_hash(words: Words, size: int) -> np.ndarray:
+    """Hash of the first `size` bytes of each word, or of all of a shorter one."""
+    end = np.minimum(words.start + size, words.end)
+    return mix(_range_hashes(words.values, words.start, end, _BASE) ^ np.uint64(size))
 
 
 def windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
