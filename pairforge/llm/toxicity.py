@@ -29,6 +29,7 @@ SAMPLE_CHARS = 20_000     # characters read of each of them, at most
 FEATURE_BITS = 18
 PREFIXES = (4, 5, 6)      # bytes of a word's beginning
 RUN = 64                  # words tagged as one chain
+DOUBT = 0.25              # words less likely toxic do not add up
 LEAST_EXPLAINED = 3       # toxic documents a labelled feature must explain
 
 
@@ -196,8 +197,10 @@ def score(docs: DataFrame, field: Field, text_col: str = "text") -> DataFrame:
                     real = at >= 0
                     emission = field.weights[features(found)].sum(axis=1)
                     likely[at[real]] = marginals(field, np.where(real, emission[at], 0.0), real.sum(axis=1))[0][real]
-                clean = np.concatenate(([0.0], np.cumsum(np.log1p(-np.minimum(np.where(likely > 0.05, likely, 0.0), 1 - 1e-9)))))
-                scores.append(-np.expm1(clean[found.first[1:]] - clean[found.first[:-1]]))
+                clean = np.log1p(-np.where(likely > DOUBT, np.minimum(likely, 1 - 1e-9), 0.0))
+                clean = np.concatenate(([0.0], np.cumsum(clean)))
+                most = np.maximum.reduceat(np.append(likely, 0.0), found.first[:-1]) * (np.diff(found.first) > 0)
+                scores.append(np.maximum(most, -np.expm1(clean[found.first[1:]] - clean[found.first[:-1]])))
                 chars = np.concatenate(([0], np.cumsum(data & 0xC0 != 0x80)))
                 hit = np.flatnonzero(likely > 0.5)
                 own = np.searchsorted(found.first, hit, "right") - 1
