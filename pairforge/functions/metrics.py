@@ -151,7 +151,7 @@ def tokenize_13a(c) -> Column:
     t = F.regexp_replace(t, "([^0-9])([\\.,])", "$1 $2 ")
     t = F.regexp_replace(t, "([\\.,])([^0-9])", " $1 $2")
     t = F.regexp_replace(t, "([0-9])(-)", "$1 $2 ")
-    return F.filter(F.split(t, " +"), lambda w: w != F.lit(""))
+    return split_words(t)
 
 
 # ---------------------------------------------------------------------------

@@ -120,6 +120,19 @@ def extract_corpus(spark: SparkSession, tables_dir: str, file_name: str = BULK_F
     return corpus
 
 
+def extract_all_files(records: DataFrame) -> DataFrame:
+    """Clean pairs (row_id, noisy, clean) of every pair file, each read from
+    the columns that its own header names."""
+    chosen = detect_columns(records).select("file_name", "noisy_col", "clean_col")
+    sides = [c for c in records.columns if c.endswith(("_sentence", "_chunk")) or c in ("input", "output")]
+
+    def side(name: str):
+        return remove_punctuation_ext(F.coalesce(*[F.when(F.col(name) == c, F.col(c)) for c in sides]))
+
+    pairs = records.join(chosen, "file_name").select("row_id", side("noisy_col").alias("noisy"), side("clean_col").alias("clean"))
+    return pairs.where((F.length("noisy") > 0) & (F.length("clean") > 0))
+
+
 def keep_nonempty_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resolved sides stripped of Unicode whitespace, flagged kept when both are
     non-empty (null counts as empty)."""
@@ -211,8 +224,10 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 1000) -> DataFrame:
 PAD, START, END, UNKNOWN = 0, 1, 2, 3
 
 
-def encode_fixed_length(spark: SparkSession, tables_dir: str, length: int = 32,
-                        broadcast_limit: int = 2_000_000) -> DataFrame:
+FREQUENT_WORDS = 10_000  # joined by broadcast, so that no common word fills a partition
+
+
+def encode_fixed_length(spark: SparkSession, tables_dir: str, length: int = 32) -> DataFrame:
     """Encode kept pairs (both stripped sides non-empty) as fixed-length id
     arrays: vocabulary of all words ranked by count (ties by word), id =
     rank + 3; input_ids = noisy ids then END, cut to ``length``, padded with
@@ -226,10 +241,10 @@ def encode_fixed_length(spark: SparkSession, tables_dir: str, length: int = 32,
     vocab = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     ranked = global_rank(vocab, [F.desc("count"), F.asc("word")], files.run_folder(spark, "vocabulary"))
     vocab_ids = ranked.select("word", (F.col("rank") + 3).cast("int").alias("id"))
-    n_vocab = vocab_ids.count()
-    kept_words = words.where(F.col("pos") < length - 1)
-    side = vocab_ids if n_vocab > broadcast_limit else F.broadcast(vocab_ids)
-    ids = kept_words.join(side, "word", "left")
+    frequent = F.col("id") <= FREQUENT_WORDS + 3
+    common = words.where(F.col("pos") < length).join(F.broadcast(vocab_ids.where(frequent)), "word", "left")
+    rare = common.where("id is null").drop("id").join(vocab_ids.where(~frequent), "word", "left")
+    ids = common.where("id is not null").unionByName(rare)
     # one shuffle on row_id gathers both sides (at most 2 * length entries)
     per_row = ids.groupBy("row_id").agg(F.array_sort(F.collect_list(
         F.struct("side", "pos", F.coalesce("id", F.lit(UNKNOWN)).alias("id")))).alias("ids"))

@@ -16,7 +16,7 @@ from pairforge.functions.draws import Draws, uniform
 from pairforge.functions.text import remove_punctuation, split_words, strip_ws
 from pairforge.operators.splits import split_exact
 from pairforge.plans import texts
-from pairforge.plans.corpus import BULK_FILE, extract_corpus
+from pairforge.plans.corpus import extract_all_files
 from pairforge.sources import files
 from pairforge.sources import tables as tb
 from pairforge.sources.pairs import resolve_sides
@@ -185,9 +185,9 @@ def finetune_noise(spark: SparkSession, tables_dir: str, seed: int = SEED, error
 # final dataset
 
 def build_dataset(spark: SparkSession, tables_dir: str, seed: int = SEED, test_share: str = "0.2",
-                  file_name: str = BULK_FILE, write: bool = True) -> DataFrame:
+                  write: bool = True) -> DataFrame:
     """Final training corpus: generated noisy pairs, dyslexic chunk pairs and
-    the extracted pair corpus, deduplicated on (noisy, clean) keeping the
+    the pairs of all pair files, deduplicated on (noisy, clean) keeping the
     smallest source key, then split exactly 80/20 by a seeded order.  The
     deduplicated pairs are stored under the output root before the split."""
     noisy = noisy_pairs(texts.chunks(spark, tables_dir), seed).select(
@@ -196,7 +196,7 @@ def build_dataset(spark: SparkSession, tables_dir: str, seed: int = SEED, test_s
     dys = dyslexic_pairs(tb.pair_records(spark, tables_dir), seed).select(
         F.concat_ws(":", F.lit("dyslexic"), "row_id").alias("pair_key"),
         F.col("dyslexic_chunk").alias("dyslexic_sentence"), F.col("clean_chunk").alias("clean_sentence"))
-    ext = extract_corpus(spark, tables_dir, file_name, write=False).select(
+    ext = extract_all_files(tb.pair_records(spark, tables_dir)).select(
         F.concat_ws(":", F.lit("extracted"), "row_id").alias("pair_key"),
         F.col("noisy").alias("dyslexic_sentence"), F.col("clean").alias("clean_sentence"))
     union = noisy.unionByName(dys).unionByName(ext)
@@ -213,5 +213,5 @@ def build_dataset(spark: SparkSession, tables_dir: str, seed: int = SEED, test_s
     files.write_parquet(out, f"{root}/pairs")
     stored = spark.read.parquet(f"{root}/pairs")
     (stored.select("split", "dyslexic_sentence", "clean_sentence").write.partitionBy("split")
-     .options(**files.CSV_OPTIONS).csv(f"{root}/csv"))
+     .options(**files.CSV_WRITE_OPTIONS).csv(f"{root}/csv"))
     return stored

@@ -29,7 +29,7 @@ def publish_splits(spark: SparkSession, tables_dir: str, test_share=Decimal("0.2
     files.write_parquet(out, f"{root}/all")
     stored = spark.read.parquet(f"{root}/all")
     (stored.select("split", "dyslexic_sentence", "clean_sentence").write.partitionBy("split")
-     .options(**files.CSV_OPTIONS).csv(f"{root}/csv"))
+     .options(**files.CSV_WRITE_OPTIONS).csv(f"{root}/csv"))
     files.write_csv(card_counts(stored.select("split")), f"{root}/counts")
     return stored
 

@@ -30,7 +30,7 @@ def word_count_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = chunks(spark, tables_dir).groupBy("n_words").agg(F.count(F.lit(1)).alias("chunks"))
     # one row per distinct word count: a small table
     total = F.sum("chunks").over(Window.partitionBy(F.lit(1)))
-    return c.select("n_words", "chunks", (F.col("chunks") * 100.0 / total).alias("pct"))
+    return c.select("n_words", "chunks", (F.col("chunks") * 100.0 / total).alias("pct")).orderBy("n_words")
 
 
 # ---------------------------------------------------------------------------

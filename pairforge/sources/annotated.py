@@ -46,7 +46,8 @@ def error_type_of(analysis) -> Column:
     """
     v = F.try_parse_json(col_of(analysis))
     first = F.try_variant_get(v, "$[0]", "variant")
-    is_list_of_obj = (F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))
+    # the parser ignores text after the list
+    is_list_of_obj = (F.coalesce(F.rtrim(F.regexp_replace(col_of(analysis), "\\s+$", "")).endswith("]"), F.lit(False)) & F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))
                       & F.coalesce(F.schema_of_variant(first).startswith("OBJECT"), F.lit(False)))
     label = None
     for key in ERROR_TYPE_KEYS:

@@ -1,11 +1,11 @@
 """File sources and sinks: CSV, Parquet and JSON lines, plus output folders.
 
 CSV is written and read with doubled quotes (``escape='"'``), multi-line
-cells and ``emptyValue=''`` so empty strings and embedded newlines survive a
-round trip; Spark's default escape character (backslash) would not.
+cells, ``""`` for an empty string and ``\\N`` for null, so every cell survives a
+round trip.
 Outputs go under one root folder taken from the session: the
 ``pairforge.output.dir`` setting, else ``spark.checkpoint.dir`` (the shared
-folder a cluster names for checkpoints), else the warehouse folder.  Every
+folder a cluster names for checkpoints).  Every
 run writes to a fresh sub-folder, so nothing is ever overwritten or deleted.
 """
 
@@ -13,13 +13,16 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-               "emptyValue": "", "encoding": "UTF-8",
+               "nullValue": "\\N", "encoding": "UTF-8",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+CSV_WRITE_OPTIONS = CSV_OPTIONS | {"emptyValue": '""'}
+
 EXPORT_FORMATS = ("csv", "parquet", "json")
 
 
@@ -35,7 +38,7 @@ def output_root(spark: SparkSession) -> str:
             return v.rstrip("/")
     except Exception:
         pass
-    return conf.get("spark.sql.warehouse.dir").rstrip("/")
+    raise ValueError("set pairforge.output.dir or spark.checkpoint.dir to a folder that driver and executors share")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -43,21 +46,20 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/pairforge/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set to a folder under the output root
-    only when the session names none."""
-    sc = spark.sparkContext
-    cur = sc.getCheckpointDir()
-    if cur:
-        return cur
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    target = conf_dir or f"{output_root(spark)}/pairforge/checkpoints"
-    sc.setCheckpointDir(target)
-    return sc.getCheckpointDir()
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table lies at ``path``.  Only a missing path counts as
+    none; any other error, such as a denied permission, is raised."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
     return path
 
 

@@ -68,47 +68,49 @@ def stream_chunk_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # scoring outputs as they land
 
-def scored_stream(stream: DataFrame, dedup_window: str = "2 days") -> DataFrame:
-    """Row CER / WER / exact match of landing outputs.  Resent copies (same
-    output_id and arrival time) are dropped with deduplication bounded by a
-    watermark on the arrival time; the production time is not watermarked,
-    so late outputs still count in their produced day."""
-    timed = stream.withColumn("_arrival", F.col("scored_at").cast("timestamp"))
-    once = timed.withWatermark("_arrival", dedup_window).dropDuplicatesWithinWatermark(["output_id"])
-    n = once.select("run_id", F.to_date("produced_at").alias("day"),
-                    normalize_code_mixed("reference").alias("r"), normalize_code_mixed("corrected").alias("h"))
-    return n.select("run_id", "day", M.cer("r", "h").alias("cer"), M.wer("r", "h").alias("wer"),
-                    (F.col("r") == F.col("h")).cast("int").alias("exact"))
+def scored_rows(outputs: DataFrame) -> DataFrame:
+    """Row CER / WER / exact match of each output, once per output_id."""
+    n = outputs.select("output_id", "run_id", F.to_date("produced_at").alias("day"),
+                       normalize_code_mixed("reference").alias("r"), normalize_code_mixed("corrected").alias("h"))
+    return n.select("output_id", "run_id", "day", M.cer("r", "h").alias("cer"), M.wer("r", "h").alias("wer"),
+                    (F.col("r") == F.col("h")).cast("int").alias("exact")).dropDuplicates(["output_id"])
 
 
 def daily_metrics(scored: DataFrame) -> DataFrame:
-    """Per (run, day) running sums; the state is one row per group."""
+    """Mean row metrics per (run, day)."""
+    pct = lambda c: F.sum(c) * 100.0 / F.count(F.lit(1))
     return scored.groupBy("run_id", "day").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("cer").alias("cer_sum"), F.sum("wer").alias("wer_sum"),
-        F.sum("exact").alias("exact_sum"))
-
-
-def _finish(sums: DataFrame) -> DataFrame:
-    return sums.select("run_id", "day", F.col("rows").cast("long").alias("rows"),
-                       (F.col("cer_sum") * 100.0 / F.col("rows")).alias("cer_pct"),
-                       (F.col("wer_sum") * 100.0 / F.col("rows")).alias("wer_pct"),
-                       (F.col("exact_sum") * 100.0 / F.col("rows")).alias("exact_pct"))
+        F.count(F.lit(1)).alias("rows"), pct("cer").alias("cer_pct"), pct("wer").alias("wer_pct"), pct("exact").alias("exact_pct"))
 
 
 def run_score_outputs(spark: SparkSession, landing_folder: str, metrics_table: str, checkpoint: str,
                       files_per_batch: int | None = None) -> DataFrame:
-    """Keep the per-run, per-day metrics table current: each micro-batch
-    carries the complete (small) aggregate from the state store, which
-    replaces the table in place; a replayed batch rewrites the same rows."""
-    agg = daily_metrics(scored_stream(landing_stream(spark, landing_folder, "model_outputs", files_per_batch)))
+    """Keep the per-run, per-day metrics table current.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _finish(batch).write.mode("overwrite").parquet(metrics_table)
+    Scores are stored by micro-batch beside the metrics table.  A batch adds
+    only outputs that no other batch has stored for the same days, then
+    rebuilds the metrics of those days, however late they come.  A replayed
+    batch overwrites its own scores, so nothing counts twice."""
+    store = f"{metrics_table.rstrip('/')}-scores"
 
-    q = (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-         .foreachBatch(write).trigger(availableNow=True).start())
+    def write(batch: DataFrame, batch_id: int) -> None:
+        path = f"{store}/batch={batch_id}"
+        new = files.checkpoint_to_table(spark, scored_rows(batch), "scored_batch")
+        days = [r["day"] for r in new.select("day").distinct().collect()]
+        if not days:
+            return
+        if files.table_exists(spark, store):
+            known = spark.read.parquet(store).where((F.col("batch") != batch_id) & F.col("day").isin(days))
+            new = new.join(known.select("output_id"), "output_id", "left_anti")
+        new.write.mode("overwrite").parquet(path)
+        touched = spark.read.parquet(store).where(F.col("day").isin(days))
+        (daily_metrics(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(metrics_table))
+
+    q = (landing_stream(spark, landing_folder, "model_outputs", files_per_batch)
+         .writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(metrics_table)
+    return spark.read.parquet(metrics_table).select("run_id", "day", "rows", "cer_pct", "wer_pct", "exact_pct")
 
 
 def stream_score_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,19 +24,11 @@ from pairforge.sources.annotated import error_type_of, latest_versions
 BUCKETS = 64
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def merge_versions(spark: SparkSession, target: str, batch: DataFrame, staging_root: str,
                    buckets: int = BUCKETS) -> None:
     """Merge one batch of record versions into the target table."""
     incoming = batch.withColumn("bucket", F.pmod(F.xxhash64("record_id"), F.lit(buckets)).cast("int"))
-    if _exists(spark, target):
+    if files.table_exists(spark, target):
         touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
         current = spark.read.parquet(target).where(F.col("bucket").isin(touched))
         merged = latest_versions(current.unionByName(incoming))
@@ -61,11 +53,15 @@ def current_view(spark: SparkSession, target: str) -> DataFrame:
 def upsert_annotated(spark: SparkSession, tables_dir: str, batch_unit: str = "month") -> DataFrame:
     """Apply the annotated export as batches in updated_at order (one batch
     per calendar ``batch_unit``) and return the current labelled table."""
-    records = tb.annotated_records(spark, tables_dir).withColumn(
-        "_batch", F.date_trunc(batch_unit, F.col("updated_at").cast("timestamp")))
-    keys = [r["_batch"] for r in records.select("_batch").distinct().orderBy("_batch").collect()]
+    records = tb.annotated_records(spark, tables_dir)
+    start = F.date_trunc(batch_unit, F.col("updated_at").cast("timestamp")).cast("string")
+    starts = sorted(r[0] for r in records.where("updated_at is not null").select(start).distinct().collect())
     root = files.run_folder(spark, "annotated_current")
     target = f"{root}/target"
-    for k in keys:
-        merge_versions(spark, target, records.where(F.col("_batch") == F.lit(k)).drop("_batch"), f"{root}/staging")
+    for first, after in zip(starts, [*starts[1:], None]):
+        # plain comparisons reach the Parquet scan
+        batch = records.where(F.col("updated_at") >= F.lit(first).cast("timestamp_ntz"))
+        if after:
+            batch = batch.where(F.col("updated_at") < F.lit(after).cast("timestamp_ntz"))
+        merge_versions(spark, target, batch, f"{root}/staging")
     return current_view(spark, target)
