@@ -16,6 +16,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,10 +47,14 @@ def byte_pair_encoder(spec: bytes):
     spec = json.loads(spec)
     special = {t["content"] for t in spec["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    plain, spaced = (tiktoken.Encoding(name, pat_str=_WORDS + rest, mergeable_ranks=ranks, special_tokens={})
-                     for name, rest in (("plain", r"|\s+"), ("spaced", r"|\s+(?!\S)|\s+")))
+
+    @cache
+    def encoding(spaced: bool) -> tiktoken.Encoding:
+        rest = r"|\s+(?!\S)|\s+" if spaced else r"|\s+"
+        return tiktoken.Encoding(f"spaced-{spaced}", pat_str=_WORDS + rest, mergeable_ranks=ranks, special_tokens={})
+
     two_spaces = re.compile(r"\s\s")
-    return lambda text: (spaced if two_spaces.search(text) else plain).encode_ordinary(text)
+    return lambda text: encoding(two_spaces.search(text) is not None).encode_ordinary(text)
 
 
 def pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
