@@ -52,14 +52,15 @@ def features(found: words.Words) -> np.ndarray:
     return np.stack([words.mix(c + np.uint64(i)) >> np.uint64(64 - FEATURE_BITS) for i, c in enumerate(columns)], axis=1).astype(np.int64)
 
 
-def runs(found: words.Words) -> np.ndarray:
-    """Words of each document in runs of RUN; missing ones are -1."""
-    counts = np.diff(found.first)
+def runs(first: np.ndarray) -> np.ndarray:
+    """Words of each document in runs of RUN, given each one's first word;
+    missing ones are -1."""
+    counts = np.diff(first)
     pieces = -(-counts // RUN)
     doc = np.repeat(np.arange(len(counts)), pieces)
     nth = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    at = (found.first[:-1][doc] + nth * RUN)[:, None] + np.arange(RUN)
-    return np.where(at < found.first[1:][doc][:, None], at, -1)
+    at = (first[:-1][doc] + nth * RUN)[:, None] + np.arange(RUN)
+    return np.where(at < first[1:][doc][:, None], at, -1)
 
 
 def marginals(field: Field, scores: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,22 +92,28 @@ def marginals(field: Field, scores: np.ndarray, length: np.ndarray) -> tuple[np.
     return toxic, pairs
 
 
-def labelled_words(found: words.Words, toxic: np.ndarray) -> np.ndarray:
-    """Which words to label as toxic, given the documents' labels."""
-    names = np.stack([found.hash, *(words.prefix_hash(found, size) for size in PREFIXES)], axis=1)
-    doc = np.repeat(np.arange(len(toxic)), np.diff(found.first))
-    values, number = np.unique(names, return_inverse=True)
-    number = number.reshape(names.shape)
-    pairs = np.unique(number.ravel() * len(toxic) + np.repeat(doc, names.shape[1]))
-    feature, owner = pairs // max(len(toxic), 1), pairs % max(len(toxic), 1)
-    clean = np.bincount(feature[~toxic[owner]], minlength=len(values))
-    hits = np.bincount(feature[toxic[owner]], minlength=len(values))
-    telling = clean <= 0.02 * hits
-    use = toxic[owner] & telling[feature]
-    feature, owner = feature[use], owner[use]
-    chosen = np.zeros(len(values), bool)
+def labelled_words(names: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Which words to label as toxic, given the documents' labels.
+
+    names: for each word the hashes of itself and its beginnings.
+    """
+    doc = np.repeat(np.arange(len(toxic)), np.diff(first))
+    number, features, owners, size = np.empty(names.shape, np.int32), [], [], 0
+    for k, column in enumerate(names.T):  # one at a time: the sorts are the largest arrays
+        values, own = np.unique(column, return_inverse=True)
+        number[:, k] = own + size
+        pairs = np.unique(own * len(toxic) + doc)
+        feature, owner = pairs // max(len(toxic), 1), pairs % max(len(toxic), 1)
+        clean = np.bincount(feature[~toxic[owner]], minlength=len(values))
+        hits = np.bincount(feature[toxic[owner]], minlength=len(values))
+        use = toxic[owner] & (clean <= 0.02 * hits)[feature]
+        features.append(feature[use] + size)
+        owners.append(owner[use])
+        size += len(values)
+    feature, owner = np.concatenate(features), np.concatenate(owners)
+    chosen = np.zeros(size, bool)
     while len(feature):
-        counts = np.bincount(feature, minlength=len(values))
+        counts = np.bincount(feature, minlength=size)
         best = int(counts.argmax())
         if counts[best] < LEAST_EXPLAINED:
             break
@@ -115,7 +122,7 @@ def labelled_words(found: words.Words, toxic: np.ndarray) -> np.ndarray:
         explained[owner[feature == best]] = True
         left = ~explained[owner]
         feature, owner = feature[left], owner[left]
-    return chosen[number].any(axis=1) & toxic[doc] if len(values) else np.zeros(0, bool)
+    return chosen[number].any(axis=1) & toxic[doc]
 
 
 def train(texts: list[str], toxic: list[bool], most_runs: int = 6000, steps: int = 60) -> Field:
@@ -123,16 +130,21 @@ def train(texts: list[str], toxic: list[bool], most_runs: int = 6000, steps: int
     field = Field(np.zeros(1 << FEATURE_BITS), np.zeros((2, 2)), np.array([0.0, -2.0]))
     if not any(toxic):
         return field._replace(start=np.array([0.0, -12.0]), transitions=np.array([[0.0, -12.0], [0.0, -12.0]]))
-    _, _, data, offsets = next(words.text_chunks(pa.array(texts, pa.string()), 1 << 40))
-    found = words.split_words(data, offsets, fold_case=True)
-    label = labelled_words(found, np.array(toxic, bool))
-    at = runs(found)
+    names, numbers, counts = [], [], [[0]]
+    for _, _, data, offsets in words.text_chunks(pa.array(texts, pa.string())):
+        found = words.split_words(data, offsets, fold_case=True)
+        names.append(np.stack([found.hash, *(words.prefix_hash(found, size) for size in PREFIXES)], axis=1))
+        numbers.append(features(found).astype(np.int32))
+        counts.append(np.diff(found.first))
+    first, numbers = np.cumsum(np.concatenate(counts)), np.concatenate(numbers)
+    label = labelled_words(np.concatenate(names), first, np.array(toxic, bool))
+    at = runs(first)
     marked = (label[at] & (at >= 0)).any(axis=1)
     rng = np.random.Generator(np.random.PCG64(1))
     some = lambda rows: rng.permutation(rows)[:most_runs // 2]
     at = at[np.concatenate((some(np.flatnonzero(marked)), some(np.flatnonzero(~marked))))]
     real = at >= 0
-    seen = features(found)[at]
+    seen = numbers[at]
     truth = (label[at] & real).astype(float)
     length = real.sum(axis=1)
     told = np.zeros((2, 2))
@@ -191,7 +203,7 @@ def score(docs: DataFrame, field: Field, text_col: str = "text") -> DataFrame:
             scores, spans = [], []
             for _, _, data, offsets in words.text_chunks(batch.column(len(kept))):
                 found = words.split_words(data, offsets, fold_case=True)
-                at = runs(found)
+                at = runs(found.first)
                 likely = np.zeros(len(found.hash))
                 if len(at):
                     real = at >= 0
