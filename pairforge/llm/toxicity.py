@@ -180,8 +180,24 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
            .withColumn("nth", nth).where(F.col("nth") <= sample_documents).select("id", "label"))
     sample = (docs.join(F.broadcast(few), F.col(id_col) == F.col("id"))  # at most 2 x sample_documents rows
               .select("id", "label", F.substring(F.coalesce(F.col(text_col), F.lit("")), 1, sample_chars).alias("text"))
-              .dropDuplicates(["text"]).orderBy("id", "text").collect())
-    return train([r["text"] for r in sample], [r["label"] == 1 for r in sample])
+              .dropDuplicates(["text"]))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, toxic = [], []
+        for batch in batches:
+            toxic += [y == 1 for y in batch.column(1).to_pylist()]
+            texts += batch.column(2).to_pylist()
+        field = train(texts, toxic)
+        yield pa.RecordBatch.from_arrays([pa.array([part.tobytes()], pa.binary()) for part in field], list(Field._fields))
+
+    # the sample is small enough for one task, and the driver gets the weights alone
+    one = (sample.select(F.col("id").cast("string").alias("id"), F.col("label").cast("int").alias("label"), "text")
+           .repartition(1).sortWithinPartitions("id", "text")
+           .mapInArrow(fit, "weights binary, transitions binary, start binary").first())
+    if one is None:
+        return train([], [])
+    weights, transitions, start = (np.frombuffer(part) for part in one)
+    return Field(weights, transitions.reshape(2, 2), start)
 
 
 def score(docs: DataFrame, field: Field, text_col: str = "text") -> DataFrame:
