@@ -11,6 +11,7 @@ run writes to a fresh sub-folder, so nothing is ever overwritten or deleted.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -38,6 +39,9 @@ def output_root(spark: SparkSession) -> str:
             return v.rstrip("/")
     except Exception:
         pass
+    if spark.sparkContext.master.startswith("local"):  # one machine: a temporary folder is shared by all
+        conf.set("pairforge.output.dir", tempfile.mkdtemp(prefix="pairforge-"))
+        return conf.get("pairforge.output.dir")
     raise ValueError("set pairforge.output.dir or spark.checkpoint.dir to a folder that driver and executors share")
 
 
