@@ -16,10 +16,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pairforge.operators.topk import top_k_per_group
+
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 64      # labelled documents read for each language, at most
 SAMPLE_CHARS = 30_000      # characters of them in each automaton, at most
@@ -101,9 +103,9 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     each = max(1, sample_chars // 8)
     rows = (labelled.where(F.col(lang_col).isNotNull() & (F.length(F.trim(text_col)) > 0))
             .select(F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("h"), F.substring(text_col, 1, each).alias("text")))
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy("h", "text"))
+    few = top_k_per_group(rows, "lang", ["h", "text"], sample_documents, "h", "nth")
     sample: dict[str, list[str]] = {}
-    for r in rows.withColumn("nth", nth).where(F.col("nth") <= sample_documents).orderBy("lang", "nth").collect():
+    for r in few.orderBy("lang", "nth").collect():
         sample.setdefault(r["lang"], []).append(r["text"])
     letters = Counter(c for texts in sample.values() for t in texts for c in t.lower() if c.isalpha())
     alphabet = "".join(sorted(c for c, _ in letters.most_common(OTHER - 1)))
