@@ -16,12 +16,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pairforge.operators.topk import top_k_per_group
-
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 64      # labelled documents read for each language, at most
 SAMPLE_CHARS = 30_000      # characters of them in each automaton, at most
@@ -97,13 +95,20 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
           sample_documents: int = SAMPLE_DOCUMENTS, sample_chars: int = SAMPLE_CHARS) -> LanguageModel:
     """Automata from a bounded sample of labelled documents.
 
-    For every language the `sample_documents` rows with the smallest hashes
-    are read, and up to `sample_chars` characters of them, in equal shares.
+    For every language the `sample_documents` different texts with the smallest
+    hashes are read, and up to `sample_chars` characters of them, in equal shares.
     """
     each = max(1, sample_chars // 8)
     rows = (labelled.where(F.col(lang_col).isNotNull() & (F.length(F.trim(text_col)) > 0))
-            .select(F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("h"), F.substring(text_col, 1, each).alias("text")))
-    few = top_k_per_group(rows, "lang", ["h", "text"], sample_documents, "h", "nth")
+            .select(F.col(lang_col).alias("lang"), (F.pmod(F.xxhash64(text_col), F.lit(1 << 52)) / float(1 << 52)).alias("draw"),
+                    F.substring(text_col, 1, each).alias("text")))
+    # about four times the sample passes the first draw, whatever the size of the table
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n"))
+    drawn = (rows.join(F.broadcast(sizes), "lang")  # one row per language
+             .where(F.col("draw") * F.col("n") <= 4 * sample_documents)
+             .groupBy("lang", "draw").agg(F.min("text").alias("text")))
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    few = drawn.withColumn("nth", nth).where(F.col("nth") <= sample_documents)
     sample: dict[str, list[str]] = {}
     for r in few.orderBy("lang", "nth").collect():
         sample.setdefault(r["lang"], []).append(r["text"])
