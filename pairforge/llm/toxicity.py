@@ -18,11 +18,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairforge.llm import words
 from pairforge.llm.language import held_out
+from pairforge.operators.topk import top_k_per_group
 
 SAMPLE_DOCUMENTS = 3000   # labelled documents of each class, at most
 SAMPLE_CHARS = 20_000     # characters read of each of them, at most
@@ -174,10 +175,9 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     Of each class the `sample_documents` labels with the smallest hashes are
     used, and of each text up to `sample_chars` characters.
     """
-    nth = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
-    few = (labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
-           .select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
-           .withColumn("nth", nth).where(F.col("nth") <= sample_documents).select("id", "label"))
+    known = (labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
+             .select(F.col(id_col).alias("id"), F.col(label_col).alias("label")))
+    few = top_k_per_group(known, "label", [F.xxhash64("id"), "id"], sample_documents, "id").select("id", "label")
     sample = (docs.join(F.broadcast(few), F.col(id_col) == F.col("id"))  # at most 2 x sample_documents rows
               .select("id", "label", F.substring(F.coalesce(F.col(text_col), F.lit("")), 1, sample_chars).alias("text"))
               .dropDuplicates(["text"]))
