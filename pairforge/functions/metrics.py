@@ -168,15 +168,19 @@ def rouge1_f1(hyp_words: Column, ref_words: Column) -> Column:
 
 
 def _lcs(a, b) -> int:
-    if a is None or b is None or len(a) == 0 or len(b) == 0:
+    """Longest common subsequence with one bit for each token of a: a bit is
+    cleared once its token ends a longer common subsequence."""
+    if a is None or b is None:
         return 0
-    prev = [0] * (len(b) + 1)
-    for x in a:
-        cur = [0]
-        for j, y in enumerate(b):
-            cur.append(prev[j] + 1 if x == y else max(prev[j + 1], cur[j]))
-        prev = cur
-    return prev[-1]
+    places: dict[str, int] = {}
+    for i, x in enumerate(a):
+        places[x] = places.get(x, 0) | 1 << i
+    every = (1 << len(a)) - 1
+    bits = every
+    for y in b:
+        hit = bits & places.get(y, 0)
+        bits = (bits + hit | bits - hit) & every
+    return len(a) - bits.bit_count()
 
 
 @F.pandas_udf(T.IntegerType())
@@ -187,9 +191,8 @@ def _lcs_batch(a: pd.Series, b: pd.Series) -> pd.Series:
 def lcs_length(a: Column, b: Column) -> Column:
     """Length of the longest common subsequence of two token arrays.
 
-    The O(|a| |b|) dynamic program needs a running row that Spark's array
-    functions can only rebuild by copying (O(|a| |b|^2)), so it runs in an
-    Arrow-batched pandas UDF; empty or null arrays give 0 without leaving
+    The dynamic program needs a running row, which Spark's array functions can
+    only rebuild by copying, so it runs in an Arrow-batched pandas UDF; empty or null arrays give 0 without leaving
     the JVM."""
     return F.when((F.coalesce(F.size(a), F.lit(0)) <= 0) | (F.coalesce(F.size(b), F.lit(0)) <= 0),
                   F.lit(0)).otherwise(_lcs_batch(a, b))
@@ -214,12 +217,8 @@ def char_position_accuracy(hyp, ref) -> Column:
     return matches.cast("double") / F.greatest(F.length(hyp), F.length(ref), F.lit(1)).cast("double")
 
 
-def whitespace_words(c) -> Column:
-    return split_words(F.coalesce(col_of(c), F.lit("")))
-
-
 __all__ = [
     "word_edit_distance", "guarded_rate", "cer", "wer", "space_words", "ngrams", "clipped_matches",
     "bleu_counts", "bleu_sums", "bleu_score", "tokenize_13a", "rouge1_f1", "lcs_length", "rouge_l_f1",
-    "latin_tokens", "char_position_accuracy", "whitespace_words",
+    "latin_tokens", "char_position_accuracy",
 ]

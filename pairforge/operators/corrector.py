@@ -9,23 +9,15 @@ inputs regardless of batching or partitioning.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-_WS = re.compile(r"\s+")
-
-
-def whitespace_corrector() -> Callable[[pd.Series], pd.Series]:
-    """Default corrector: collapses whitespace runs and strips the ends."""
-    return lambda s: s.map(lambda t: _WS.sub(" ", t).strip())
-
 
 def apply_corrector(df: DataFrame, key_col: str, text_col: str,
-                    corrector_factory: Callable[[], Callable[[pd.Series], pd.Series]] = whitespace_corrector,
+                    corrector_factory: Callable[[], Callable[[pd.Series], pd.Series]],
                     batch_size: int = 16) -> DataFrame:
     """(key, input_text, prediction) for every row; null inputs are corrected as ''."""
     key_type = df.schema[key_col].dataType

@@ -29,7 +29,8 @@ def score_outputs(outputs: DataFrame) -> DataFrame:
     cer / wer (after: corrected vs reference) and cer_before / wer_before
     (asr_prediction vs reference) as fractions on normalized text with the
     empty-reference rule; exact and exact_before on normalized text;
-    exact_raw on whitespace-stripped text; bleu / bleu_before statistics.
+    exact_raw on whitespace-stripped text; bleu / bleu_before statistics;
+    ref_words and out_words, the normalized words of reference and output.
     """
     n = with_normalized(outputs)
     ref_w, asr_w, hyp_w = M.space_words("ref_n"), M.space_words("asr_n"), M.space_words("hyp_n")
@@ -40,6 +41,8 @@ def score_outputs(outputs: DataFrame) -> DataFrame:
             .withColumn("wer", M.wer("ref_n", "hyp_n"))
             .withColumn("cer_before", M.cer("ref_n", "asr_n"))
             .withColumn("wer_before", M.wer("ref_n", "asr_n"))
+            .withColumn("ref_words", F.size(ref_w))
+            .withColumn("out_words", F.size(hyp_w))
             .withColumn("exact", F.col("ref_n") == F.col("hyp_n"))
             .withColumn("exact_before", F.col("ref_n") == F.col("asr_n"))
             .withColumn("prediction_s", pred_s)

@@ -103,11 +103,6 @@ def seeded_sample(df: DataFrame, key: str, k: int = 10, seed: int = 42) -> DataF
     return df.orderBy(seeded_hash(key, seed), F.col(key)).limit(k)
 
 
-def first_k_by(df: DataFrame, order_col: str, k: int) -> DataFrame:
-    """The k rows with the smallest (unique) ``order_col`` — a top-k."""
-    return df.orderBy(order_col).limit(k)
-
-
 def kth_smallest(df: DataFrame, col: str, k: int, buckets: int = 1024, exact_below: int = 1_000_000) -> int | None:
     """The k-th smallest value (1-based) of a unique integer column.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pairforge.functions.text import (contains_english_word, contains_sinhala, crlf_to_lf, preview,
                                       remove_punctuation, remove_punctuation_ext, split_words, strip_ws)
 from pairforge.operators.chunking import aligned_chunks as aligned_chunk_pairs
+from pairforge.operators.chunking import word_groups
 from pairforge.operators.splits import global_rank, kth_smallest
 from pairforge.sources import files
 from pairforge.sources import tables as tb
@@ -289,6 +290,25 @@ def aligned_chunks(spark: SparkSession, tables_dir: str, max_words: int = 4, min
             .select("row_id", F.col("c.chunk_pos").cast("int").alias("chunk_pos"), "c.noisy_chunk", "c.clean_chunk"))
 
 
+def chunk_alignment_quality(spark: SparkSession, tables_dir: str, max_words: int = 4, min_words: int = 2) -> DataFrame:
+    """Per pair file, how well index-aligned chunks keep together: chunk pairs,
+    those whose sides differ in word count, chunks left without a partner, and
+    the mean character edit distance per character of the clean chunk."""
+    r = resolve_sides(tb.pair_records(spark, tables_dir)).select(
+        "file_name", F.coalesce("noisy", F.lit("")).alias("noisy"), F.coalesce("clean", F.lit("")).alias("clean"))
+    n_groups = lambda side: F.size(word_groups(split_words(side), max_words, min_words))
+    rows = r.select("file_name", aligned_chunk_pairs("noisy", "clean", max_words, min_words).alias("pairs"),
+                    F.abs(n_groups("noisy") - n_groups("clean")).alias("unpaired"))
+    differ = F.filter("pairs", lambda p: F.size(split_words(p["noisy_chunk"])) != F.size(split_words(p["clean_chunk"])))
+    drifts = F.transform("pairs", lambda p: F.levenshtein(p["noisy_chunk"], p["clean_chunk"]) / F.length(p["clean_chunk"]))
+    sums = rows.select("file_name", F.size("pairs").alias("pairs"), F.size(differ).alias("differing"), "unpaired",
+                       F.aggregate(drifts, F.lit(0.0), lambda total, x: total + x).alias("drift"))
+    mean = lambda c: F.try_divide(F.sum(c), F.sum("pairs"))
+    return sums.groupBy("file_name").agg(
+        F.sum("pairs").alias("chunk_pairs"), F.sum("differing").alias("differing"), mean("differing").alias("differing_share"),
+        F.sum("unpaired").alias("unpaired"), mean("drift").alias("drift"))
+
+
 def small_chunk_pairs(records: DataFrame, max_words: int = 4, min_words: int = 2) -> DataFrame:
     """Aligned chunk pairs of (dyslexic_sentence, clean_sentence) rows, kept if
     either raw chunk has an English word, punctuation deleted, empties dropped,

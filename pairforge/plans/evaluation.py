@@ -1,8 +1,9 @@
 """Evaluation jobs over corrector outputs.
 
-Every job reads ``model_outputs`` once per output_id (resent copies removed),
-scores rows with :func:`pairforge.operators.scoring.score_outputs` and
-aggregates per run.  Row CER / WER are fractions on normalized text with the
+Every job scores the rows of ``model_outputs`` with
+:func:`pairforge.operators.scoring.score_outputs`, keeps one row per output_id
+(resent copies removed) and aggregates per run.  Copies are dropped after
+scoring, so a job that reports numbers shuffles no text.  Row CER / WER are fractions on normalized text with the
 empty-reference rule; reported percentages are those fractions times 100.
 """
 
@@ -18,10 +19,28 @@ from pairforge.operators.scoring import (bleu_by, cer_category, mean_flag_pct, m
 from pairforge.operators.topk import top_k_per_group
 from pairforge.sources import files
 from pairforge.sources import tables as tb
+from pairforge.sources.annotated import error_type_of
+
+
+def _outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tb.spread(tb.read_table(spark, tables_dir, "model_outputs"), "output_id")
 
 
 def scored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return score_outputs(tb.model_outputs_once(spark, tables_dir))
+    """Row metrics, one row per output."""
+    return tb.once_by(score_outputs(_outputs(spark, tables_dir)), "output_id")
+
+
+def _row_rates(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """Row CER and WER in percent, stored for jobs that read them twice."""
+    return files.checkpoint_to_table(spark, scored(spark, tables_dir).select(
+        "run_id", "output_id", (F.col("cer") * 100.0).alias("cer_pct"), (F.col("wer") * 100.0).alias("wer_pct")), job)
+
+
+def _utterance_rates(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """Mean row CER % and WER % by run and utterance, stored like the row rates."""
+    return files.checkpoint_to_table(spark, scored(spark, tables_dir).groupBy("run_id", "utterance_key").agg(
+        mean_pct("cer", "cer_pct"), mean_pct("wer", "wer_pct")), job)
 
 
 def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,12 +140,11 @@ def corpus_bleu(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corpus_bleu_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corpus BLEU per run on stripped text with 13a tokenization, plus raw
     exact match."""
-    o = tb.model_outputs_once(spark, tables_dir)
     hyp = strip_ws(F.coalesce(F.col("corrected"), F.lit("")))
     ref = strip_ws(F.coalesce(F.col("reference"), F.lit("")))
-    rows = o.select("run_id", M.bleu_counts(M.tokenize_13a(hyp), M.tokenize_13a(ref)).alias("b"),
-                    (hyp == ref).alias("exact_raw"))
-    agg = rows.groupBy("run_id").agg(*M.bleu_sums("b"), mean_flag_pct("exact_raw", "exact_raw_pct"))
+    rows = _outputs(spark, tables_dir).select(
+        "output_id", "run_id", M.bleu_counts(M.tokenize_13a(hyp), M.tokenize_13a(ref)).alias("b"), (hyp == ref).alias("exact_raw"))
+    agg = tb.once_by(rows, "output_id").groupBy("run_id").agg(*M.bleu_sums("b"), mean_flag_pct("exact_raw", "exact_raw_pct"))
     return agg.select("run_id", M.bleu_score().alias("bleu"), "exact_raw_pct")
 
 
@@ -139,15 +157,14 @@ def macro_cer_wer(spark: SparkSession, tables_dir: str) -> DataFrame:
 def micro_cer_wer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: corpus CER and WER = total edits / total reference length on
     stripped, case-kept text."""
-    o = tb.model_outputs_once(spark, tables_dir)
     hyp = strip_ws(F.coalesce(F.col("corrected"), F.lit("")))
     ref = strip_ws(F.coalesce(F.col("reference"), F.lit("")))
-    rows = o.select("run_id", hyp.alias("h"), ref.alias("r")).select(
-        "run_id",
+    rows = _outputs(spark, tables_dir).select("output_id", "run_id", hyp.alias("h"), ref.alias("r")).select(
+        "output_id", "run_id",
         F.levenshtein("r", "h").alias("ce"), F.length("r").alias("rc"),
         M.word_edit_distance(split_words("r"), split_words("h")).alias("we"),
         F.size(split_words("r")).alias("rw"))
-    agg = rows.groupBy("run_id").agg(
+    agg = tb.once_by(rows, "output_id").groupBy("run_id").agg(
         F.sum("ce").cast("long").alias("char_edits"), F.sum("rc").cast("long").alias("ref_chars"),
         F.sum("we").cast("long").alias("word_edits"), F.sum("rw").cast("long").alias("ref_words"))
     return agg.select(
@@ -165,26 +182,25 @@ def exact_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def char_position_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: mean share of positions where output and reference agree."""
-    o = tb.model_outputs_once(spark, tables_dir)
     hyp = strip_ws(F.coalesce(F.col("corrected"), F.lit("")))
     ref = strip_ws(F.coalesce(F.col("reference"), F.lit("")))
-    return o.select("run_id", M.char_position_accuracy(hyp, ref).alias("acc")).groupBy("run_id").agg(
-        F.avg("acc").alias("char_accuracy"))
+    rows = _outputs(spark, tables_dir).select("output_id", "run_id", M.char_position_accuracy(hyp, ref).alias("acc"))
+    return tb.once_by(rows, "output_id").groupBy("run_id").agg(F.avg("acc").alias("char_accuracy"))
 
 
 def rouge_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run and token mode ('latin', 'unicode'): mean ROUGE-1 and ROUGE-L F1."""
-    s = tb.model_outputs_once(spark, tables_dir).select(
-        "run_id", "corrected", "reference",
-        normalize_code_mixed("reference").alias("ref_n"), normalize_code_mixed("corrected").alias("hyp_n"))
-    latin = s.select("run_id", F.lit("latin").alias("mode"), M.latin_tokens("corrected").alias("h"),
-                     M.latin_tokens("reference").alias("r"))
-    uni = s.select("run_id", F.lit("unicode").alias("mode"), M.space_words("hyp_n").alias("h"),
-                   M.space_words("ref_n").alias("r"))
-    both = latin.unionByName(uni)
-    return both.select("run_id", "mode", M.rouge1_f1(F.col("h"), F.col("r")).alias("r1"),
-                       M.rouge_l_f1(F.col("h"), F.col("r")).alias("rl")).groupBy("run_id", "mode").agg(
-        F.avg("r1").alias("rouge1"), F.avg("rl").alias("rougeL"))
+    tokens = _outputs(spark, tables_dir).select(
+        "output_id", "run_id", M.latin_tokens("corrected").alias("latin_h"), M.latin_tokens("reference").alias("latin_r"),
+        M.space_words(normalize_code_mixed("corrected")).alias("unicode_h"),
+        M.space_words(normalize_code_mixed("reference")).alias("unicode_r"))
+    rows = tb.once_by(tokens.select("output_id", "run_id", *[
+        f1(F.col(f"{mode}_h"), F.col(f"{mode}_r")).alias(f"{mode}_{name}")
+        for mode in ("latin", "unicode") for name, f1 in (("r1", M.rouge1_f1), ("rl", M.rouge_l_f1))]), "output_id")
+    modes = F.array(*[F.struct(F.lit(mode).alias("mode"), F.col(f"{mode}_r1").alias("r1"), F.col(f"{mode}_rl").alias("rl"))
+                      for mode in ("latin", "unicode")])
+    return rows.select("run_id", F.explode(modes).alias("m")).groupBy("run_id", "m.mode").agg(
+        F.avg("m.r1").alias("rouge1"), F.avg("m.rl").alias("rougeL"))
 
 
 def summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,11 +219,10 @@ def summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def histogram_50(spark: SparkSession, tables_dir: str, bins: int = 50) -> DataFrame:
     """Per run and metric, a histogram of row CER % / WER % in equal bins
     between the data minimum and maximum (last bin closed)."""
-    s = scored(spark, tables_dir)
+    s = _row_rates(spark, tables_dir, "histogram")
     long = s.select("run_id", F.explode(F.array(
-        F.struct(F.lit("CER").alias("metric"), (F.col("cer") * 100.0).alias("v")),
-        F.struct(F.lit("WER").alias("metric"), (F.col("wer") * 100.0).alias("v")))).alias("m")).select(
-        "run_id", "m.metric", "m.v")
+        F.struct(F.lit("CER").alias("metric"), F.col("cer_pct").alias("v")),
+        F.struct(F.lit("WER").alias("metric"), F.col("wer_pct").alias("v")))).alias("m")).select("run_id", "m.metric", "m.v")
     # one row per (run, metric): bounded by the run registry, so broadcast
     bounds = long.groupBy("run_id", "metric").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     w = (F.col("hi") - F.col("lo")) / float(bins)
@@ -336,7 +351,8 @@ def relative_improvement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def most_improved_k(spark: SparkSession, tables_dir: str, run_id: int = 1, k: int = 20) -> DataFrame:
     """The k outputs of one run whose CER dropped most through correction."""
-    s = scored(spark, tables_dir).where(F.col("run_id") == run_id)
+    outputs = tb.read_table(spark, tables_dir, "model_outputs").where(F.col("run_id") == run_id)
+    s = tb.once_by(score_outputs(tb.spread(outputs, "output_id")), "output_id")
     t = s.select("output_id", "reference", "asr_prediction", "corrected",
                  (F.col("cer_before") * 100.0).alias("cer_before"), (F.col("cer") * 100.0).alias("cer_after"))
     t = t.withColumn("improvement", F.col("cer_before") - F.col("cer_after"))
@@ -346,7 +362,7 @@ def most_improved_k(spark: SparkSession, tables_dir: str, run_id: int = 1, k: in
 def best_worst_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Per run, the k outputs with the lowest and the k with the highest CER
     (ties by smaller output_id), as a distributed per-group top-k."""
-    s = scored(spark, tables_dir).select("run_id", "output_id", (F.col("cer") * 100.0).alias("cer_pct"))
+    s = _row_rates(spark, tables_dir, "best_worst").select("run_id", "output_id", "cer_pct")
     best = top_k_per_group(s, "run_id", [F.asc("cer_pct"), F.asc("output_id")], k, "output_id")
     worst = top_k_per_group(s, "run_id", [F.desc("cer_pct"), F.asc("output_id")], k, "output_id")
     return (best.withColumn("side", F.lit("best")).unionByName(worst.withColumn("side", F.lit("worst")))
@@ -355,19 +371,64 @@ def best_worst_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame
 
 def run_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare runs on the utterances every run scored: per run the common
-    utterance count, mean CER % / WER % over them, and the rank by CER."""
-    s = scored(spark, tables_dir)
-    per_utt = s.groupBy("run_id", "utterance_key").agg(mean_pct("cer", "cer_pct"), mean_pct("wer", "wer_pct"))
-    n_runs = s.select("run_id").distinct().count()
-    common = per_utt.groupBy("utterance_key").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") == n_runs) \
-        .select("utterance_key")
-    on_common = per_utt.join(common, "utterance_key", "left_semi")
-    agg = on_common.groupBy("run_id").agg(F.count(F.lit(1)).alias("utterances"),
-                                          F.avg("cer_pct").alias("cer_pct"), F.avg("wer_pct").alias("wer_pct"))
+    utterance count, mean CER % / WER % over them, and the rank by CER.
+
+    Without a common utterance every run is listed with 0 of them, no means,
+    and ranks by run_id."""
+    rates = _utterance_rates(spark, tables_dir, "leaderboard")
+    runs = rates.select("run_id").distinct()
+    common = (rates.groupBy("utterance_key").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") == runs.count())
+              .select("utterance_key"))
+    means = rates.join(common, "utterance_key", "left_semi").groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("utterances"), F.avg("cer_pct").alias("cer_pct"), F.avg("wer_pct").alias("wer_pct"))
     # one row per run: a small window
-    ranked = agg.withColumn("rank", F.row_number().over(Window.orderBy(F.asc("cer_pct"), F.asc("run_id"))).cast("int"))
-    return ranked.join(_runs(spark, tables_dir), "run_id", "left").select(
-        "run_id", "model_name", "utterances", "cer_pct", "wer_pct", "rank")
+    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("cer_pct"), F.asc("run_id"))).cast("int")
+    return (runs.join(means, "run_id", "left").withColumn("rank", rank).join(_runs(spark, tables_dir), "run_id", "left")
+            .select("run_id", "model_name", F.coalesce("utterances", F.lit(0)).alias("utterances"), "cer_pct", "wer_pct", "rank"))
+
+
+def compare_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every two runs on the utterances both scored: how many each one wins by
+    mean CER %, the mean difference (a - b) and its standard error.
+
+    Differences up to 1e-9 count as equal.  An utterance meets itself once for
+    every two runs that scored it, so the join grows with the runs, not with
+    the outputs of an utterance."""
+    rates = _utterance_rates(spark, tables_dir, "compare_runs")
+    one = rates.select("utterance_key", F.col("run_id").alias("run_a"), F.col("cer_pct").alias("a"))
+    other = rates.select("utterance_key", F.col("run_id").alias("run_b"), F.col("cer_pct").alias("b"))
+    both = one.join(other, "utterance_key").where("run_a < run_b").select("run_a", "run_b", (F.col("a") - F.col("b")).alias("d"))
+    n = F.count(F.lit(1))
+    return both.groupBy("run_a", "run_b").agg(
+        n.alias("utterances"), F.count_if(F.col("d") < -1e-9).alias("a_better"), F.count_if(F.col("d") > 1e-9).alias("b_better"),
+        F.count_if(F.abs("d") <= 1e-9).alias("equal"), F.avg("d").alias("mean_diff"),
+        (F.stddev_samp("d") / F.sqrt(n)).alias("std_err"))
+
+
+def length_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and number of reference words: outputs, empty outputs, mean
+    words of the output, mean CER % and WER %; shows cut-off or run-on outputs."""
+    return scored(spark, tables_dir).groupBy("run_id", "ref_words").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("out_words") == 0).alias("empty_outputs"),
+        F.avg("out_words").alias("out_words"), mean_pct("cer", "cer_pct"), mean_pct("wer", "wer_pct"))
+
+
+def per_error_type_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and error type of the input: outputs, mean CER % and WER %, exact
+    match %; shows which kinds of noise to generate more of.
+
+    The type comes from the utterance's latest note; without a note, or where
+    that note names none, it is 'unknown'."""
+    notes = tb.read_table(spark, tables_dir, "utterance_notes")
+    latest = notes.groupBy("utterance_key").agg(F.max_by("analysis", F.struct("noted_at", "note_id")).alias("analysis"))
+    types = latest.select("utterance_key", error_type_of("analysis").alias("error_type"))
+    # summed by utterance first, so that a frequent one is a single row of each run in the join
+    sums = scored(spark, tables_dir).groupBy("run_id", "utterance_key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("cer").alias("cer"), F.sum("wer").alias("wer"), F.count_if("exact").alias("exact"))
+    total = F.sum("n")
+    return (sums.join(types, "utterance_key", "left")
+            .groupBy("run_id", F.coalesce("error_type", F.lit("unknown")).alias("error_type"))
+            .agg(total.alias("rows"), *[(F.sum(c) * 100.0 / total).alias(f"{c}_pct") for c in ("cer", "wer", "exact")]))
 
 
 def late_output_report(spark: SparkSession, tables_dir: str, late_after_s: int = 86400) -> DataFrame:
@@ -391,16 +452,6 @@ def approx_cer_quantiles(spark: SparkSession, tables_dir: str, qs=(0.5, 0.9, 0.9
         .select("run_id", F.col("z.q").alias("q"), F.col("z.value").alias("value"))
 
 
-def apply_corrector(spark: SparkSession, tables_dir: str, batch_size: int = 16) -> DataFrame:
-    """Run a corrector over the recognizer outputs in batches (Arrow
-    ``mapInPandas``); every output keeps its output_id and run_id."""
-    from pairforge.operators.corrector import apply_corrector as run_corrector
-    o = tb.model_outputs_once(spark, tables_dir).select("output_id", "run_id", "asr_prediction")
-    pred = run_corrector(o, "output_id", "asr_prediction", batch_size=batch_size)
-    return pred.join(o.select("output_id", "run_id"), "output_id").select(
-        "output_id", "run_id", "input_text", "prediction")
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names); tests
 # compare the jobs above with it.

@@ -66,19 +66,6 @@ CLEAN_NAME_PATTERNS = ["clean", "correct", "target", "output", "corrected"]
 CLEAN_NAME_EXCLUDES = ["dyslexic", "noisy"]
 
 
-def choose_pair_columns(header: list[str]) -> tuple[str | None, str | None]:
-    """Choose (noisy, clean) column names of one header by name patterns, falling
-    back to the first two columns when either is missing."""
-    noisy = next((c for c in header if any(p in c.lower() for p in NOISY_NAME_PATTERNS)), None)
-    clean = next((c for c in header
-                  if any(p in c.lower() for p in CLEAN_NAME_PATTERNS)
-                  and not any(x in c.lower() for x in CLEAN_NAME_EXCLUDES)), None)
-    if noisy is None or clean is None:
-        noisy = header[0] if len(header) > 0 else None
-        clean = header[1] if len(header) > 1 else None
-    return noisy, clean
-
-
 def _first_matching(header, include, exclude=()):
     """First header name (in header order) matching the include patterns and no exclude pattern."""
     found = F.filter(header, lambda c: F.exists(F.array(*[F.lit(p) for p in include]),
@@ -100,7 +87,7 @@ def file_headers(records: DataFrame) -> DataFrame:
 
 def detect_pair_columns(records: DataFrame) -> DataFrame:
     """Per file_name, the noisy and clean column chosen by header name, falling
-    back to the first two header names (same rule as :func:`choose_pair_columns`)."""
+    back to the first two header names."""
     h = file_headers(records)
     noisy = _first_matching(F.col("header"), NOISY_NAME_PATTERNS)
     clean = _first_matching(F.col("header"), CLEAN_NAME_PATTERNS, CLEAN_NAME_EXCLUDES)

@@ -36,6 +36,7 @@ SCHEMAS = {
     "model_outputs": _schema(("output_id", L), ("run_id", L), ("utterance_key", S), ("reference", S),
                              ("asr_prediction", S), ("corrected", S), ("latency_ms", D),
                              ("produced_at", TS), ("scored_at", TS)),
+    "utterance_notes": _schema(("note_id", L), ("utterance_key", S), ("analysis", S), ("noted_at", TS)),
 }
 
 
