@@ -7,13 +7,16 @@ cluster.  Exact positions 0..n-1 are computed in two passes: rows are counted
 per bucket of the top 16 hash bits (at most 65,536 rows, a broadcast of proven
 size), a running total over that small table gives each bucket's first
 position, and rows are ranked only inside their bucket (buckets are uniform
-because the hash is).  Split sizes are computed in decimal arithmetic so that
-for example 0.8 of 54,807 is exactly 43,845.
+because the hash is).  Splits need no positions: the hash at which the order is
+cut is found from the same counts, and rows are compared with it.  Split sizes
+are computed exactly, so that for example 0.8 of 54,807 is 43,845.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
+from fractions import Fraction
+from math import ceil, floor
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,10 +29,9 @@ def seeded_hash(key, seed: int) -> Column:
     return F.xxhash64(F.lit(seed).cast("long"), k)
 
 
-def with_positions(df: DataFrame, key: str, seed: int = 42, pos_col: str = "position",
-                   n_col: str | None = None) -> DataFrame:
+def with_positions(df: DataFrame, key: str, seed: int = 42, pos_col: str = "position") -> DataFrame:
     """Add the exact position (0-based) of each row in the seeded order of
-    (xxhash64(seed, key), key); optionally the row count n as ``n_col``."""
+    (xxhash64(seed, key), key)."""
     h = "_h"
     b = "_bucket"
     hashed = df.withColumn(h, seeded_hash(key, seed)).withColumn(
@@ -39,62 +41,93 @@ def with_positions(df: DataFrame, key: str, seed: int = 42, pos_col: str = "posi
     starts = counts.select(
         b,
         F.coalesce(F.sum("_cnt").over(w_all), F.lit(0)).cast("long").alias("_start"),
-        F.sum("_cnt").over(Window.partitionBy(F.lit(1))).cast("long").alias("_total_n"),
     )
     rank = F.row_number().over(Window.partitionBy(b).orderBy(h, key))
-    out = (hashed.join(F.broadcast(starts), b)
-           .withColumn(pos_col, (F.col("_start") + rank - 1).cast("long")))
-    if n_col:
-        out = out.withColumn(n_col, F.col("_total_n"))
-    return out.drop(h, b, "_start", "_total_n")
-
-
-def _dec(x) -> Decimal:
-    return x if isinstance(x, Decimal) else Decimal(str(x))
+    return (hashed.join(F.broadcast(starts), b)
+            .withColumn(pos_col, (F.col("_start") + rank - 1).cast("long")).drop(h, b, "_start"))
 
 
 def floor_share(n: Column, share) -> Column:
     """floor(n * share) in decimal arithmetic."""
-    return F.floor(n.cast("decimal(38,0)") * F.lit(_dec(share))).cast("long")
+    return F.floor(n.cast("decimal(38,0)") * F.lit(Decimal(str(share)))).cast("long")
+
 
+def label_parts(df: DataFrame, key: str, parts, seed: int = 42, split_col: str = "split") -> DataFrame:
+    """Label rows by consecutive parts of the seeded order, sizes exact.
+
+    ``parts`` is given the row count and returns (label, rows) for each part in
+    order; the last one takes the rest.  Only keys are scanned to find where
+    the order is cut; the rows themselves are labelled by comparing their hash
+    with the cuts, without a shuffle.  ``df`` is read up to three times a cut,
+    so store it first if it is costly.
+    """
+    keys = df.select(seeded_hash(key, seed).alias("h"), F.col(key).alias("key"))
+
+    def counted(rows: DataFrame, bits: int) -> list:  # at most 65,536 rows
+        digit = F.shiftright("h", bits).alias("digit")
+        return rows.groupBy(digit).agg(F.count(F.lit(1)).alias("rows")).orderBy("digit").collect()
+
+    def holding(found: list, place: int) -> tuple[int, int]:
+        for r in found:
+            if place < r["rows"]:
+                return r["digit"], place
+            place -= r["rows"]
+        raise IndexError(place)
+
+    coarse = counted(keys, 64 - BUCKET_BITS)
+    n = sum(r["rows"] for r in coarse)
+    *first, (last, _) = parts(n)
+    label, place = None, 0
+    for name, rows in first:
+        place += rows
+        if place >= n:
+            before = F.lit(True)
+        else:
+            high, at = holding(coarse, place)
+            inside = keys.where(F.shiftright("h", 64 - BUCKET_BITS) == high)
+            low, at = holding(counted(inside, 64 - 2 * BUCKET_BITS), at)
+            cut = inside.where(F.shiftright("h", 64 - 2 * BUCKET_BITS) == low).orderBy("h", "key").offset(at).first()
+            h = seeded_hash(key, seed)
+            before = (h < cut["h"]) | ((h == cut["h"]) & (F.col(key) < F.lit(cut["key"])))
+        label = F.when(before, name) if label is None else label.when(before, name)
+    return df.withColumn(split_col, F.lit(last) if label is None else label.otherwise(last))
 
-def ceil_share(n: Column, share) -> Column:
-    return F.ceil(n.cast("decimal(38,0)") * F.lit(_dec(share))).cast("long")
+
+def exact(share) -> Fraction:
+    """A share as written: 0.8 is eight tenths."""
+    return Fraction(str(share))
 
 
 def split_exact(df: DataFrame, key: str, test_share=Decimal("0.2"), seed: int = 42,
                 split_col: str = "split") -> DataFrame:
     """Exactly floor(n (1 - t)) rows 'train' (first in seeded order), the rest 'test'."""
-    train_share = Decimal(1) - _dec(test_share)
-    p = with_positions(df, key, seed, "_pos", "_n")
-    train_n = floor_share(F.col("_n"), train_share)
-    return p.withColumn(split_col, F.when(F.col("_pos") < train_n, "train").otherwise("test")).drop("_pos", "_n")
+    return label_parts(df, key, lambda n: [("train", floor(n * (1 - exact(test_share)))), ("test", None)], seed, split_col)
 
 
 def split_ratio(df: DataFrame, key: str, test_share=Decimal("0.1"), seed: int = 42,
                 split_col: str = "split") -> DataFrame:
     """Exactly ceil(n t) rows 'test', the rest 'train'."""
-    p = with_positions(df, key, seed, "_pos", "_n")
-    train_n = F.col("_n") - ceil_share(F.col("_n"), test_share)
-    return p.withColumn(split_col, F.when(F.col("_pos") < train_n, "train").otherwise("test")).drop("_pos", "_n")
+    return label_parts(df, key, lambda n: [("train", n - ceil(n * exact(test_share))), ("test", None)], seed, split_col)
 
 
 def split_three_way(df: DataFrame, key: str, train=Decimal("0.7"), validation=Decimal("0.1"),
                     test=Decimal("0.2"), seed: int = 42, split_col: str = "split") -> DataFrame:
     """Train / validation / test with held = ceil((1 - train) n), test =
     ceil(held * test / (validation + test)), validation = held - test."""
-    train, validation, test = _dec(train), _dec(validation), _dec(test)
-    if abs(float(train + validation + test) - 1.0) > 1e-6:
+    train, validation, test = exact(train), exact(validation), exact(test)
+    if abs(train + validation + test - 1) > 1e-6:
         raise ValueError("split ratios must sum to 1")
-    p = with_positions(df, key, seed, "_pos", "_n")
-    n = F.col("_n")
-    held = ceil_share(n, Decimal(1) - train)
-    test_n = F.ceil(held.cast("decimal(38,0)") * F.lit(test) / F.lit(validation + test)).cast("long")
-    train_n = n - held
-    val_n = held - test_n
-    return p.withColumn(split_col, F.when(F.col("_pos") < train_n, "train")
-                        .when(F.col("_pos") < train_n + val_n, "validation")
-                        .otherwise("test")).drop("_pos", "_n")
+
+    def parts(n: int):
+        held = ceil((1 - train) * n)
+        return [("train", n - held), ("validation", held - ceil(held * test / (validation + test))), ("test", None)]
+
+    return label_parts(df, key, parts, seed, split_col)
+
+
+def hold_out(df: DataFrame, key: str, share, seed: int = 42, split_col: str = "split") -> DataFrame:
+    """Exactly ceil(n share) rows 'validation' (first in seeded order), the rest 'train'."""
+    return label_parts(df, key, lambda n: [("validation", ceil(n * exact(share))), ("train", None)], seed, split_col)
 
 
 def seeded_sample(df: DataFrame, key: str, k: int = 10, seed: int = 42) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pairforge.functions import metrics as M
-from pairforge.functions.text import split_words
-from pairforge.operators.splits import ceil_share, split_ratio as ratio_split, with_positions
+from pairforge.functions.text import chars, split_words
+from pairforge.operators.splits import hold_out, split_ratio as ratio_split
 from pairforge.sources import files
 from pairforge.sources import tables as tb
 from pairforge.sources.annotated import error_type_of as error_type_expr
@@ -121,11 +121,10 @@ def positional_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur = latest_versions(tb.annotated_records(spark, tables_dir)).where(
         F.col("input_text").isNotNull() & F.col("corrected_text").isNotNull())
     a, b = F.col("input_text"), F.col("corrected_text")
-    m = F.least(F.length(a), F.length(b))
-    diffs = F.filter(
-        F.transform(F.when(m > 0, F.sequence(F.lit(0), m - 1)).otherwise(F.array().cast("array<int>")),
-                    lambda i: F.struct(i.alias("pos"), F.substr(a, i + 1, F.lit(1)).alias("input_char"),
-                                       F.substr(b, i + 1, F.lit(1)).alias("corrected_char"))),
+    # past the end of the shorter side one character is null, which differs from nothing
+    both = F.zip_with(chars(a), chars(b), lambda x, y: F.struct(x.alias("a"), y.alias("b")))
+    diffs = F.filter(F.transform(both, lambda p, i: F.struct(
+        i.alias("pos"), p["a"].alias("input_char"), p["b"].alias("corrected_char"))),
         lambda s: s["input_char"] != s["corrected_char"])
     return cur.select("record_id", diffs.alias("diffs"), (F.length(a) != F.length(b)).alias("length_mismatch")) \
         .select("record_id", "diffs", F.size("diffs").cast("int").alias("n_diffs"), "length_mismatch")
@@ -160,8 +159,7 @@ def pick_split(spark: SparkSession, tables_dir: str, seed: int = 42, holdout=Dec
     if "validation" in present:
         return cur.where(F.col("split") == "validation")
     train = cur.where(F.col("split") == "train")
-    p = with_positions(train, "record_id", seed, "_pos", "_n")
-    return p.where(F.col("_pos") < ceil_share(F.col("_n"), holdout)).drop("_pos", "_n")
+    return hold_out(train, "record_id", holdout, seed, "part").where("part = 'validation'").drop("part")
 
 
 def split_ratio(spark: SparkSession, tables_dir: str, test_share=Decimal("0.1"), seed: int = 42) -> DataFrame:
@@ -176,10 +174,7 @@ def split_validation(spark: SparkSession, tables_dir: str, share=Decimal("0.15")
     cur = latest_versions(tb.annotated_records(spark, tables_dir)).select("record_id", "split")
     test = cur.where(F.col("split") == "test").select("record_id", F.lit("test").alias("new_split"))
     train = cur.where(F.col("split") == "train").select("record_id")
-    p = with_positions(train, "record_id", seed, "_pos", "_n")
-    held = p.select("record_id", F.when(F.col("_pos") < ceil_share(F.col("_n"), share), "validation")
-                    .otherwise("train").alias("new_split"))
-    return test.unionByName(held)
+    return test.unionByName(hold_out(train, "record_id", share, seed, "new_split"))
 
 
 # ---------------------------------------------------------------------------
@@ -198,14 +193,11 @@ def learn_word_table(train: DataFrame) -> DataFrame:
     return best
 
 
-def apply_word_table(rows: DataFrame, table: DataFrame, key: str, text_col: str,
-                     broadcast_limit: int = 2_000_000) -> DataFrame:
+def apply_word_table(rows: DataFrame, table: DataFrame, key: str, text_col: str) -> DataFrame:
     """Replace each word of ``text_col`` by its learned correction (unknown
     words unchanged), rejoined with single spaces."""
     words = rows.select(key, F.posexplode(split_words(text_col)).alias("pos", "word"))
-    n = table.count()
-    side = table if n > broadcast_limit else F.broadcast(table)
-    fixed = words.join(side.withColumnRenamed("noisy", "word"), "word", "left").select(
+    fixed = words.join(table.withColumnRenamed("noisy", "word"), "word", "left").select(
         key, "pos", F.coalesce("clean", "word").alias("w"))
     joined = fixed.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "w"))).alias("ws"))
     out = rows.join(joined, key, "left").select(
