@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pairforge.functions import tables as T
 from pairforge.functions.draws import Draws, pick
-from pairforge.functions.text import chars, contains_sinhala, split_words
+from pairforge.functions.text import chars, contains_sinhala, split_words, strip_ws
 
 # ---------------------------------------------------------------------------
 # small string helpers
@@ -310,6 +310,8 @@ def finetune_word_error(w: Column, kind: Column, d: Draws) -> Column:
 # ---------------------------------------------------------------------------
 # sentence / chunk level operators (on word arrays or text)
 
+BOUNDARY_SHARE = 0.12  # of dyslexic errors that join or cut words
+
 def _set_word(ws: Column, j: Column, new_w: Column) -> Column:
     return F.transform(ws, lambda x, k: F.when(k == j, new_w).otherwise(x))
 
@@ -384,26 +386,58 @@ def noisy_sentence(text: Column, k: Column, d: Draws) -> Column:
         return F.when(kind == 3, grammar_error(ws, ds)).when(n == 0, ws).otherwise(_set_word(ws, j, new_w))
 
     folded = F.array_join(F.aggregate(F.sequence(F.lit(1), k), split_words(text), step), " ")
-    from pairforge.functions.text import strip_ws
-    return F.when(text.isNull() | (F.length(strip_ws(text)) < 3) | (k <= 0), text).otherwise(folded)
+    return F.when(_too_short(text, k, 3), text).otherwise(folded)
+
+
+NOISY_KINDS = ["spelling", "phonetic", "diacritic", "grammar"]  # by the number drawn in noisy_sentence
+
+
+def noisy_kinds(text: Column, k: Column, d: Draws) -> Column:
+    """Kinds of the errors that :func:`noisy_sentence` draws for a text."""
+    drawn = F.transform(F.sequence(F.lit(1), k), lambda s: F.try_element_at(
+        T.str_array(NOISY_KINDS), _idx(d.extend(s)("ns_kind"), 4) + 1))
+    return F.when(_too_short(text, k, 3), F.array().cast("array<string>")).otherwise(drawn)
+
+
+def _too_short(text: Column, k: Column, least: int) -> Column:
+    """Whether a text gets no errors."""
+    return text.isNull() | (F.length(strip_ws(text)) < least) | (k <= 0)
+
+
+def _dyslexic_step(t: Column, ds: Draws) -> Column:
+    ws = split_words(t)
+    j = _idx(ds("dy_word"), F.size(ws))
+    new_w = dyslexic_word_error(F.try_element_at(ws, j + 1), ds)
+    word_step = F.when(F.size(ws) == 0, t).otherwise(F.array_join(_set_word(ws, j, new_w), " "))
+    return F.when(ds("dy_ms") < BOUNDARY_SHARE, merge_split_error(t, ds)).otherwise(word_step)
 
 
 def dyslexic_chunk(text: Column, k: Column, d: Draws) -> Column:
     """k dyslexic steps: with p .12 a merge/split error on the chunk, else one
     weighted error on a random word.  Chunks under 2 characters after
     stripping and k = 0 stay unchanged."""
-    def step(t, s):
+    folded = F.aggregate(F.sequence(F.lit(1), k), text, lambda t, s: _dyslexic_step(t, d.extend(s)))
+    return F.when(_too_short(text, k, 2), text).otherwise(folded)
+
+
+def dyslexic_kinds(text: Column, k: Column, d: Draws) -> Column:
+    """Kinds of the errors that :func:`dyslexic_chunk` draws for a text:
+    'boundary', a word error's kind, or 'none' where the drawn word has no
+    Sinhala character."""
+    def step(now, s):
         ds = d.extend(s)
-        ws = split_words(t)
-        n = F.size(ws)
-        j = _idx(ds("dy_word"), n)
-        new_w = dyslexic_word_error(F.try_element_at(ws, j + 1), ds)
-        word_step = F.when(n == 0, t).otherwise(F.array_join(_set_word(ws, j, new_w), " "))
-        return F.when(ds("dy_ms") < 0.12, merge_split_error(t, ds)).otherwise(word_step)
-
-    from pairforge.functions.text import strip_ws
-    folded = F.aggregate(F.sequence(F.lit(1), k), text, step)
-    return F.when(text.isNull() | (F.length(strip_ws(text)) < 2) | (k <= 0), text).otherwise(folded)
+        ws = split_words(now["text"])
+        word = F.try_element_at(ws, _idx(ds("dy_word"), F.size(ws)) + 1)
+        kind = F.when(ds("dy_ms") < BOUNDARY_SHARE, "boundary").when(~contains_sinhala(word), "none")
+        bounds = _weight_bounds()
+        for name, bound in bounds[:-1]:
+            kind = kind.when(ds("dw_kind") <= bound, name)
+        kinds = F.concat(now["kinds"], F.array(kind.otherwise(bounds[-1][0])))
+        return F.struct(_dyslexic_step(now["text"], ds).alias("text"), kinds.alias("kinds"))
+
+    none = F.array().cast("array<string>")
+    start = F.struct(text.alias("text"), none.alias("kinds"))
+    return F.when(_too_short(text, k, 2), none).otherwise(F.aggregate(F.sequence(F.lit(1), k), start, step)["kinds"])
 
 
 def error_count(u: Column, u2: Column) -> Column:

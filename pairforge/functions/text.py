@@ -140,3 +140,32 @@ def chars(c) -> Column:
     """Array of the code points of a string ('' gives an empty array)."""
     c = col_of(c)
     return F.when(F.length(c) == 0, F.array().cast("array<string>")).otherwise(F.split(c, ""))
+
+
+def word_change(noisy: Column, clean: Column) -> Column:
+    """How a noisy word differs from the clean one, as (kind, clean_part, noisy_part).
+
+    One character may be substituted, deleted or inserted, or two neighbours
+    swapped; the parts are the characters concerned.  Equal words are 'same',
+    all others 'other', both without parts.
+    """
+    def tail(word: Column, at) -> Column:
+        return F.substr(word, F.lit(at) if isinstance(at, int) else at)
+
+    def change(kind: str, clean_part=F.lit(""), noisy_part=F.lit("")) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), clean_part.alias("clean_part"), noisy_part.alias("noisy_part"))
+
+    def compared(at: Column) -> Column:  # 1-based place of the first difference
+        one, two = F.lit(1), F.lit(2)
+        c, n = F.substr(clean, at, one), F.substr(noisy, at, one)
+        cc, nn = F.substr(clean, at, two), F.substr(noisy, at, two)
+        longer = F.length(clean) - F.length(noisy)
+        return (F.when(at == 0, change("same"))
+                .when((longer == 0) & (tail(clean, at + 1) == tail(noisy, at + 1)), change("substitute", c, n))
+                .when((longer == 1) & (tail(clean, at + 1) == tail(noisy, at)), change("delete", c))
+                .when((longer == -1) & (tail(clean, at) == tail(noisy, at + 1)), change("insert", noisy_part=n))
+                .when((longer == 0) & (cc == F.reverse(nn)) & (tail(clean, at + 2) == tail(noisy, at + 2)), change("swap", cc, nn))
+                .otherwise(change("other")))
+
+    differs = F.zip_with(chars(clean), chars(noisy), lambda a, b: ~a.eqNullSafe(b))
+    return let(F.array_position(differs, True).cast("int"), compared)

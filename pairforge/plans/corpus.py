@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairforge.functions.text import (contains_english_word, contains_sinhala, crlf_to_lf, preview,
-                                      remove_punctuation, remove_punctuation_ext, split_words, strip_ws)
+                                      remove_punctuation, remove_punctuation_ext, split_words, strip_ws, word_change)
+from pairforge.operators import token_ids
 from pairforge.operators.chunking import aligned_chunks as aligned_chunk_pairs
 from pairforge.operators.chunking import word_groups
-from pairforge.operators.splits import global_rank, kth_smallest
+from pairforge.operators.splits import kth_smallest
 from pairforge.sources import files
 from pairforge.sources import tables as tb
 from pairforge.sources.annotated import labelled_pairs
@@ -222,47 +223,31 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 1000) -> DataFrame:
     return top.select("word", "count", rank.cast("int").alias("rank")).withColumn("id", (F.col("rank") + 3).cast("int"))
 
 
-PAD, START, END, UNKNOWN = 0, 1, 2, 3
-
-
-FREQUENT_WORDS = 10_000  # joined by broadcast, so that no common word fills a partition
+def _encoded_pairs(spark: SparkSession, tables_dir: str, length: int) -> tuple[DataFrame, DataFrame]:
+    """The encoded kept pairs and their vocabulary."""
+    pairs = kept_pairs(tb.pair_records(spark, tables_dir)).where((F.length("noisy") > 0) & (F.length("clean") > 0))
+    words = token_ids.vocabulary(pairs, files.run_folder(spark, "vocabulary"))
+    return token_ids.encode(pairs, words, "row_id", length), words
 
 
 def encode_fixed_length(spark: SparkSession, tables_dir: str, length: int = 32) -> DataFrame:
     """Encode kept pairs (both stripped sides non-empty) as fixed-length id
-    arrays: vocabulary of all words ranked by count (ties by word), id =
-    rank + 3; input_ids = noisy ids then END, cut to ``length``, padded with
-    PAD; attention_mask marks non-pad positions; labels = the clean side
-    encoded alike with pads as -100."""
-    pairs = kept_pairs(tb.pair_records(spark, tables_dir)).where(
-        (F.length("noisy") > 0) & (F.length("clean") > 0)).select("row_id", "noisy", "clean")
-    words = pairs.select("row_id", F.lit(0).alias("side"), F.posexplode(split_words("noisy")).alias("pos", "word")) \
-        .unionByName(pairs.select("row_id", F.lit(1).alias("side"),
-                                  F.posexplode(split_words("clean")).alias("pos", "word")))
-    vocab = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    ranked = global_rank(vocab, [F.desc("count"), F.asc("word")], files.run_folder(spark, "vocabulary"))
-    vocab_ids = ranked.select("word", (F.col("rank") + 3).cast("int").alias("id"))
-    frequent = F.col("id") <= FREQUENT_WORDS + 3
-    common = words.where(F.col("pos") < length).join(F.broadcast(vocab_ids.where(frequent)), "word", "left")
-    rare = common.where("id is null").drop("id").join(vocab_ids.where(~frequent), "word", "left")
-    ids = common.where("id is not null").unionByName(rare)
-    # one shuffle on row_id gathers both sides (at most 2 * length entries)
-    per_row = ids.groupBy("row_id").agg(F.array_sort(F.collect_list(
-        F.struct("side", "pos", F.coalesce("id", F.lit(UNKNOWN)).alias("id")))).alias("ids"))
-
-    def encoded(side, pad_value):
-        seq = F.concat(F.transform(F.filter("ids", lambda s: s["side"] == side), lambda s: s["id"]),
-                       F.array(F.lit(END)))
-        seq = F.slice(seq, 1, length)
-        return F.concat(seq, F.array_repeat(F.lit(pad_value), F.lit(length) - F.size(seq)))
-
-    input_ids = encoded(0, PAD)
-    return per_row.select(
-        "row_id",
-        input_ids.alias("input_ids"),
-        F.transform(input_ids, lambda x: F.when(x == PAD, 0).otherwise(1)).alias("attention_mask"),
-        encoded(1, -100).alias("labels"),
-    )
+    arrays with attention mask and labels, over the vocabulary of all words."""
+    return _encoded_pairs(spark, tables_dir, length)[0]
+
+
+def decode_ids(spark: SparkSession, tables_dir: str, length: int = 32) -> DataFrame:
+    """Turn encoded pairs back into text: prediction from the input ids (in the
+    place of a model's output), label from the masked labels."""
+    encoded, words = _encoded_pairs(spark, tables_dir, length)
+    return token_ids.decode(encoded, words, "row_id", prediction="input_ids", label="labels")
+
+
+def argmax_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The id with the highest score of every score vector (the embeddings
+    table, each element being the score of one id)."""
+    scores = tb.read_table(spark, tables_dir, "embeddings")
+    return scores.select("vec_id", token_ids.argmax(F.col("embedding")).alias("best_id"))
 
 
 # ---------------------------------------------------------------------------
@@ -282,6 +267,22 @@ def combine_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("origin", "id", "source_name", "dyslexic_sentence", "clean_sentence"))
 
 
+def learn_error_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source, how noisy words differ from the clean ones they stand for:
+    which letters are substituted, deleted, inserted or swapped, how often, and
+    as what share of the source's word pairs."""
+    noisy, clean = split_words("dyslexic_sentence"), split_words("clean_sentence")
+    words = (combine_sources(spark, tables_dir).select("source_name", noisy.alias("noisy"), clean.alias("clean"))
+             .where(F.size("noisy") == F.size("clean"))
+             .select("source_name", F.explode(F.arrays_zip("noisy", "clean")).alias("w")))
+    # equal word pairs are counted first, so each is compared once
+    pairs = words.groupBy("source_name", "w.noisy", "w.clean").agg(F.count(F.lit(1)).alias("count"))
+    kinds = (pairs.select("source_name", word_change(F.col("noisy"), F.col("clean")).alias("change"), "count")
+             .groupBy("source_name", "change").agg(F.sum("count").alias("count")))
+    total = F.sum("count").over(Window.partitionBy("source_name"))  # one row for each kind and letters
+    return kinds.select("source_name", "change.*", "count", (F.col("count") / total).alias("share"))
+
+
 def aligned_chunks(spark: SparkSession, tables_dir: str, max_words: int = 4, min_words: int = 2) -> DataFrame:
     """Index-aligned word chunks of the resolved noisy and clean sides,
     punctuation kept."""

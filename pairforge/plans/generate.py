@@ -31,8 +31,9 @@ def _error_count(seed: int, *key) -> F.Column:
 # ---------------------------------------------------------------------------
 # pair generators
 
-def noisy_pairs(chunks: DataFrame, seed: int = SEED) -> DataFrame:
-    """(noisy, correct) pairs from chunks keyed by (file_id, sent_pos, chunk_pos)."""
+def noisy_pairs(chunks: DataFrame, seed: int = SEED, with_kinds: bool = False) -> DataFrame:
+    """(noisy, correct) pairs from chunks keyed by (file_id, sent_pos, chunk_pos),
+    on request with the kinds of the errors drawn."""
     key = [F.col("file_id"), F.col("sent_pos"), F.col("chunk_pos")]
     d = Draws(seed, *key)
     k = _error_count(seed, *key)
@@ -40,7 +41,8 @@ def noisy_pairs(chunks: DataFrame, seed: int = SEED) -> DataFrame:
     noisy = with_k.withColumn("noisy_raw", N.noisy_sentence(F.col("chunk"), F.col("error_count"), d))
     cleaned = noisy.select("file_id", "sent_pos", "chunk_pos",
                            remove_punctuation("noisy_raw").alias("noisy_sentence"),
-                           remove_punctuation("chunk").alias("correct_sentence"), "error_count")
+                           remove_punctuation("chunk").alias("correct_sentence"), "error_count",
+                           *([N.noisy_kinds(F.col("chunk"), F.col("error_count"), d).alias("kinds")] if with_kinds else []))
     return cleaned.where((F.length("noisy_sentence") > 0) & (F.length("correct_sentence") > 0))
 
 
@@ -88,16 +90,18 @@ def effective_error_rate(spark: SparkSession, tables_dir: str, seed: int = SEED)
         .withColumn("share", F.col("changed") / F.col("pairs"))
 
 
-def dyslexic_pairs(records: DataFrame, seed: int = SEED) -> DataFrame:
-    """Dyslexic chunks from non-empty clean_chunk values, keyed by row_id."""
+def clean_chunks(records: DataFrame, seed: int = SEED) -> DataFrame:
+    """Non-empty clean_chunk values by row_id, each with its drawn error count."""
     src = records.where(F.col("clean_chunk").isNotNull()).select(
         "row_id", strip_ws("clean_chunk").alias("clean_chunk")).where(F.length("clean_chunk") > 0)
     src = tb.spread(src, "row_id")
-    key = F.col("row_id")
-    k = _error_count(seed, key)
-    with_k = src.withColumn("error_count", k)
-    return with_k.select("row_id", N.dyslexic_chunk(F.col("clean_chunk"), F.col("error_count"), Draws(seed, key))
-                         .alias("dyslexic_chunk"), "clean_chunk", "error_count")
+    return src.withColumn("error_count", _error_count(seed, F.col("row_id")))
+
+
+def dyslexic_pairs(records: DataFrame, seed: int = SEED) -> DataFrame:
+    """Dyslexic chunks from non-empty clean_chunk values, keyed by row_id."""
+    noisy = N.dyslexic_chunk(F.col("clean_chunk"), F.col("error_count"), Draws(seed, F.col("row_id")))
+    return clean_chunks(records, seed).select("row_id", noisy.alias("dyslexic_chunk"), "clean_chunk", "error_count")
 
 
 def generate_dyslexic_pairs(spark: SparkSession, tables_dir: str, seed: int = SEED, write: bool = True) -> DataFrame:
@@ -114,6 +118,44 @@ def generate_dyslexic_pairs(spark: SparkSession, tables_dir: str, seed: int = SE
     return stored
 
 
+# For each generator and error kind: its weight, and the drawn names counted as it.
+NOISE_KINDS = [
+    ("noisy", "spelling", 0.25, ["spelling"]),
+    ("noisy", "phonetic", 0.25, ["phonetic"]),
+    ("noisy", "diacritic", 0.25, ["diacritic"]),
+    ("noisy", "grammar", 0.25, ["grammar"]),
+    ("dyslexic", "boundary", 0.12, ["boundary"]),
+    ("dyslexic", "diacritic", 0.38, ["diacritic", "diacritic2"]),
+    ("dyslexic", "spelling", 0.18, ["spelling"]),
+    ("dyslexic", "confusion", 0.22, ["rule"]),
+    ("dyslexic", "prenasal", 0.12, ["prenasal"]),
+    ("dyslexic", "encoding", 0.10, ["encoding"]),
+]
+
+
+def noise_kind_mix(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """How often each error kind was drawn for the generated pairs, against its
+    weight, to check the generators.
+
+    base counts the draws at which the kind could come up: all errors, but for
+    dyslexic word errors only those whose word has a Sinhala character."""
+    dyslexic = N.dyslexic_kinds(F.col("clean_chunk"), F.col("error_count"), Draws(seed, F.col("row_id")))
+    kinds = (noisy_pairs(texts.chunks(spark, tables_dir), seed, with_kinds=True).select(F.lit("noisy").alias("generator"), "kinds")
+             .unionByName(clean_chunks(tb.pair_records(spark, tables_dir), seed)
+                          .select(F.lit("dyslexic").alias("generator"), dyslexic.alias("kinds"))))
+    drawn = kinds.select("generator", F.explode("kinds").alias("kind"))
+
+    def times(generator: str, names: list[str] | None = None) -> F.Column:
+        return F.count_if((F.col("generator") == generator) & (F.col("kind").isin(names) if names else F.lit(True)))
+
+    word_kinds = [name for generator, kind, _, names in NOISE_KINDS for name in names if generator == "dyslexic" and kind != "boundary"]
+    counts = [F.struct(F.lit(generator).alias("generator"), F.lit(kind).alias("kind"), times(generator, names).alias("drawn"),
+                       times(generator, word_kinds if generator == "dyslexic" and kind != "boundary" else None).alias("base"),
+                       F.lit(weight).alias("expected")) for generator, kind, weight, names in NOISE_KINDS]
+    return drawn.agg(F.array(*counts).alias("rows")).select(F.explode("rows").alias("r")).select(
+        "r.generator", "r.kind", "r.drawn", "r.base", F.try_divide("r.drawn", "r.base").alias("share"), "r.expected")
+
+
 # ---------------------------------------------------------------------------
 # single-operator jobs
 

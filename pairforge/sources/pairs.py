@@ -33,8 +33,8 @@ def resolve_sides(df: DataFrame, noisy: str = "noisy", clean: str = "clean") ->
     return df.withColumn(noisy, resolved_noisy(df)).withColumn(clean, resolved_clean(df))
 
 
-def ingest_pairs(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split pair rows into kept pairs and a quarantine.
+def ingest_pairs(records: DataFrame, *more: str) -> tuple[DataFrame, DataFrame]:
+    """Split pair rows into kept pairs (with ``more`` columns) and a quarantine.
 
     Kept: both sides resolved; they are stripped of Unicode whitespace and
     may become empty.  Quarantine: rows with a missing side, with a reason.
@@ -45,6 +45,7 @@ def ingest_pairs(records: DataFrame) -> tuple[DataFrame, DataFrame]:
         "row_id", "source_id", "file_name",
         strip_ws("_noisy").alias("dyslexic_sentence"),
         strip_ws("_clean").alias("clean_sentence"),
+        *more,
     )
     reason = (F.when(F.col("_noisy").isNull() & F.col("_clean").isNull(), F.lit("no noisy and no clean side"))
               .when(F.col("_noisy").isNull(), F.lit("no noisy side"))
