@@ -8,7 +8,8 @@ words, and the words above one half are its offending spans.
 
 Documents are labelled as wholes, so the labelled words are found first: the
 words or word beginnings which, one after the other, explain the most toxic
-documents not yet explained and hardly occur in clean ones.
+documents not yet explained and hardly occur in clean ones, and those which
+occur in so many toxic ones that it can't be chance.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ PREFIXES = (4, 5, 6)      # bytes of a word's beginning
 RUN = 64                  # words tagged as one chain
 DOUBT = 0.25              # words less likely toxic do not add up
 LEAST_EXPLAINED = 3       # toxic documents a labelled feature must explain
+CHANCE = 0.001            # expected number of features labelled by chance
 
 
 class Field(NamedTuple):
@@ -93,6 +95,24 @@ def marginals(field: Field, scores: np.ndarray, length: np.ndarray) -> tuple[np.
     return toxic, pairs
 
 
+def one_of_copies(hashes: np.ndarray, first: np.ndarray, draws: int = 4) -> np.ndarray:
+    """Which documents are the first of their near-copies, judged by the
+    smallest hashes of their word pairs.  Documents under two words are not."""
+    pairs = hashes[:-1] * np.uint64(31) + hashes[1:]
+    starts, ends = first[:-1], first[1:] - 1  # of each document's pairs
+    own = np.flatnonzero(ends > starts)
+    kept = np.zeros(len(starts), bool)
+    kept[own] = True
+    edges = np.stack((starts[own], ends[own]), axis=1).ravel()
+    for i in range(draws if len(own) else 0):
+        drawn = np.append(words.mix(pairs ^ np.uint64(i)), np.uint64(0))
+        lowest = np.minimum.reduceat(drawn, edges)[::2]
+        again = np.ones(len(own), bool)
+        again[np.unique(lowest, return_index=True)[1]] = False
+        kept[own[again]] = False
+    return kept
+
+
 def labelled_words(names: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Which words to label as toxic, given the documents' labels.
 
@@ -112,7 +132,10 @@ def labelled_words(names: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> n
         owners.append(owner[use])
         size += len(values)
     feature, owner = np.concatenate(features), np.concatenate(owners)
-    chosen = np.zeros(size, bool)
+    different = one_of_copies(names[:, 0], first)
+    hits = np.bincount(feature[different[owner]], minlength=size)
+    share = toxic[different].mean() if different.any() else 1.0
+    chosen = share ** hits * size < CHANCE
     while len(feature):
         counts = np.bincount(feature, minlength=size)
         best = int(counts.argmax())

@@ -11,7 +11,7 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 import made_up
 
-from pairforge.llm import cluster, language, mixing, packing, sharding, toxicity, web_pages
+from pairforge.llm import cluster, language, mixing, packing, sharding, toxicity, web_pages, words
 
 
 @pytest.fixture(scope="module")
@@ -167,6 +167,22 @@ def test_marginals_equal_enumeration():
     assert np.allclose(toxicity.marginals(field, scores, np.array([5]))[0][0], weight / total)
 
 
+def test_every_telling_word_is_labelled():
+    """Both made-up insults occur in the same documents, so one alone would explain them."""
+    rng = np.random.default_rng(9)
+    docs = [rng.integers(10, 5000, 30) for _ in range(200)]
+    toxic = np.arange(200) < 40
+    for d in docs[:40]:
+        d[[3, 9]] = 1, 2
+    docs += [np.append(docs[0][:-1], i) for i in range(5000, 5060)]  # near-copies: their other words tell nothing
+    toxic = np.append(toxic, np.ones(60, bool))
+    number = np.concatenate(docs)
+    hashes, first = words.mix(number.astype(np.uint64)), np.arange(0, 30 * len(docs) + 1, 30)
+    assert toxicity.one_of_copies(hashes, first).sum() == 200
+    found = toxicity.labelled_words(hashes[:, None], first, toxic)
+    assert {1, 2} == set(number[found].tolist())
+
+
 def test_toxic_words_are_found(spark, docs):
     """The insults are made-up words."""
     rng = random.Random(8)
