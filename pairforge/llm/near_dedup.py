@@ -5,10 +5,13 @@ enough: its high bits choose one of 128 bins, and each bin keeps its smallest
 hash.  Empty bins borrow from the first non-empty bin in a random order that
 is the same for all documents (optimal densification).  Groups of four bins
 are bands; documents that agree in a band share a bucket.  Each bucket is a
-star: its members meet one hub only, so candidate pairs grow with the members,
-not with their square.  Half of the buckets take the smallest member as hub,
-the others the largest, so a pair whose hub is too far from both meets another
-one.  Candidates are confirmed on the full shingle sets.
+star: its members first meet one hub only, which links most groups at a cost
+that grows with the members, not with their square.  Half of the buckets take
+the smallest member as hub, the others the largest.  Where this leaves a hub's
+members in several groups, as in a family of texts from one template, those
+outside the hub's group are compared with all others, many at a time by matrix
+products.  So every two documents that share a bucket are linked or ruled out,
+always on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 BINS = 128
 BAND_BINS = 4
+BLOCK_SETS = 256           # shingle sets in one side of a comparison, about
+BLOCK_SHINGLES = 1 << 19   # shingles in them, about
 
 _BIN_BITS = BINS.bit_length() - 1
 _ORDER = np.argsort(np.random.Generator(np.random.PCG64(5)).random((BINS, BINS)), axis=1).argsort(axis=1)
@@ -101,20 +106,98 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start = end
 
 
-def candidates(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) to compare among distinct shingle sets (node, n_shingles, bands).
+def stars(members: DataFrame) -> DataFrame:
+    """Who meets which hub, among distinct shingle sets (node, n_shingles, bands).
 
-    Within a bucket every member meets the hub.
-    Sets whose sizes alone rule out the similarity are left out.
+    Returns distinct (hub, hub_shingles, node, n_shingles).  Two sets that
+    share a bucket share its hub, or one of them is the hub.
     """
-    buckets = members.select("node", "n_shingles", F.explode("bands").alias("bucket"))
+    buckets = members.where("node is not null").select("node", "n_shingles", F.explode("bands").alias("bucket"))
     end = F.struct("node", "n_shingles")
     shared = cluster.stored(buckets.groupBy("bucket").agg(F.min(end).alias("low"), F.max(end).alias("high")).where("low <> high")
                             .select("bucket", F.when(F.col("bucket") % 2 == 0, F.col("low")).otherwise(F.col("high")).alias("hub")))
-    star = buckets.join(shared, "bucket").select("bucket", F.struct("node", "n_shingles").alias("one"), F.col("hub").alias("other"))
-    return (star.where("one.node <> other.node")
-            .where(F.least("one.n_shingles", "other.n_shingles") >= SIMILARITY * F.greatest("one.n_shingles", "other.n_shingles"))
-            .select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b")).distinct())
+    return (buckets.join(shared, "bucket").where("node <> hub.node")
+            .select(F.col("hub.node").alias("hub"), F.col("hub.n_shingles").alias("hub_shingles"), "node", "n_shingles").distinct())
+
+
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of every two sets (sets x sets)."""
+    n = len(sets)
+    owner = np.repeat(np.arange(n), [len(s) for s in sets])
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    first = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
+    times = np.diff(np.append(first, len(values)))
+    column = np.repeat(np.arange(len(first)), times)
+    # shingles of few sets are counted pair by pair, the others by matrix products
+    few = np.repeat(times <= 8, times)
+    out = np.zeros(n * n, np.int64)
+    own, at = owner[few], column[few]
+    for step in range(1, 8):
+        same = at[step:] == at[:-step]
+        out += np.bincount(own[:-step][same] * n + own[step:][same], minlength=n * n)
+    out = out.reshape(n, n)
+    out += out.T
+    own, at = owner[~few], np.unique(column[~few], return_inverse=True)[1]
+    for start in range(0, int(at.max(initial=-1)) + 1, 4096):
+        begin, end = np.searchsorted(at, (start, start + 4096))
+        has = np.zeros((n, 4096), np.float32)
+        has[own[begin:end], at[begin:end] - start] = 1
+        out += (has @ has.T).astype(np.int64)
+    return out
+
+
+def _link_all(table: pa.Table) -> pa.Table:
+    """(node, shingles) -> (a, b): every node with the first one it is linked to, directly or over others."""
+    sets = [s.values.to_numpy() for s in table.column("shingles")]
+    sizes = np.array([len(s) for s in sets])
+    common = common_shingles(sets)
+    linked = 100 * common >= 75 * (sizes[:, None] + sizes - common)
+    np.fill_diagonal(linked, True)
+    low = np.arange(len(sets))
+    while True:
+        lower = np.where(linked, low, len(sets)).min(axis=1)
+        if (lower == low).all():
+            break
+        low = lower
+    far = np.flatnonzero(low != np.arange(len(sets)))
+    nodes = table.column("node")
+    return pa.table({"a": nodes.take(pa.array(low[far])), "b": nodes.take(pa.array(far))})
+
+
+def remaining_links(met: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between members of one star that are in different groups.
+
+    Takes the stars, the groups (node, component) found so far and the shingle
+    sets (id, shingles).  Members in the hub's group need no comparison with
+    each other.  Large stars are dealt into blocks, and every two blocks are
+    compared by a task of their own, so no task grows with the star.
+    """
+    own = F.coalesce("component", "node")
+    members = (met.join(groups, "node", "left").select("hub", "node", "n_shingles", own.alias("group"))
+               .join(groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_group")), "hub", "left")
+               .withColumn("near", F.col("group") == F.coalesce("hub_group", "hub")))
+    members = cluster.stored(members.select("hub", "node", "n_shingles", "group", "near"))
+
+    def blocks(side):
+        return F.ceil(F.greatest(F.count_if(side) / BLOCK_SETS,
+                                 F.coalesce(F.sum(F.when(side, F.col("n_shingles"))), F.lit(0)) / BLOCK_SHINGLES))
+
+    split = (members.groupBy("hub").agg(F.min("group").alias("low"), F.max("group").alias("high"),
+                                        blocks(~F.col("near")).alias("far_blocks"), blocks(F.col("near")).alias("near_blocks"))
+             .where("low <> high").select("hub", "far_blocks", "near_blocks"))
+    dealt = F.xxhash64("node")
+    block = (F.when(F.col("near"), F.col("far_blocks") + F.pmod(dealt, "near_blocks"))
+             .otherwise(F.pmod(dealt, "far_blocks")))
+    every = F.col("far_blocks") + F.col("near_blocks")
+    others = F.sequence(F.lit(0).cast("long"), F.when(F.col("near"), F.col("far_blocks")).otherwise(every) - 1)
+    tasks = (members.join(split, "hub").select("hub", "node", block.alias("block"), every.alias("every"), F.explode(others).alias("other"))
+             .where("block <> other or every = 1")
+             .select("hub", "node", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")))
+    id_type = met.schema["node"].dataType.simpleString()
+    return (tasks.join(sets.withColumnRenamed("id", "node"), "node").groupBy("hub", "one", "two")
+            .applyInArrow(_link_all, f"a {id_type}, b {id_type}"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -136,8 +219,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     one_each = (described.where("set_key is not null").select("id", "set_key", "bands", "n_shingles")
                 .join(nodes.select("set_key", F.col("first_id").alias("id")), ["set_key", "id"], "left_semi")
                 .select(F.col("id").alias("node"), "n_shingles", "bands"))
-    pairs = cluster.stored(candidates(one_each))
-    ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    met = cluster.stored(stars(one_each))
+    # sizes alone can rule out the similarity
+    pairs = cluster.stored(
+        met.where(F.least("n_shingles", "hub_shingles") >= SIMILARITY * F.greatest("n_shingles", "hub_shingles"))
+        .select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct())
+    ends = met.select(F.col("hub").alias("id")).union(met.select("node")).distinct()
     bits = cluster.stored(cluster.bitmap(ends, "id"))
     sets = cluster.stored(cluster.maybe_in(rows, F.col("id"), bits, "wanted").where("wanted").select("id", "text")
                           .mapInArrow(_sets, f"id {id_type}, shingles array<long>"))
@@ -146,6 +233,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
              .where(100 * common >= 75 * (F.size("left") + F.size("right") - common)).select("a", "b"))
     groups = cluster.components(links)
+    more = cluster.stored(remaining_links(met, groups, sets))
+    if not more.isEmpty():
+        groups = cluster.components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     named = nodes.join(groups, F.col("first_id") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component_id"))
     found = F.coalesce("component_id", "id")

@@ -1,6 +1,7 @@
 """Exact copies, near-duplicates, repeated passages and vectors against brute force."""
 import hashlib
 import os
+import random
 import sys
 from collections import Counter, defaultdict
 
@@ -76,6 +77,27 @@ def test_near_duplicates(docs):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_in_a_template_family(spark):
+    """Made-up texts that share most of a template: each has one near-duplicate, and is too far from the others."""
+    rng = random.Random(11)
+    template = made_up.sentence(rng, 400).split()
+
+    def changed(text, n):
+        at = set(rng.sample(range(len(text)), n))
+        return [made_up.sentence(rng, 1) if i in at else w for i, w in enumerate(text)]
+
+    texts = [changed(template, 8) for _ in range(300)]
+    texts += [changed(t, 10) for t in texts]
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    pairs = [(a, b) for a in range(600) for b in range(a + 1, 600)
+             if len(sets[a] & sets[b]) >= 0.75 * len(sets[a] | sets[b])]
+    low = union(range(600), pairs)
+    assert len(set(low.values())) > 100
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(table).collect()}
+    assert found == low
+
+
 def test_repeated_passages(docs):
     rows = [(r[0], (r[1] or "").encode().split()) for r in made_up.documents()]
     seen = Counter(tuple(w[i:i + 35]) for _, w in rows for i in range(len(w) - 34))
