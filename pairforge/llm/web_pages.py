@@ -4,8 +4,10 @@ The standard library's HTML parser streams events into lines: one for each
 block of text, with the number of tags met in it.  The ratio of text to tags,
 smoothed over neighbouring lines with a Gaussian kernel, is high in articles
 and low in menus and boilerplate; lines above a threshold form the content.
-Elements that never hold main text are left out beforehand, and an element
-that the page marks as its article is taken as a region by itself.
+Elements that never hold main text are left out beforehand.  Where most of the
+content lies in elements that the page marks as articles, those with content
+are taken whole, short lines included, and what surrounds them is left out;
+where most of it lies elsewhere, the marks are those of teasers or comments.
 """
 
 from __future__ import annotations
@@ -37,17 +39,17 @@ SPACE = re.compile(r"\s+")
 
 
 class _Lines(HTMLParser):
-    """Lines of text: [pieces, tags, letters in links, inside an article]."""
+    """Lines of text: [pieces, tags, letters in links, number of the article or 0]."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[list] = []
         self.open: list[tuple[str, bool]] = []  # element, whether it is left out
-        self.skipped = self.links = self.articles = 0
+        self.skipped = self.links = self.articles = self.begun = 0
         self.new_line()
 
     def new_line(self):
-        self.line = [[], 1, 0, self.articles > 0]
+        self.line = [[], 1, 0, self.begun if self.articles else 0]
         self.lines.append(self.line)
 
     def handle_starttag(self, tag, attrs):
@@ -67,6 +69,7 @@ class _Lines(HTMLParser):
         self.skipped += out
         self.links += tag == "a"
         if tag in ("article", "main"):
+            self.begun += not self.articles
             self.articles += 1
             self.new_line()
 
@@ -107,11 +110,15 @@ def main_text(html: str | None) -> str:
     lines = [(SPACE.sub(" ", "".join(pieces)).strip(), tags, links, article)
              for pieces, tags, links, article in parser.lines]
     lines = [x for x in lines if x[0]]
-    if any(x[3] for x in lines):
-        return "\n\n".join(x[0] for x in lines if x[3])
     ratio = smooth(np.array([max(0, len(t) - links) / tags for t, tags, links, _ in lines]))
     least = min(ratio.std(), ratio.max()) if len(ratio) else 0
-    return "\n\n".join(x[0] for x, r in zip(lines, ratio) if r >= least and x[2] * 2 <= len(x[0]))
+    content = [x for x, r in zip(lines, ratio) if r >= least and x[2] * 2 <= len(x[0])]
+    marked = {x[3] for x in content if x[3]}
+    inside = sum(len(x[0]) for x in content if x[3])
+    outside = sum(len(x[0]) for x in content if not x[3])
+    if marked:
+        content = [x for x in lines if x[3] in marked] if inside >= outside else [x for x in content if not x[3]]
+    return "\n\n".join(x[0] for x in content)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -207,6 +207,12 @@ def test_main_text(spark):
     plain = ("<div><a href=1>Home</a> <a href=2>News</a></div><div><p>" + "A long paragraph of text. " * 8 + "</p><p>"
              + "Another one that goes on. " * 8 + "</p></div><ul><li><a href=3>More</a></li></ul><p>Legal</p>")
     assert web_pages.main_text(plain) == ("A long paragraph of text. " * 8).strip() + "\n\n" + ("Another one that goes on. " * 8).strip()
+    story = "<div><h2>Title</h2><p>" + "A long paragraph of text. " * 8 + "</p><p>" + "Another one that goes on. " * 8 + "</p></div>"
+    teaser = "<article><h3>Also new</h3><p>Read what happened next door.</p></article>"
+    want = ("A long paragraph of text. " * 8).strip() + "\n\n" + ("Another one that goes on. " * 8).strip()
+    for page_text in (story + teaser, teaser + story):  # the story itself is not marked
+        assert want in web_pages.main_text(page_text) and "next door" not in web_pages.main_text(page_text)
+    assert web_pages.main_text(f"<article>{story}</article>{teaser}").startswith("Title\n\n" + want)
     table = spark.createDataFrame([(1, None, "t"), (2, "", "t"), (3, page, "t"), (3, page, "t")], "page_id long, html string, text string")
     got = web_pages.extract_text(table).collect()
     assert [len(r["text"]) > 0 for r in sorted(got)] == [False, False, True, True]
