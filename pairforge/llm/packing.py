@@ -35,9 +35,10 @@ _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 def byte_pair_encoder(spec: bytes):
     """A function text -> array of ids for a byte-level BPE tokenizer file.
 
-    The ids are those of the file's own library; strings of special tokens
-    are ordinary text.  Where no two white-space characters meet, a pattern
-    without look-ahead parts the text alike and runs much faster.
+    The ids are those of the file's own library: a text is first parted at the
+    file's added tokens, which have ids of their own.  Where no two white-space
+    characters meet, a pattern without look-ahead parts the text alike and runs
+    much faster.
     """
     import tiktoken
 
@@ -45,16 +46,21 @@ def byte_pair_encoder(spec: bytes):
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     spec = json.loads(spec)
-    special = {t["content"] for t in spec["added_tokens"]}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+    added = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in added}
 
     @cache
     def encoding(spaced: bool) -> tiktoken.Encoding:
         rest = r"|\s+(?!\S)|\s+" if spaced else r"|\s+"
-        return tiktoken.Encoding(f"spaced-{spaced}", pat_str=_WORDS + rest, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding(f"spaced-{spaced}", pat_str=_WORDS + rest, mergeable_ranks=ranks, special_tokens=added)
 
     two_spaces = re.compile(r"\s\s")
-    return lambda text: encoding(two_spaces.search(text) is not None).encode_ordinary(text)
+
+    def encode(text: str) -> list[int]:
+        parts = encoding(two_spaces.search(text) is not None)
+        return parts.encode(text, allowed_special="all") if any(t in text for t in added) else parts.encode_ordinary(text)
+
+    return encode
 
 
 def pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",

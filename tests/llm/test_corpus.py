@@ -23,7 +23,6 @@ def test_token_ids_equal_the_tokenizer_library():
     from tokenizers import Tokenizer
     path = packing.default_tokenizer()
     theirs = Tokenizer.from_file(path)
-    theirs.encode_special_tokens = True
     with open(path, "rb") as f:
         ours = packing.byte_pair_encoder(f.read())
     rng = random.Random(1)
@@ -31,6 +30,7 @@ def test_token_ids_equal_the_tokenizer_library():
     for _ in range(3000):
         text = "".join(rng.choices(parts, k=rng.randrange(25)))
         assert ours(text) == theirs.encode(text, add_special_tokens=False).ids
+    assert ours("a<|endoftext|> b").count(50256) == 1
 
 
 def test_fullest_is_the_best_subset_sum():
