@@ -92,14 +92,16 @@ def text_chunks(column: pa.Array | pa.ChunkedArray, chunk_bytes: int = CHUNK_BYT
         row = end
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> Words:
+def split_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False,
+                separators: np.ndarray = _SPACE) -> Words:
     """Words of the texts data[offsets[i]:offsets[i + 1]].
 
-    fold_case hashes A-Z as a-z; the bytes stay as they are.
+    fold_case hashes A-Z as a-z; the bytes stay as they are.  `separators`
+    tells for each byte value whether it parts words.
     """
     n = len(data)
     inside = np.zeros(n + 2, bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~separators[data]
     begins = np.zeros(n + 1, bool)
     begins[offsets] = True
     start = np.flatnonzero(inside[1:-1] & (begins[:-1] | ~inside[:-2]))
@@ -115,6 +117,11 @@ def prefix_hash(words: Words, size: int) -> np.ndarray:
     return mix(_range_hashes(words.values, words.start, end, _BASE) ^ np.uint64(size))
 
 
+def byte_range_hash(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the bytes data[start:end] for each range."""
+    return mix(_range_hashes(_BYTE_VALUES[data], start, end, _BASE) + (end - start).astype(np.uint64))
+
+
 def windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every run of `length` words inside one document.
 
