@@ -78,8 +78,8 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id",
 
     A document weighs the UTF-8 bytes of its text plus one; a null text weighs
     one and is equal to an empty text.  Equal texts share a shard, unless
-    together they hold more than one shard's share of all bytes or rows: such a
-    group is divided into pieces by a hash of the ids.  Returns the id column, size,
+    together they hold more than a shard's share of all bytes: such a group is
+    divided into pieces by a hash of the ids.  Returns the id column, size,
     text_crc32, shard and slot (the place in the shard, gapless from 0).  Null
     and repeated ids are placed like others; an empty table gives an empty
     table; other columns are ignored.
@@ -89,11 +89,10 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id",
         F.col(id_col).alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("key")))
     groups = cluster.stored(rows.groupBy("key").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")))
-    total = groups.agg(F.sum("bytes").alias("bytes"), F.sum("n").alias("n"), F.count("*").alias("groups")).first()
-    share = {c: max(1, (total[c] or 0) / shards) for c in ("bytes", "n")}
-    # fewer than 2 x shards groups can hold more than a shard's share
-    large = (groups.where((F.col("bytes") > share["bytes"]) | (F.col("n") > share["n"])).where("n > 1")
-             .select("key", F.ceil(4 * F.greatest(F.col("bytes") / share["bytes"], F.col("n") / share["n"])).alias("pieces")))
+    total = groups.agg(F.sum("bytes").alias("bytes"), F.count("*").alias("groups")).first()
+    share = max(1, (total["bytes"] or 0) / shards)
+    # fewer than `shards` groups can hold more than a shard's share
+    large = groups.where((F.col("bytes") > share) & (F.col("n") > 1)).select("key", F.ceil(4 * F.col("bytes") / share).alias("pieces"))
     pieced = (rows.join(F.broadcast(large), "key", "left")
               .withColumn("key", F.when(F.col("pieces").isNull(), F.col("key")).otherwise(
                   F.xxhash64("key", F.pmod(F.xxhash64("id", F.lit(7)), "pieces")))).drop("pieces"))

@@ -80,7 +80,8 @@ def test_differencing_balances():
 
 
 def test_shards(spark, docs):
-    rows = [(i, "ab" * (i % 50), 0) for i in range(2000)] + [(5000 + i, "hot", 0) for i in range(1500)]
+    rows = [(i, "ab" * (i % 50), 0) for i in range(2000)]
+    rows += [(5000 + i, "many short", 0) for i in range(1000)] + [(7000 + i, "hot" * 40, 0) for i in range(500)]
     table = spark.createDataFrame(rows, "doc_id long, text string, key int")
     got = sharding.assign_shards(table, 8, groups_per_bucket=10).collect()
     sizes, slots, texts = Counter(), defaultdict(list), defaultdict(set)
@@ -90,7 +91,7 @@ def test_shards(spark, docs):
         texts[r["text_crc32"]].add(r["shard"])
     assert len(sizes) == 8 and max(sizes.values()) < 1.1 * min(sizes.values())
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
-    assert all(len(s) == 1 for crc, s in texts.items() if crc != zlib.crc32(b"hot"))
+    assert all(len(s) == 1 for crc, s in texts.items() if crc != zlib.crc32(b"hot" * 40))
     assert sharding.assign_shards(docs).count() == docs.count()
     assert sharding.assign_shards(docs.limit(0)).count() == 0
 
@@ -122,6 +123,19 @@ def test_mix_meets_targets(spark, docs):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_longer_documents_are_sampled_at_their_odds(spark):
+    rows = [(i, " ".join("w" * (2 if i % 2 else 40)), "one") for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    copies, expected = Counter(), {}
+    for seed in range(12):
+        for r in mixing.mix(table, volume=0.6, seed=seed).groupBy("size", "expected").sum("copies").collect():
+            copies[r["size"]] += r["sum(copies)"] / 200 / 12
+            expected[r["size"]] = r["expected"]
+    assert expected[40] / expected[2] == pytest.approx(2 ** (4 * mixing.PULL))
+    for size in (2, 40):
+        assert copies[size] == pytest.approx(expected[size], abs=0.04)
+
+
 def ordered(df):
     return sorted(map(repr, df.collect()))
 
@@ -216,3 +230,17 @@ def test_main_text(spark):
     table = spark.createDataFrame([(1, None, "t"), (2, "", "t"), (3, page, "t"), (3, page, "t")], "page_id long, html string, text string")
     got = web_pages.extract_text(table).collect()
     assert [len(r["text"]) > 0 for r in sorted(got)] == [False, False, True, True]
+
+
+STORY = " ".join(["A sentence of the story that was made up for this test."] * 20)
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="layout no-sidebar"><article><p>{STORY}</p></article></div>',
+    f'<nav><a href="x">Home</a></nav><div class="with-menu"><p>{STORY}</p><div class="comments">Liked it.</div></div>',
+    f"<aside><article><p>{STORY}</p></article>",
+    f"<html><head><title>t</title><body><form><p>{STORY}</p></form>",
+    f'<article><p>{STORY}</p></article><div class="comments"><p>{"I liked this. " * 2000}</p></div>',
+])
+def test_wrappers_named_like_surroundings_keep_the_article(page):
+    assert web_pages.main_text(page) == STORY
