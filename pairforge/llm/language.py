@@ -22,9 +22,10 @@ from pyspark.sql import types as T
 
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 64      # labelled documents read for each language, at most
-SAMPLE_CHARS = 30_000      # characters of them in each automaton, at most
+SAMPLE_CHARS = 40_000      # no more documents are read once they have so many characters
 SYMBOLS = 64               # columns of a transition table
-GAP, OTHER, PAD = 0, 62, 63  # between words, letters outside the alphabet, after the end
+GAP, LETTERS, DIGITS, PAD = 0, 46, 47, 63  # between words, last letter, first of 16 digits, after the end
+OTHER = 255                # a letter outside the alphabet, written as the digits of its code point
 STRETCH = 256              # letters parsed in one go; a phrase ends with its stretch
 _RESTART = np.uint32(1 << 31)
 
@@ -47,7 +48,15 @@ def symbols(text: str, alphabet: str) -> np.ndarray:
     """Lower-case letters of a text as columns, runs of other characters as one gap."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
     out = _symbol_of(alphabet)[codes]
-    return out[(out != GAP) | (np.concatenate(([GAP], out[:-1])) != GAP)]
+    kept = (out != GAP) | (np.concatenate(([GAP], out[:-1])) != GAP)
+    out, codes = out[kept], codes[kept]
+    other = out == OTHER
+    if not other.any():
+        return out
+    width = np.where(other, 4 + (codes > 0xFFFF), 1)
+    digit = np.repeat(np.cumsum(width), width) - np.arange(width.sum()) - 1  # from the last, 0
+    spelled = DIGITS + (np.repeat(codes, width) >> (4 * digit).astype(np.uint32) & 15)
+    return np.where(np.repeat(other, width), spelled, np.repeat(out, width)).astype(np.uint8)
 
 
 def suffix_automaton(sequence: np.ndarray) -> np.ndarray:
@@ -95,29 +104,31 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
           sample_documents: int = SAMPLE_DOCUMENTS, sample_chars: int = SAMPLE_CHARS) -> LanguageModel:
     """Automata from a bounded sample of labelled documents.
 
-    For every language the `sample_documents` different texts with the smallest
-    hashes are read, and up to `sample_chars` characters of them, in equal shares.
+    For every language at most `sample_documents` different texts are read,
+    whole: in order of their hashes, those of up to an eighth of `sample_chars`
+    first, until they hold `sample_chars` characters.
     """
-    each = max(1, sample_chars // 8)
     rows = (labelled.where(F.col(lang_col).isNotNull() & (F.length(F.trim(text_col)) > 0))
-            .select(F.col(lang_col).alias("lang"), (F.pmod(F.xxhash64(text_col), F.lit(1 << 52)) / float(1 << 52)).alias("draw"),
-                    F.substring(text_col, 1, each).alias("text")))
+            .select(F.col(lang_col).alias("lang"), F.length(text_col).alias("n"), F.col(text_col).alias("text"),
+                    (F.pmod(F.xxhash64(text_col), F.lit(1 << 52)) / float(1 << 52)).alias("draw"))
+            .withColumn("long", F.greatest(F.lit(0), F.ceil(F.log2(F.col("n") * 8 / sample_chars))).cast("int")))
     # about four times the sample passes the first draw, whatever the size of the table
-    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n"))
-    drawn = (rows.join(F.broadcast(sizes), "lang")  # one row per language
-             .where(F.col("draw") * F.col("n") <= 4 * sample_documents)
-             .groupBy("lang", "draw").agg(F.min("text").alias("text")))
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    few = drawn.withColumn("nth", nth).where(F.col("nth") <= sample_documents)
+    sizes = rows.groupBy("lang", "long").agg(F.approx_count_distinct("draw").alias("texts"))
+    drawn = (rows.join(F.broadcast(sizes), ["lang", "long"])  # a few rows per language
+             .where(F.col("draw") * F.col("texts") <= 4 * sample_documents)
+             .select("lang", "long", "draw", "n").distinct())
+    order = Window.partitionBy("lang").orderBy("long", "draw")
+    before = F.coalesce(F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    few = (drawn.withColumn("nth", F.row_number().over(order)).withColumn("before", before)
+           .where((F.col("nth") <= sample_documents) & (F.col("before") < sample_chars)))
+    texts = rows.join(F.broadcast(few.select("lang", "long", "draw", "nth")), ["lang", "long", "draw"])  # as many as are read
     sample: dict[str, list[str]] = {}
-    for r in few.orderBy("lang", "nth").collect():
+    for r in texts.groupBy("lang", "nth").agg(F.min("text").alias("text")).orderBy("lang", "nth").collect():
         sample.setdefault(r["lang"], []).append(r["text"])
     letters = Counter(c for texts in sample.values() for t in texts for c in t.lower() if c.isalpha())
-    alphabet = "".join(sorted(c for c, _ in letters.most_common(OTHER - 1)))
+    alphabet = "".join(sorted(c for c, _ in letters.most_common(LETTERS)))
     languages = sorted(sample)
-    share = {k: max(1, sample_chars // len(v)) for k, v in sample.items()}
-    return LanguageModel(languages, alphabet, [
-        suffix_automaton(symbols(" ".join(t[:share[k]] for t in sample[k]), alphabet)) for k in languages])
+    return LanguageModel(languages, alphabet, [suffix_automaton(symbols(" ".join(sample[k]), alphabet)) for k in languages])
 
 
 def phrase_counts(texts: list[np.ndarray], model: LanguageModel) -> np.ndarray:
