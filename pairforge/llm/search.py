@@ -29,9 +29,8 @@ from pyspark.sql import functions as F
 from pairforge.llm import cluster, words
 from pairforge.operators.topk import top_k_per_group
 
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # letters, digits and all beyond ASCII
-SEPARATORS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
-SEGMENT_POSTINGS = 1 << 21  # postings gathered before strata are written
+SEPARATORS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])  # letters, digits and all beyond ASCII are kept
+SEGMENT_POSTINGS = 1 << 20  # postings gathered before strata are written
 STRATUM_DOCS = 4096         # more documents of equal m make another stratum
 ITEMS_PER_BLOCK = 1000      # items searched at once
 EXPANDED = 1 << 20          # posting-item pairs added up at once
@@ -65,6 +64,24 @@ def _postings(text: pa.Array) -> Iterator[tuple[int, np.ndarray, Postings]]:
         yield row, length, Postings(term[new], doc[new], np.diff(np.r_[new, len(term)]).astype(np.int32))
 
 
+def _sizes(docs: DataFrame) -> tuple[int, int]:
+    """Documents with at least one term, and terms of all documents."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        some = every = 0
+        for batch in batches:
+            for _, _, data, offsets in words.text_chunks(batch["text"]):
+                begins = ~SEPARATORS[data]
+                follows = begins[:-1].copy()
+                follows[offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))] - 1] = False
+                begins[1:] &= ~follows
+                until = np.concatenate(([0], np.cumsum(begins)))[offsets]
+                some, every = some + np.count_nonzero(np.diff(until)), every + int(until[-1])
+        yield pa.RecordBatch.from_arrays([pa.array([some]), pa.array([every])], ["documents", "terms"])
+
+    return docs.select("text").mapInArrow(count, "documents long, terms long").agg(
+        F.coalesce(F.sum("documents"), F.lit(0)), F.coalesce(F.sum("terms"), F.lit(0))).first()
+
+
 def _strata(ids: np.ndarray, m: np.ndarray, postings: Postings) -> pa.RecordBatch:
     """One row for every STRATUM_DOCS documents of equal m."""
     by_m = np.argsort(m, kind="stable")
@@ -95,8 +112,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     found.  Other columns are ignored.
     """
     docs = docs.select(F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(NO_ID)).alias("id"), F.col(f"`{text_col}`").alias("text"))
-    terms = F.regexp_count("text", F.lit(TERM)).cast("long")
-    count, total = docs.select(terms.alias("n")).where("n > 0").agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    count, total = _sizes(docs)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, ms, parts, held, docs_held = [], [], [], 0, 0
