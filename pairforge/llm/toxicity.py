@@ -26,11 +26,11 @@ from pairforge.llm import words
 from pairforge.llm.language import held_out
 from pairforge.operators.topk import top_k_per_group
 
-SAMPLE_DOCUMENTS = 3000   # labelled documents of each class, at most
-SAMPLE_CHARS = 20_000     # characters read of each of them, at most
+SAMPLE_DOCUMENTS = 2000   # labelled documents of each class, at most
 FEATURE_BITS = 18
 PREFIXES = (4, 5, 6)      # bytes of a word's beginning
 RUN = 64                  # words tagged as one chain
+PARTS = 5                 # of the training runs, one for each step in turn
 DOUBT = 0.25              # words less likely toxic do not add up
 LEAST_EXPLAINED = 3       # toxic documents a labelled feature must explain
 CHANCE = 0.001            # expected number of features labelled by chance
@@ -149,8 +149,9 @@ def labelled_words(names: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> n
     return chosen[number].any(axis=1) & toxic[doc]
 
 
-def train(texts: list[str], toxic: list[bool], most_runs: int = 6000, steps: int = 60) -> Field:
-    """Fit the field to labelled documents by gradient ascent on its likelihood."""
+def train(texts: list[str], toxic: list[bool], steps: int = 60) -> Field:
+    """Fit the field to labelled documents by gradient ascent on its likelihood,
+    reading all words of all texts."""
     field = Field(np.zeros(1 << FEATURE_BITS), np.zeros((2, 2)), np.array([0.0, -2.0]))
     if not any(toxic):
         return field._replace(start=np.array([0.0, -12.0]), transitions=np.array([[0.0, -12.0], [0.0, -12.0]]))
@@ -163,26 +164,23 @@ def train(texts: list[str], toxic: list[bool], most_runs: int = 6000, steps: int
     first, numbers = np.cumsum(np.concatenate(counts)), np.concatenate(numbers)
     label = labelled_words(np.concatenate(names), first, np.array(toxic, bool))
     at = runs(first)
-    marked = (label[at] & (at >= 0)).any(axis=1)
-    rng = np.random.Generator(np.random.PCG64(1))
-    some = lambda rows: rng.permutation(rows)[:most_runs // 2]
-    at = at[np.concatenate((some(np.flatnonzero(marked)), some(np.flatnonzero(~marked))))]
-    real = at >= 0
-    seen = numbers[at]
-    truth = (label[at] & real).astype(float)
-    length = real.sum(axis=1)
-    told = np.zeros((2, 2))
-    for a in (0, 1):
-        for b in (0, 1):
-            told[a, b] = ((truth[:, :-1] == a) & (truth[:, 1:] == b) & real[:, 1:]).sum()
-    flat = seen[real].ravel()
+    if not len(at):
+        return field
+    at = np.random.Generator(np.random.PCG64(1)).permutation(at)
     weights, moves, start = field
     squares = [np.full_like(weights, 1e-8), np.full_like(moves, 1e-8), np.full_like(start, 1e-8)]
-    for _ in range(steps):
-        scores = np.where(real, weights[seen].sum(axis=2), 0.0)
-        guess, pairs = marginals(Field(weights, moves, start), scores, length)
+    parts = []
+    for part in np.array_split(at, min(PARTS, len(at))):
+        real = part >= 0
+        truth = (label[part] & real).astype(float)
+        both = real[:, 1:]
+        told = np.array([[((truth[:, :-1] == a) & (truth[:, 1:] == b) & both).sum() for b in (0, 1)] for a in (0, 1)], float)
+        parts.append((real, numbers[part], truth, told))
+    for step in range(steps):  # each step sees one part, in turn
+        real, seen, truth, told = parts[step % len(parts)]
+        guess, pairs = marginals(Field(weights, moves, start), np.where(real, weights[seen].sum(axis=2), 0.0), real.sum(axis=1))
         miss = (truth - guess)[real]
-        slopes = [np.bincount(flat, np.repeat(miss, seen.shape[2]), len(weights)) - 0.01 * weights,
+        slopes = [np.bincount(seen[real].ravel(), np.repeat(miss, seen.shape[2]), len(weights)) - 0.01 * weights,
                   told - pairs - 0.01 * moves,
                   np.array([1, -1]) * (guess[:, 0] - truth[:, 0]).sum() - 0.01 * start]
         for value, slope, square in zip((weights, moves, start), slopes, squares):
@@ -192,17 +190,18 @@ def train(texts: list[str], toxic: list[bool], most_runs: int = 6000, steps: int
 
 
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-          sample_documents: int = SAMPLE_DOCUMENTS, sample_chars: int = SAMPLE_CHARS) -> Field:
+          sample_documents: int = SAMPLE_DOCUMENTS) -> Field:
     """A field from a bounded sample of labelled documents.
 
     Of each class the `sample_documents` labels with the smallest hashes are
-    used, and of each text up to `sample_chars` characters.
+    used, with their whole texts.  Other columns are ignored.
     """
     known = (labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
              .select(F.col(id_col).alias("id"), F.col(label_col).alias("label")))
     few = top_k_per_group(known, "label", [F.xxhash64("id"), "id"], sample_documents, "id").select("id", "label")
-    sample = (docs.join(F.broadcast(few), F.col(id_col) == F.col("id"))  # at most 2 x sample_documents rows
-              .select("id", "label", F.substring(F.coalesce(F.col(text_col), F.lit("")), 1, sample_chars).alias("text"))
+    texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
+    sample = (texts.join(F.broadcast(few), "id")  # at most 2 x sample_documents rows
+              .select("id", "label", "text")
               .dropDuplicates(["text"]))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
