@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 import made_up
@@ -154,6 +155,17 @@ def test_languages_are_told_apart(spark, docs):
     assert {r["lang_pred"] for r in language.identify(docs, language.learn(docs.limit(0))).collect()} == {"und"}
 
 
+def test_languages_that_share_a_large_alphabet(spark):
+    """Both made-up languages use the same 400 letters, in other pairs."""
+    rng = random.Random(15)
+    letters = [chr(0x4E00 + i) for i in range(400)]
+    pairs = {k: ["".join(p) for p in zip(letters, rng.sample(letters, 400))] for k in ("x", "y")}
+    rows = [(i, "".join(rng.choices(pairs[k], k=120)), k) for i, k in enumerate(["x", "y"] * 100)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = language.identify(table.where("doc_id >= 150"), language.learn(table.where("doc_id < 150"))).collect()
+    assert all(r["lang"] == r["lang_pred"] for r in got)
+
+
 def test_automaton_phrases_equal_greedy_parsing():
     rng = random.Random(6)
     known, text = ("".join(rng.choices("abc", k=n)) for n in (60, 200))
@@ -213,6 +225,16 @@ def test_toxic_words_are_found(spark, docs):
     assert odd[34] == odd[35] == odd[36] == 0 and all(0 <= v <= 1 for v in odd.values())
 
 
+def test_toxicity_reads_texts_to_their_end(spark):
+    """The made-up insult stands behind 30,000 characters."""
+    rng = random.Random(18)
+    rows = [(i, made_up.sentence(rng, 5500 if i % 2 else 30) + " zworg" * (i % 4 == 1), "x", 5) for i in range(120)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, id string, label int")
+    labels = table.select("doc_id", (F.col("doc_id") % 4 == 1).cast("int").alias("toxic"), "id")
+    got = toxicity.score(table, toxicity.learn(table.where("doc_id < 100"), labels)).where("doc_id >= 100").collect()
+    assert len(got) == 20 and all((r["toxicity"] >= 0.3) == (r["doc_id"] % 4 == 1) for r in got)
+
+
 def test_main_text(spark):
     page = ('<html><head><title>T</title><style>p{}</style></head><body><nav><a href=x>Menu</a></nav><div class="ad">Buy</div>'
             "<article><h1>Head &amp; line</h1><p>First\n <b>bold</b>  part<p>Second&nbsp;part<br>next</article>"
