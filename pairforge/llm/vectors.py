@@ -3,13 +3,16 @@
 Vectors are dealt into shards, and every shard gets a hierarchical graph: few
 vectors on the top layer, all on the lowest, each linked to near ones that lie
 in different directions.  Every vector then searches every shard with a beam.
-A beam that comes back full of duplicates is widened, and so is that of a whole
-block while an audit of some of its queries against the full shard finds less
-than the recall asked for.  Hits are confirmed in double precision.
+Before, an audit widens the beam until it finds enough of what a scan of the
+full shard finds, for some queries and for probes: copies of stored vectors,
+moved until they are barely near enough, so that an audit always has matches to
+miss.  A beam that comes back full of duplicates is widened too; the widest is
+a scan.  Hits are confirmed in double precision.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +29,9 @@ QUERY_VECTORS = 8_192     # queries that search a shard in one task
 NEIGHBOURS = 16
 BEAM = 32
 AUDITED = 48              # queries of each block compared with the full shard
+PROBES = 300              # moved copies of stored vectors that are compared too
+WIDEST = 128              # share of a shard (one in so many) that a widened beam may hold
+CELLS = 1 << 22           # query-vector pairs held at once
 RECALL = 0.99
 _BATCH = 512
 
@@ -146,33 +152,64 @@ def descend(graph: Graph, queries: np.ndarray) -> np.ndarray:
     return entry
 
 
-def similar(graph: Graph, queries: np.ndarray, least: float, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, node) with a cosine of about `least` or more."""
-    upper, lowest, n = Graph(graph.vectors, graph.layers[:-1]), graph.layers[-1], len(graph.vectors)
-    audited = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-    true = (queries[audited] @ graph.vectors.T >= least).sum(axis=1)
-    entry = descend(upper, queries)
-    while True:
-        todo, width, found = np.arange(len(queries)), min(beam, n), []
-        while len(todo):
-            again = []
-            for a in range(0, len(todo), _BATCH):
-                part = todo[a:a + _BATCH]
-                nodes, cosines = search(graph.vectors, lowest, queries[part], entry[part], width)
-                full = (cosines[:, -1] >= least) & (width < n)
-                again.append(part[full])
-                which, at = np.nonzero((cosines >= least) & ~full[:, None])
-                found.append((part[which], nodes[which, at]))
-            todo, width = np.concatenate(again), min(4 * width, n)
-        query, node = (np.concatenate(x) for x in zip(*found))
-        if beam >= n or np.bincount(query, minlength=len(queries))[audited].sum() >= RECALL * true.sum():
-            return query, node
-        beam = min(4 * beam, n)
-
-
-def forest(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
-    """Smallest node connected to each of `size` nodes by the edges (a, b)."""
-    low = np.arange(size)
+def probes(vectors: np.ndarray, least: float, count: int = PROBES) -> np.ndarray:
+    """Copies of some of the vectors, moved to a cosine just above `least`."""
+    rng = np.random.Generator(np.random.PCG64(len(vectors)))
+    own = vectors[rng.permutation(len(vectors))[:count]]
+    away = rng.normal(size=own.shape)
+    away -= np.einsum("ij,ij->i", away, own)[:, None] * own
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+    near = least + 0.1 * (1 - least)
+    moved = near * own + np.sqrt(1 - near * near) * away
+    return (moved / np.linalg.norm(moved, axis=1, keepdims=True)).astype(np.float32)
+
+
+def _scan(vectors: np.ndarray, queries: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    step = max(1, CELLS // len(vectors))
+    for a in range(0, len(queries), step):
+        which, at = np.nonzero(queries[a:a + step] @ vectors.T >= least)
+        yield which + a, at
+
+
+def _beams(graph: Graph, queries: np.ndarray, least: float, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (query, node) found by beams of this width, or wider ones for
+    queries whose beam came back full; past WIDEST a scan is faster."""
+    n, widest, todo = len(graph.vectors), max(beam, len(graph.vectors) // WIDEST), np.arange(len(queries))
+    entry = descend(Graph(graph.vectors, graph.layers[:-1]), queries)
+    while len(todo) and beam <= widest and 8 * beam < n:
+        again, step = [], max(1, min(_BATCH, CELLS // (8 * beam)))
+        for a in range(0, len(todo), step):
+            part = todo[a:a + step]
+            nodes, cosines = search(graph.vectors, graph.layers[-1], queries[part], entry[part], beam)
+            full = cosines[:, -1] >= least
+            again.append(part[full])
+            which, at = np.nonzero((cosines >= least) & ~full[:, None])
+            yield part[which], nodes[which, at]
+        todo, beam = np.concatenate(again), 4 * beam
+    for which, at in _scan(graph.vectors, queries[todo], least):
+        yield todo[which], at
+
+
+def sufficient_beam(graph: Graph, queries: np.ndarray, least: float, beam: int = BEAM) -> int:
+    """Width from which the audit finds RECALL of all matches."""
+    some = queries[np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))] if len(queries) else queries
+    some = np.concatenate((some, probes(graph.vectors, least)))
+    matches = sum(len(which) for which, _ in _scan(graph.vectors, some, least))
+    while 8 * beam < len(graph.vectors) and sum(len(which) for which, _ in _beams(graph, some, least, beam)) < RECALL * matches:
+        beam *= 2
+    return beam
+
+
+def similar(graph: Graph, queries: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (query, node) with a cosine of about `least` or more, in parts of
+    bounded size; no pair comes twice."""
+    yield from _beams(graph, queries, least, sufficient_beam(graph, queries, least))
+
+
+def forest(a: np.ndarray, b: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Smallest node connected to each node, given the smallest one so far and
+    new edges (a, b)."""
+    a, b = np.concatenate((a, np.arange(len(low)))), np.concatenate((b, low))
     while True:
         least = np.minimum(low[a], low[b])
         new = low.copy()
@@ -230,14 +267,17 @@ def near_duplicate_vectors(table: DataFrame, id_col: str = "vec_id", vector_col:
         layers = [np.frombuffer(x, np.int32).reshape(-1, NEIGHBOURS * (1 + (i == len(one["layers"]) - 1))) for i, x in enumerate(one["layers"])]
         rows = rows.sort_values("key", ignore_index=True)
         queries, own = _unit(np.stack(rows["vector"])), rows["node"].to_numpy()
-        a, b = similar(Graph(exact.astype(np.float32), layers), queries.astype(np.float32), least - 1e-5)
-        use = np.concatenate([np.einsum("ij,ij->i", queries[a[i:i + 65536]], exact[b[i:i + 65536]]) >= least
-                              for i in range(0, len(a), 65536)] or [np.zeros(0, bool)]) & (own[a] != nodes[b])
-        a, b = a[use], b[use]
-        links = np.bincount(a, copies[b], len(own)).astype(np.int64)
+        links = np.zeros(len(own), np.int64)
         # a forest keeps what is connected without a row for every pair
         ids, place = np.unique(np.concatenate((own, nodes)), return_inverse=True)
-        root = ids[forest(place[:len(own)][a], place[len(own):][b], len(ids))]
+        low = np.arange(len(ids))
+        for a, b in similar(Graph(exact.astype(np.float32), layers), queries.astype(np.float32), least - 1e-5):
+            use = np.concatenate([np.einsum("ij,ij->i", queries[a[i:i + 65536]], exact[b[i:i + 65536]]) >= least
+                                  for i in range(0, len(a), 65536)] or [np.zeros(0, bool)]) & (own[a] != nodes[b])
+            a, b = a[use], b[use]
+            links += np.bincount(a, copies[b], len(own)).astype(np.int64)
+            low = forest(place[:len(own)][a], place[len(own):][b], low)
+        root = ids[low]
         hung = np.flatnonzero(root != ids)
         return pd.DataFrame({"node": np.concatenate((own, ids[hung])), "links": np.concatenate((links, np.zeros(len(hung), np.int64))),
                              "root": np.concatenate((own, root[hung]))})

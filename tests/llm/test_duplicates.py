@@ -134,3 +134,23 @@ def test_components_of_long_chains(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 99), (99, 98), (7, 7), (3, 2)]
     found = dict(map(tuple, cluster.components(spark.createDataFrame(edges, "a long, b long")).collect()))
     assert found == {i: 0 for i in range(61)} | {98: 98, 99: 98, 100: 98}
+
+
+def test_rare_copies_in_many_dimensions_are_found():
+    rng = np.random.default_rng(6)
+    table = vectors._unit(rng.normal(size=(2500, 400)))
+    moved = vectors.probes(table, 0.95, 60)
+    table = np.concatenate((table, moved)).astype(np.float32)
+    found = {(a, b) for which, at in vectors.similar(vectors.build(table), table, 0.95) for a, b in zip(which.tolist(), at.tolist())}
+    true = {(a, b) for which, at in vectors._scan(table, table, 0.95) for a, b in zip(which.tolist(), at.tolist())}
+    assert len(true) == len(table) + 120 and found <= true and len(found - {(i, i) for i in range(len(table))}) >= 0.97 * 120
+
+
+def test_many_near_equal_vectors_are_linked_in_parts(monkeypatch):
+    monkeypatch.setattr(vectors, "CELLS", 1 << 16)
+    table = vectors._unit(1 + 1e-3 * np.random.default_rng(7).normal(size=(3000, 32))).astype(np.float32)
+    low, pairs = np.arange(3000), 0
+    for a, b in vectors.similar(vectors.build(table), table, 0.95):
+        assert len(a) <= 1 << 16
+        low, pairs = vectors.forest(a, b, low), pairs + len(a)
+    assert pairs == 3000 ** 2 and not low.any()
