@@ -75,7 +75,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, volume: float = V
         F.col(f"row.{text_col}").alias("text"))
     rows = rows.select("row", "source", "id", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
                        _draw("id", "text", seed).alias("draw"))
-    length = F.floor(F.log2(F.col("size") + 1)).cast("int")  # documents of a class are expected equally often
+    # documents of a class are expected equally often; a class is never null, or joins would count the words twice to check it
+    length = F.coalesce(F.floor(F.log2(F.col("size") + 1)).cast("int"), F.lit(0))
     drawn = cluster.stored(rows.select("source", "size", "draw", length.alias("length")))
     classes = cluster.stored(drawn.groupBy("source", "length").agg(F.sum("size").alias("words")))
     sources = cluster.stored(source_targets(classes.groupBy("source").agg(F.sum("words").alias("source_size")), weights, volume))
