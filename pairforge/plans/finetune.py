@@ -48,4 +48,4 @@ def prepare_finetune_data(spark: SparkSession, tables_dir: str, length: int = 12
     words = spark.read.parquet(f"{root}/vocabulary")
     encoded = token_ids.encode(labelled, words, "record_id", length).join(labelled.select("record_id", "new_split"), "record_id")
     encoded.write.partitionBy("new_split").parquet(f"{root}/encoded")
-    return spark.read.parquet(f"{root}/encoded").select("record_id", "new_split", "input_ids", "attention_mask", "labels")
+    return spark.read.schema(encoded.schema).parquet(f"{root}/encoded").select("record_id", "new_split", "input_ids", "attention_mask", "labels")

@@ -45,7 +45,7 @@ def _with_share(counts: DataFrame) -> DataFrame:
     from pyspark.sql import Window
     # at most three rows
     total = F.max(F.when(F.col("split") == "total", F.col("rows"))).over(Window.partitionBy(F.lit(1)))
-    return counts.select("split", "rows", (F.col("rows") * 100.0 / total).alias("pct"))
+    return counts.select("split", "rows", F.coalesce(F.try_divide(F.col("rows") * 100.0, total), F.lit(0.0)).alias("pct"))
 
 
 def dataset_card_stats(spark: SparkSession, tables_dir: str, test_share=Decimal("0.2")) -> DataFrame:

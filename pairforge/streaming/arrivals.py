@@ -110,7 +110,11 @@ def run_score_outputs(spark: SparkSession, landing_folder: str, metrics_table: s
     q = (landing_stream(spark, landing_folder, "model_outputs", files_per_batch)
          .writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(metrics_table).select("run_id", "day", "rows", "cer_pct", "wer_pct", "exact_pct")
+    if files.table_exists(spark, metrics_table):
+        metrics = spark.read.parquet(metrics_table)
+    else:  # nothing has landed yet
+        metrics = daily_metrics(scored_rows(spark.createDataFrame([], SCHEMAS["model_outputs"])))
+    return metrics.select("run_id", "day", "rows", "cer_pct", "wer_pct", "exact_pct")
 
 
 def stream_score_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:

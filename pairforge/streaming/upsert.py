@@ -43,8 +43,11 @@ def merge_versions(spark: SparkSession, target: str, batch: DataFrame, staging_r
 def current_view(spark: SparkSession, target: str) -> DataFrame:
     """Published labelled rows of the target: records whose latest version
     has both sides, sides stripped, error type derived."""
-    t = spark.read.parquet(target)
-    return t.where(F.col("input_text").isNotNull() & F.col("corrected_text").isNotNull()).select(
+    return _published(spark.read.parquet(target))
+
+
+def _published(current: DataFrame) -> DataFrame:
+    return current.where(F.col("input_text").isNotNull() & F.col("corrected_text").isNotNull()).select(
         "record_id", "split", strip_ws("corrected_text").alias("clean_sentence"),
         strip_ws("input_text").alias("dyslexic_sentence"), error_type_of("analysis").alias("error_type"),
         "updated_at")
@@ -64,4 +67,4 @@ def upsert_annotated(spark: SparkSession, tables_dir: str, batch_unit: str = "mo
         if after:
             batch = batch.where(F.col("updated_at") < F.lit(after).cast("timestamp_ntz"))
         merge_versions(spark, target, batch, f"{root}/staging")
-    return current_view(spark, target)
+    return current_view(spark, target) if starts else _published(records)  # without any version there is no target
