@@ -59,7 +59,8 @@ def label_parts(df: DataFrame, key: str, parts, seed: int = 42, split_col: str =
     order; the last one takes the rest.  Only keys are scanned to find where
     the order is cut; the rows themselves are labelled by comparing their hash
     with the cuts, without a shuffle.  ``df`` is read up to three times a cut,
-    so store it first if it is costly.
+    so store it first if it is costly.  Rows with equal keys stay together, in
+    the later part where a cut falls among them.
     """
     keys = df.select(seeded_hash(key, seed).alias("h"), F.col(key).alias("key"))
 
@@ -86,7 +87,11 @@ def label_parts(df: DataFrame, key: str, parts, seed: int = 42, split_col: str =
             high, at = holding(coarse, place)
             inside = keys.where(F.shiftright("h", 64 - BUCKET_BITS) == high)
             low, at = holding(counted(inside, 64 - 2 * BUCKET_BITS), at)
-            cut = inside.where(F.shiftright("h", 64 - 2 * BUCKET_BITS) == low).orderBy("h", "key").offset(at).first()
+            nearest = inside.where(F.shiftright("h", 64 - 2 * BUCKET_BITS) == low)  # one key in four billion
+            for cut in nearest.groupBy("h", "key").agg(F.count(F.lit(1)).alias("rows")).orderBy("h", "key").collect():
+                if at < cut["rows"]:
+                    break
+                at -= cut["rows"]
             h = seeded_hash(key, seed)
             before = (h < cut["h"]) | ((h == cut["h"]) & (F.col(key) < F.lit(cut["key"])))
         label = F.when(before, name) if label is None else label.when(before, name)

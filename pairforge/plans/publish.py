@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from math import floor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairforge.functions.text import normalize_code_mixed
 from pairforge.operators import splits as S
+from pairforge.operators.groups import connected, with_lowest
 from pairforge.sources import files
 from pairforge.sources import tables as tb
 from pairforge.sources.pairs import ingest_pairs, kept_pairs
@@ -25,15 +28,42 @@ def publish_splits(spark: SparkSession, tables_dir: str, test_share=Decimal("0.2
     out = S.split_exact(_pairs(spark, tables_dir), "row_id", test_share, seed, "split")
     if not write:
         return out
-    root = files.run_folder(spark, "publish")
-    files.write_parquet(out, f"{root}/all")
-    stored = spark.read.parquet(f"{root}/all")
+    return _published(out, files.run_folder(spark, "publish"))
+
+
+def _published(pairs: DataFrame, root: str) -> DataFrame:
+    """Write labelled pairs, each part as its own CSV folder, and their counts."""
+    files.write_parquet(pairs, f"{root}/all")
+    stored = pairs.sparkSession.read.parquet(f"{root}/all")
     (stored.select("split", "dyslexic_sentence", "clean_sentence").write.partitionBy("split")
      .options(**files.CSV_WRITE_OPTIONS).csv(f"{root}/csv"))
     files.write_csv(card_counts(stored.select("split")), f"{root}/counts")
     return stored
 
 
+def group_by_shared_texts(pairs: DataFrame, stored) -> DataFrame:
+    """Add group_id, the smallest row_id among all pairs that a pair is linked
+    to.  Two pairs are linked if they share a normalised text that is not
+    empty, on whichever side.  ``pairs`` is read twice."""
+    sides = F.array_distinct(F.array(*(normalize_code_mixed(c) for c in ("dyslexic_sentence", "clean_sentence"))))
+    texts = stored(tb.spread(pairs, "row_id").select("row_id", F.explode(sides).alias("text")).where("text <> ''"))
+    links = with_lowest(texts, "text", "row_id", "first").select(F.col("row_id").alias("a"), F.col("first").alias("b"))
+    groups = connected(links, stored).withColumnRenamed("id", "row_id")
+    return pairs.join(groups, "row_id", "left").withColumn("group_id", F.coalesce("group_id", "row_id"))
+
+
+def split_without_leaks(spark: SparkSession, tables_dir: str, test_share=Decimal("0.2"), seed: int = 42) -> DataFrame:
+    """Train / test split of the pair corpus in which no text of one part occurs
+    in the other.  Linked pairs move as a whole, in a seeded order of their
+    groups; the test part misses its share by less than one group."""
+    def stored(df: DataFrame) -> DataFrame:
+        return files.checkpoint_to_table(spark, df, "linked_pairs")
+
+    pairs = stored(group_by_shared_texts(stored(_pairs(spark, tables_dir)), stored))
+    labelled = S.label_parts(pairs, "group_id", lambda n: [("test", floor(n * S.exact(test_share))), ("train", None)], seed)
+    return _published(labelled, files.run_folder(spark, "publish_without_leaks"))
+
+
 def card_counts(split_rows: DataFrame) -> DataFrame:
     """Rows per split plus 'total', with shares."""
     per = split_rows.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
