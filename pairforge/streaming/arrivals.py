@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pairforge.functions import metrics as M
 from pairforge.functions.text import normalize_code_mixed
 from pairforge.operators.chunking import chunk_sentences, split_sentences
+from pairforge.operators.drift import daily_alerts
 from pairforge.sources import files
 from pairforge.sources.tables import SCHEMAS
 
@@ -121,3 +122,28 @@ def stream_score_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the corrector outputs of ``tables_dir`` as a stream."""
     root = files.run_folder(spark, "score_outputs")
     return run_score_outputs(spark, tables_dir, f"{root}/metrics", f"{root}/checkpoint")
+
+
+# ---------------------------------------------------------------------------
+# watching for drift
+
+def run_drift_alerts(spark: SparkSession, landing_folder: str, scores_table: str, checkpoint: str,
+                     files_per_batch: int | None = None) -> DataFrame:
+    """Score outputs that have landed since the last run, once each, and return
+    the alerts of every run and day.
+
+    Alerts are derived from all stored scores in the order the outputs were
+    scored, so files may land in any order and none is lost or repeated."""
+    n = landing_stream(spark, landing_folder, "model_outputs", files_per_batch).select(
+        "output_id", "run_id", "scored_at", normalize_code_mixed("reference").alias("r"), normalize_code_mixed("corrected").alias("h"))
+    scores = n.select("output_id", "run_id", "scored_at", M.cer("r", "h").cast("double").alias("cer"))
+    q = (scores.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+         .outputMode("append").trigger(availableNow=True).start(scores_table))
+    q.awaitTermination()
+    return daily_alerts(spark.read.schema(scores.schema).parquet(scores_table))
+
+
+def drift_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watch the character error rate of each run in ``tables_dir`` as a stream."""
+    root = files.run_folder(spark, "drift_alerts")
+    return run_drift_alerts(spark, tables_dir, f"{root}/scores", f"{root}/checkpoint")
