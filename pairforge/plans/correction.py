@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from pairforge.functions import metrics as M
 from pairforge.functions.text import normalize_code_mixed, split_words
-from pairforge.operators import channel, ngrams
+from pairforge.operators import channel, letter_steps, ngrams
 from pairforge.operators.spelling import neighbours
-from pairforge.plans.labelled import current_labelled
+from pairforge.plans.labelled import aligned_words, current_labelled
 from pairforge.sources import files
 from pairforge.sources import tables as tb
 from pairforge.sources.pairs import kept_pairs
@@ -52,3 +52,16 @@ def correct_with_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     test = rows.where("split = 'test'")
     return (test.join(channel.correct(test, known, "record_id", "noisy"), "record_id")
             .select("record_id", "prediction", M.cer("clean", "prediction").alias("cer")))
+
+
+def fit_letter_channel(spark: SparkSession, tables_dir: str, rounds: int = 20, least: float = 1e-6) -> DataFrame:
+    """Learn how likely each letter is kept, replaced, dropped or added from the
+    labelled training rows, also from words with several errors.  Writes the
+    log-likelihood after each round; steps rarer than ``least`` are left out."""
+    root = files.run_folder(spark, "letter_channel")
+    words = aligned_words(current_labelled(spark, tables_dir).where("split = 'train'")).groupBy("noisy", "clean").agg(F.count("*").alias("count"))
+    # few rows hold much work here, so they are dealt over all cores
+    files.write_parquet(words.repartition(spark.sparkContext.defaultParallelism), f"{root}/word_pairs")
+    steps, likelihoods = letter_steps.fit(spark.read.parquet(f"{root}/word_pairs"), rounds)
+    files.write_csv(likelihoods, f"{root}/log_likelihood")
+    return steps.where(F.col("probability") >= least)

@@ -180,14 +180,18 @@ def split_validation(spark: SparkSession, tables_dir: str, share=Decimal("0.15")
 # ---------------------------------------------------------------------------
 # word-level lookup corrector
 
+def aligned_words(pairs: DataFrame) -> DataFrame:
+    """(noisy, clean) words at the same position of sides with equally many words."""
+    aligned = pairs.select(split_words("dyslexic_sentence").alias("n"), split_words("clean_sentence").alias("c")) \
+        .where(F.size("n") == F.size("c"))
+    return aligned.select(F.explode(F.arrays_zip(F.col("n").alias("noisy"), F.col("c").alias("clean"))).alias("z")) \
+        .select("z.noisy", "z.clean")
+
+
 def learn_word_table(train: DataFrame) -> DataFrame:
     """Noisy word -> the corrected word seen most often with it at the same
     position of equal-length pairs (ties by corrected word)."""
-    aligned = train.select(split_words("dyslexic_sentence").alias("n"), split_words("clean_sentence").alias("c")) \
-        .where(F.size("n") == F.size("c"))
-    pairs = aligned.select(F.explode(F.arrays_zip(F.col("n").alias("noisy"), F.col("c").alias("clean"))).alias("z")) \
-        .select("z.noisy", "z.clean")
-    counts = pairs.groupBy("noisy", "clean").agg(F.count(F.lit(1)).alias("n"))
+    counts = aligned_words(train).groupBy("noisy", "clean").agg(F.count(F.lit(1)).alias("n"))
     best = counts.groupBy("noisy").agg(
         F.min_by("clean", F.struct(F.negative("n").alias("nn"), F.col("clean").alias("cc"))).alias("clean"))
     return best

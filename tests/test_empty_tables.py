@@ -17,6 +17,6 @@ def nothing(spark, tmp_path_factory):
 @pytest.mark.parametrize("job", [
     publish.publish_splits, finetune.prepare_finetune_data, arrivals.stream_score_outputs, upsert.upsert_annotated,
     arrivals.drift_alerts, publish.split_without_leaks,
-    comparison.vote_outputs, comparison.bootstrap_runs, correction.correct_with_channel])
+    comparison.vote_outputs, comparison.bootstrap_runs, correction.correct_with_channel, correction.fit_letter_channel])
 def test_no_input_gives_no_rows(spark, nothing, job):
     assert job(spark, nothing).count() == 0
