@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from pairforge.functions import noise as N
 from pairforge.functions.draws import Draws, uniform
 from pairforge.functions.text import remove_punctuation, split_words, strip_ws
+from pairforge.operators import learned_noise
 from pairforge.operators.splits import split_exact
 from pairforge.plans import texts
 from pairforge.plans.corpus import extract_all_files
+from pairforge.plans.labelled import aligned_words, current_labelled
 from pairforge.sources import files
 from pairforge.sources import tables as tb
 from pairforge.sources.pairs import resolve_sides
@@ -77,6 +79,18 @@ def generate_noisy_pairs(spark: SparkSession, tables_dir: str, seed: int = SEED,
     return stored
 
 
+def noise_from_corrections(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """Give the chunks of the text files letter errors at the rates found in the
+    labelled corrections; writes the pairs and the rates."""
+    root = files.run_folder(spark, "noise_from_corrections")
+    words = aligned_words(current_labelled(spark, tables_dir)).groupBy("noisy", "clean").agg(F.count(F.lit(1)).alias("count"))
+    rates = learned_noise.error_rates(words, lambda df: files.checkpoint_to_table(spark, df, "word_changes"))
+    files.write_parquet(rates, f"{root}/rates")
+    chunks = tb.spread(texts.chunks(spark, tables_dir), "file_id", "sent_pos")
+    pairs = learned_noise.with_errors(chunks, spark.read.parquet(f"{root}/rates"), ["file_id", "sent_pos", "chunk_pos"], "chunk", seed)
+    return spark.read.parquet(files.write_parquet(pairs, f"{root}/pairs"))
+
+
 def error_count_distribution(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """Distribution of drawn error counts over generated noisy pairs."""
     return error_count_report(noisy_pairs(texts.chunks(spark, tables_dir), seed))
