@@ -35,6 +35,14 @@ def _as_text(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string")).otherwise(F.to_json(v))
 
 
+def _label(is_object: Column, value_of) -> Column:
+    """First truthy value among the error keys of an object, else 'unknown'."""
+    label = F.when(~is_object, F.lit("unknown"))
+    for key in ERROR_TYPE_KEYS:
+        label = label.when(_truthy(value_of(key)), _as_text(value_of(key)))
+    return label.otherwise(F.lit("unknown"))
+
+
 def error_type_of(analysis) -> Column:
     """Error label of an analysis JSON text.
 
@@ -42,20 +50,22 @@ def error_type_of(analysis) -> Column:
     first truthy value of error_type, error, pattern, type (strings as they
     are, other values as JSON text); 'unknown' in every other case: bad JSON,
     empty text, null, a bare object, an empty list, a list of non-objects or
-    no truthy field.
+    no truthy field.  Of a repeated key the last value counts.
     """
-    v = F.try_parse_json(col_of(analysis))
-    first = F.try_variant_get(v, "$[0]", "variant")
-    # the parser ignores text after the list
-    is_list_of_obj = (F.coalesce(F.rtrim(F.regexp_replace(col_of(analysis), "\\s+$", "")).endswith("]"), F.lit(False)) & F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))
-                      & F.coalesce(F.schema_of_variant(first).startswith("OBJECT"), F.lit(False)))
-    label = None
-    for key in ERROR_TYPE_KEYS:
-        val = F.try_variant_get(v, f"$[0].{key}", "variant")
-        cond = _truthy(val)
-        label = F.when(cond, _as_text(val)) if label is None else label.when(cond, _as_text(val))
-    label = label.otherwise(F.lit("unknown"))
-    return F.when(is_list_of_obj, label).otherwise(F.lit("unknown"))
+    # parsers ignore what follows a complete value, so the text is put inside
+    # a list and inside an object: no text that goes on after its value fits both
+    in_list = F.concat(F.lit("["), col_of(analysis), F.lit("]"))
+    in_object = F.concat(F.lit('{"v":'), col_of(analysis), F.lit("}"))
+    v = F.try_parse_json(in_object)
+    first = F.try_variant_get(v, "$.v[0]", "variant")
+    is_object = F.coalesce(F.schema_of_variant(first).startswith("OBJECT"), F.lit(False))
+    # variants refuse objects that repeat a key, which typed objects accept
+    objects = "array<struct<" + ",".join(f"{key}:variant" for key in ERROR_TYPE_KEYS) + ">>"
+    typed = F.get(F.from_json(in_object, f"struct<v:{objects}>")["v"], F.lit(0))
+    repeated = F.from_json(in_list, f"array<{objects}>").isNotNull() & typed.isNotNull()
+    return (F.when(v.isNotNull() & F.try_parse_json(in_list).isNotNull(),
+                   _label(is_object, lambda key: F.try_variant_get(v, f"$.v[0].{key}", "variant")))
+            .otherwise(_label(F.coalesce(repeated, F.lit(False)), lambda key: typed[key])))
 
 
 def latest_versions(records: DataFrame) -> DataFrame:

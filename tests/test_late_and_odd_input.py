@@ -68,5 +68,15 @@ def test_unreadable_target_stops_the_merge(spark, sf001, tmp_path):
 def test_small_laws(spark, sf001):
     counts = [r["n_words"] for r in texts.word_count_distribution(spark, sf001).collect()]
     assert counts == sorted(counts)
-    got = spark.createDataFrame([('[{"error_type":"x"}] junk',), ('[{"error_type":"x"}]\n',)], "a string").select(error_type_of("a")).collect()
-    assert [r[0] for r in got] == ["unknown", "x"]
+
+
+def test_error_labels_of_odd_json(spark):
+    wanted = {  # made-up analysis texts
+        '[{"error_type":"x"}]': "x", '[{"error_type":"x"}]\n': "x", ' [{"type":"t"}, "more"]': "t", '[{"error_type":0,"error":[],"type":"t"}]': "t",
+        '[{"error":{"a":1}}]': '{"a":1}', '[{"error_type":"a","error_type":"b"}]': "b", '[{"other":{"z":1,"z":2},"error":"e"}]': "e",
+        '[{"error_type":"x"}] junk': "unknown", '[{"error_type":"x"}] junk]': "unknown", '[{"error_type":"x"}] } junk': "unknown",
+        '[{"error_type":"x"}] ] junk': "unknown", '[{"error_type":"x"}], 1': "unknown", '[{"error_type":"a","error_type":"b"}] } junk': "unknown",
+        '{"error_type":"x"}': "unknown", '["a"]': "unknown", "[]": "unknown", "": "unknown", '[{"error_type":"x"': "unknown", None: "unknown",
+        '[[{"error_type":"x"}]]': "unknown", '[1,{"type":"t"}]': "unknown", "null": "unknown"}
+    table = spark.createDataFrame([(t,) for t in wanted], "a string")
+    assert {r["a"]: r["t"] for r in table.select("a", error_type_of("a").alias("t")).collect()} == wanted
