@@ -25,7 +25,9 @@ from pairforge.llm import cluster
 COSINE = 0.95
 SHARDS = 8
 SHARD_VECTORS = 100_000   # more shards only where one would hold more
-QUERY_VECTORS = 8_192     # queries that search a shard in one task
+TASK_VECTORS = 65_536     # queries that search a shard in one task, each of which reads the shard's graph
+QUERY_VECTORS = 8_192     # of these, queries that search side by side
+SLICE_BYTES = 1 << 20     # vectors of a graph in one row, so that rows stay small at any size of a shard
 NEIGHBOURS = 16
 BEAM = 32
 AUDITED = 48              # queries of each block compared with the full shard
@@ -221,6 +223,26 @@ def forest(a: np.ndarray, b: np.ndarray, low: np.ndarray) -> np.ndarray:
         low = new
 
 
+def sliced(graph: Graph, nodes: np.ndarray, copies: np.ndarray, exact: np.ndarray) -> pd.DataFrame:
+    """A graph as rows of bounded size, each with some of its nodes."""
+    step = max(1, SLICE_BYTES // exact[:1].nbytes)
+    starts = range(0, len(nodes), step)
+    part = lambda array: [array[a:a + step].tobytes() for a in starts]
+    layers = [part(links.astype(np.int32)) for links in graph.layers]
+    return pd.DataFrame({"start": starts, "nodes": part(nodes), "copies": part(copies), "vectors": part(exact),
+                         "layers": [list(row) for row in zip(*layers)]})
+
+
+def joined(rows: pd.DataFrame) -> tuple[Graph, np.ndarray, np.ndarray, np.ndarray]:
+    """The graph, nodes, copies and unit vectors in double precision of :func:`sliced` rows."""
+    rows = rows.sort_values("start")
+    nodes, copies = (np.frombuffer(b"".join(rows[name]), np.int64) for name in ("nodes", "copies"))
+    exact = _unit(np.frombuffer(b"".join(rows["vectors"])).reshape(len(nodes), -1))
+    layers = [b"".join(parts) for parts in zip(*rows["layers"])]
+    links = [np.frombuffer(x, np.int32).reshape(-1, NEIGHBOURS * (1 + (i == len(layers) - 1))) for i, x in enumerate(layers)]
+    return Graph(exact.astype(np.float32), links), nodes, copies, exact
+
+
 def near_duplicate_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                            least: float = COSINE, shards: int = SHARDS) -> DataFrame:
     """Groups of vectors linked by a cosine of `least` or more.
@@ -243,7 +265,7 @@ def near_duplicate_vectors(table: DataFrame, id_col: str = "vec_id", vector_col:
     nodes = cluster.stored(keyed.groupBy("width", "vector").agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.min("key").alias("key")))
     total = nodes.count()
     shards = max(1, min(shards, total // 64), -(-total // SHARD_VECTORS))
-    parts = max(1, -(-total // QUERY_VECTORS))
+    parts = max(1, -(-total // TASK_VECTORS))
     placed = nodes.withColumn("shard", F.pmod(F.xxhash64("node", F.lit(3)), F.lit(shards))).withColumn(
         "part", F.pmod(F.xxhash64("node", F.lit(5)), F.lit(parts)))
 
@@ -251,27 +273,25 @@ def near_duplicate_vectors(table: DataFrame, id_col: str = "vec_id", vector_col:
         rows = rows.sort_values("key", ignore_index=True)
         exact = np.stack(rows["vector"])
         graph = build(_unit(exact).astype(np.float32))
-        return pd.DataFrame({"width": rows["width"][:1], "shard": rows["shard"][:1], "nodes": [rows["node"].to_numpy().tobytes()],
-                             "copies": [rows["copies"].to_numpy().tobytes()], "vectors": [exact.tobytes()],
-                             "layers": [[links.astype(np.int32).tobytes() for links in graph.layers]]})
+        slices = sliced(graph, rows["node"].to_numpy(), rows["copies"].to_numpy(), exact)
+        return slices.assign(width=rows["width"][0], shard=rows["shard"][0])
 
     graphs = cluster.stored(placed.groupBy("width", "shard").applyInPandas(
-        index, "width int, shard long, nodes binary, copies binary, vectors binary, layers array<binary>"))
+        index, "width int, shard long, start long, nodes binary, copies binary, vectors binary, layers array<binary>"))
 
     def query(graph: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if not len(graph) or not len(rows):
             return pd.DataFrame({"node": [], "links": [], "root": []})
-        one = graph.iloc[0]
-        nodes, copies = np.frombuffer(one["nodes"], np.int64), np.frombuffer(one["copies"], np.int64)
-        exact = _unit(np.frombuffer(one["vectors"]).reshape(len(nodes), -1))
-        layers = [np.frombuffer(x, np.int32).reshape(-1, NEIGHBOURS * (1 + (i == len(one["layers"]) - 1))) for i, x in enumerate(one["layers"])]
+        index, nodes, copies, exact = joined(graph)
         rows = rows.sort_values("key", ignore_index=True)
         queries, own = _unit(np.stack(rows["vector"])), rows["node"].to_numpy()
         links = np.zeros(len(own), np.int64)
         # a forest keeps what is connected without a row for every pair
         ids, place = np.unique(np.concatenate((own, nodes)), return_inverse=True)
         low = np.arange(len(ids))
-        for a, b in similar(Graph(exact.astype(np.float32), layers), queries.astype(np.float32), least - 1e-5):
+        found = ((a + start, b) for start in range(0, len(own), QUERY_VECTORS)
+                 for a, b in similar(index, queries[start:start + QUERY_VECTORS].astype(np.float32), least - 1e-5))
+        for a, b in found:
             use = np.concatenate([np.einsum("ij,ij->i", queries[a[i:i + 65536]], exact[b[i:i + 65536]]) >= least
                                   for i in range(0, len(a), 65536)] or [np.zeros(0, bool)]) & (own[a] != nodes[b])
             a, b = a[use], b[use]

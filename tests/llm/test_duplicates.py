@@ -146,6 +146,17 @@ def test_rare_copies_in_many_dimensions_are_found():
     assert len(true) == len(table) + 120 and found <= true and len(found - {(i, i) for i in range(len(table))}) >= 0.97 * 120
 
 
+def test_graphs_are_kept_in_small_rows(monkeypatch):
+    monkeypatch.setattr(vectors, "SLICE_BYTES", 1 << 14)
+    exact = vectors._unit(np.random.default_rng(3).normal(size=(1500, 24)))
+    graph, nodes = vectors.build(exact.astype(np.float32)), np.arange(1500) * 7
+    rows = vectors.sliced(graph, nodes, nodes % 3 + 1, exact)
+    assert rows["vectors"].map(len).max() <= 1 << 14 and rows["layers"].map(lambda x: sum(map(len, x))).max() <= 1 << 15
+    again, *rest = vectors.joined(rows.sample(frac=1, random_state=1))
+    assert all((a == b).all() for a, b in zip([*again.layers, *rest[:2]], [*graph.layers, nodes, nodes % 3 + 1]))
+    assert np.allclose(rest[2], exact) and np.allclose(again.vectors, graph.vectors)
+
+
 def test_many_near_equal_vectors_are_linked_in_parts(monkeypatch):
     monkeypatch.setattr(vectors, "CELLS", 1 << 16)
     table = vectors._unit(1 + 1e-3 * np.random.default_rng(7).normal(size=(3000, 32))).astype(np.float32)
