@@ -6,6 +6,9 @@ using only built-in functions and higher-order functions (``transform``,
 any projection.  Random decisions come from :class:`~pairforge.functions.draws.Draws`,
 keyed by the row key, the error step and a slot name; per-position coins add
 the position to the slot.
+
+A value that is used more than once, or inside a lambda, is bound with ``let``:
+otherwise it is worked out again at every use and for every element.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pairforge.functions import tables as T
 from pairforge.functions.draws import Draws, pick
-from pairforge.functions.text import chars, contains_sinhala, split_words, strip_ws
+from pairforge.functions.text import chars, contains_sinhala, let, split_words, strip_ws
 
 # ---------------------------------------------------------------------------
 # small string helpers
@@ -43,13 +46,13 @@ def _idx(u: Column, n) -> Column:
 
 def replace_first(w: Column, a: Column, b: Column) -> Column:
     """Replace the first occurrence of ``a`` (known to occur) by ``b``."""
-    k = F.instr(w, a)
-    return F.concat(_head(w, k - 1), b, _sub(w, k + F.length(a)))
+    return let(F.instr(w, a), lambda k: F.concat(_head(w, k - 1), b, _sub(w, k + F.length(a))))
 
 
-def _first_true(flags: Column) -> Column:
-    """0-based index of the first true flag, -1 if none."""
-    return F.array_position(flags, F.lit(True)).cast("int") - 1
+def _first(items: Column, pred) -> Column:
+    """0-based index of the first item where pred(item, index) holds, -1 if none."""
+    found = F.filter(F.transform(items, lambda x, i: F.when(pred(x, i), i)), lambda i: i.isNotNull())
+    return F.coalesce(F.get(found, F.lit(0)), F.lit(-1))
 
 
 def _positions(cs: Column, pred) -> Column:
@@ -60,12 +63,9 @@ def _positions(cs: Column, pred) -> Column:
     )
 
 
-def _in(arr_lit: Column, c: Column) -> Column:
-    return F.coalesce(F.array_contains(arr_lit, c), F.lit(False))
-
-
-def _has_key(m: Column, c: Column) -> Column:
-    return F.coalesce(F.map_contains_key(m, c), F.lit(False))
+def _in(letters, c: Column) -> Column:
+    """Whether a character is one of the letters; faster in a string than in an array."""
+    return F.coalesce(F.instr(F.lit("".join(x for x in letters if len(x) == 1)), c) > 0, F.lit(False))
 
 
 def _replace_at(w: Column, i: Column, rep: Column) -> Column:
@@ -94,9 +94,7 @@ def _build_lits():
         cons=T.str_array(list(T.CONSONANTS)),
         ins_sentence=T.str_array(list(T.CONSONANTS) + T.DIACRITICS_16[:5]),
         ins_dyslexic=T.str_array(list(T.CONSONANTS) + T.DIACRITICS_20),
-        diac16=T.str_array(T.DIACRITICS_16),
         diac16_first8=T.str_array(T.DIACRITICS_16[:8]),
-        diac20=T.str_array(T.DIACRITICS_20),
         phon=T.list_map(T.PHONETIC_CONFUSIONS),
         dc11=T.list_map(T.DIACRITIC_CONFUSIONS_11),
         dc13=T.list_map(T.DIACRITIC_CONFUSIONS_13),
@@ -110,7 +108,6 @@ def _build_lits():
         particles=T.str_array(T.PARTICLES),
         homo=T.str_map(T.HOMOPHONES),
         ft_ins=T.str_array(list(T.FT_INSERT_CHARS)),
-        ft_diac=T.str_array(list(T.FT_DIACRITICS)),
         ft_chain=T.str_map(T.FT_DIACRITIC_CHAIN),
     )
 
@@ -125,129 +122,153 @@ def spelling_error(w: Column, d: Draws, alphabet: str = "sentence", guard_all: b
     kind leaves words under 2 characters unchanged.
     """
     L = _lits()
-    n = F.length(w)
-    kind = _idx(d("sp_kind"), 5)
-    u_pos = d("sp_pos")
-    i = _idx(u_pos, n)
-    ins_i = _idx(u_pos, n + 1)
-    tr_i = _idx(u_pos, n - 1)
     ins_set = L["ins_sentence"] if alphabet == "sentence" else L["ins_dyslexic"]
-    substitute = _replace_at(w, i, pick(L["cons"], d("sp_char")))
-    delete = F.concat(_head(w, i), _sub(w, i + 2))
-    insert = F.concat(_head(w, ins_i), pick(ins_set, d("sp_char")), _sub(w, ins_i + 1))
-    swap = F.concat(_head(w, tr_i), _sub(w, tr_i + 2, 1), _sub(w, tr_i + 1, 1), _sub(w, tr_i + 3))
-    double = F.concat(_head(w, i + 1), _sub(w, i + 1))
-    short = n < 2
-    if guard_all:
-        return (F.when(short, w).when(kind == 0, substitute).when(kind == 1, delete)
-                .when(kind == 2, insert).when(kind == 3, swap).otherwise(double))
-    return (F.when(kind == 2, F.when(n == 0, w).otherwise(insert))
-            .when(kind == 4, F.when(n == 0, w).otherwise(double))
-            .when(short, w)
-            .when(kind == 0, substitute).when(kind == 1, delete).otherwise(swap))
+
+    def changed(w: Column, kind: Column) -> Column:
+        n = F.length(w)
+        at = lambda choices, body: let(_idx(d("sp_pos"), choices), body)
+        substitute = at(n, lambda i: _replace_at(w, i, pick(L["cons"], d("sp_char"))))
+        delete = at(n, lambda i: F.concat(_head(w, i), _sub(w, i + 2)))
+        insert = at(n + 1, lambda i: F.concat(_head(w, i), pick(ins_set, d("sp_char")), _sub(w, i + 1)))
+        swap = at(n - 1, lambda i: F.concat(_head(w, i), _sub(w, i + 2, 1), _sub(w, i + 1, 1), _sub(w, i + 3)))
+        double = at(n, lambda i: F.concat(_head(w, i + 1), _sub(w, i + 1)))
+        short = n < 2
+        if guard_all:
+            return (F.when(short, w).when(kind == 0, substitute).when(kind == 1, delete)
+                    .when(kind == 2, insert).when(kind == 3, swap).otherwise(double))
+        return (F.when(kind == 2, F.when(n == 0, w).otherwise(insert))
+                .when(kind == 4, F.when(n == 0, w).otherwise(double))
+                .when(short, w)
+                .when(kind == 0, substitute).when(kind == 1, delete).otherwise(swap))
+
+    return let(w, lambda w: let(_idx(d("sp_kind"), 5), lambda kind: changed(w, kind)))
+
+
+def _removed_at(w: Column, found: Column) -> Column:
+    """Drop the character at an index, if there is one and others are left."""
+    rest = let(found, lambda j: F.when(j < 0, w).otherwise(F.concat(_head(w, j), _sub(w, j + 2))))
+    return let(rest, lambda rest: F.when(rest == F.lit(""), w).otherwise(rest))
 
 
 def diacritic_error(w: Column, d: Draws) -> Column:
     """Remove one vowel sign, replace confusable ones, or add one (uniform)."""
     L = _lits()
-    cs = chars(w)
-    n = F.length(w)
-    kind = _idx(d("di_kind"), 3)
-    # remove: the first sign whose own coin is < 0.5; never an empty word
-    j = _first_true(F.transform(cs, lambda c, i: _in(L["diac16"], c) & (d("di_rm", i) < 0.5)))
-    removed = F.when(j < 0, w).otherwise(F.concat(_head(w, j), _sub(w, j + 2)))
-    removed = F.when(removed == F.lit(""), w).otherwise(removed)
-    # replace: every confusable sign with p 0.4
-    replaced = F.array_join(F.transform(cs, lambda c, i: F.when(
-        _has_key(L["dc11"], c) & (d("di_rp", i) < 0.4),
-        pick(F.try_element_at(L["dc11"], c), d("di_rpc", i))).otherwise(c)), "")
-    # add: after the first consonant not followed by a sign whose coin is < 0.3
-    k = _first_true(F.transform(cs, lambda c, i: _in(L["cons"], c) & (d("di_ad", i) < 0.3) & F.when(
-        i + 1 >= n, F.lit(True)).otherwise(~_in(L["diac16"], F.try_element_at(cs, i + 2)))))
-    added = F.when(k < 0, w).otherwise(
-        F.concat(_head(w, k + 1), pick(L["diac16_first8"], d("di_adc")), _sub(w, k + 2)))
-    return F.when(n < 1, w).when(kind == 0, removed).when(kind == 1, replaced).otherwise(added)
+
+    def changed(w: Column, cs: Column, kind: Column) -> Column:
+        n = F.length(w)
+        # remove: the first sign whose own coin is < 0.5; never an empty word
+        removed = _removed_at(w, _first(cs, lambda c, i: _in(T.DIACRITICS_16, c) & (d("di_rm", i) < 0.5)))
+        # replace: every confusable sign with p 0.4
+        replaced = F.array_join(F.transform(cs, lambda c, i: F.when(
+            _in(T.DIACRITIC_CONFUSIONS_11, c) & (d("di_rp", i) < 0.4),
+            pick(F.try_element_at(L["dc11"], c), d("di_rpc", i))).otherwise(c)), "")
+        # add: after the first consonant not followed by a sign whose coin is < 0.3
+        bare = _first(cs, lambda c, i: _in(T.CONSONANTS, c) & (d("di_ad", i) < 0.3) & F.when(
+            i + 1 >= n, F.lit(True)).otherwise(~_in(T.DIACRITICS_16, F.try_element_at(cs, i + 2))))
+        added = let(bare, lambda k: F.when(k < 0, w).otherwise(
+            F.concat(_head(w, k + 1), pick(L["diac16_first8"], d("di_adc")), _sub(w, k + 2))))
+        return F.when(n < 1, w).when(kind == 0, removed).when(kind == 1, replaced).otherwise(added)
+
+    return let(w, lambda w: let(chars(w), lambda cs: let(_idx(d("di_kind"), 3), lambda kind: changed(w, cs, kind))))
+
+
+def _letter_at(places: Column, u: Column, cs: Column, body) -> Column:
+    """``body(i, c)`` for one of the places i of a word, with its character c."""
+    return let(pick(places, u), lambda i: let(F.try_element_at(cs, i + 1), lambda c: body(i, c)))
 
 
 def phonetic_error(w: Column, d: Draws) -> Column:
     """Swap one confusable letter for a sound-alike; without one, a diacritic error."""
     L = _lits()
-    cs = chars(w)
-    pos = _positions(cs, lambda c: _has_key(L["phon"], c))
-    i = pick(pos, d("ph_pos"))
-    rep = pick(F.try_element_at(L["phon"], F.try_element_at(cs, i + 1)), d("ph_rep"))
-    return F.when(F.size(pos) == 0, diacritic_error(w, d)).otherwise(_replace_at(w, i, rep))
+
+    def changed(w: Column, cs: Column, pos: Column) -> Column:
+        swapped = _letter_at(pos, d("ph_pos"), cs, lambda i, c: _replace_at(
+            w, i, pick(F.try_element_at(L["phon"], c), d("ph_rep"))))
+        return F.when(F.size(pos) == 0, diacritic_error(w, d)).otherwise(swapped)
+
+    return let(w, lambda w: let(chars(w), lambda cs: let(
+        _positions(cs, lambda c: _in(T.PHONETIC_CONFUSIONS, c)), lambda pos: changed(w, cs, pos))))
 
 
 def dyslexic_diacritic_error(w: Column, d: Draws) -> Column:
     """Dyslexic vowel-sign error: remove (p .6), replace the first confusable
     (p .6), or add after a bare consonant (p .5) with an append fallback."""
     L = _lits()
-    cs = chars(w)
-    n = F.length(w)
-    kind = _idx(d("dd_kind"), 3)
-    j = _first_true(F.transform(cs, lambda c, i: _in(L["diac20"], c) & (d("dd_rm", i) < 0.6)))
-    removed = F.when(j < 0, w).otherwise(F.concat(_head(w, j), _sub(w, j + 2)))
-    removed = F.when(removed == F.lit(""), w).otherwise(removed)
-    r = _first_true(F.transform(cs, lambda c, i: _has_key(L["dc13"], c) & (d("dd_rp", i) < 0.6)))
-    replaced = F.when(r < 0, w).otherwise(
-        _replace_at(w, r, pick(F.try_element_at(L["dc13"], F.try_element_at(cs, r + 1)), d("dd_rpc"))))
-    k = _first_true(F.transform(cs, lambda c, i: (i < n - 1) & _in(L["cons"], c)
-                                & ~_in(L["diac20"], F.try_element_at(cs, i + 2)) & (d("dd_ad", i) < 0.5)))
-    added = F.when(k < 0, F.concat(w, pick(L["app4"], d("dd_app")))).otherwise(
-        F.concat(_head(w, k + 1), pick(L["add7"], d("dd_adc")), _sub(w, k + 2)))
-    return F.when(n < 1, w).when(kind == 0, removed).when(kind == 1, replaced).otherwise(added)
+
+    def changed(w: Column, cs: Column, kind: Column) -> Column:
+        n = F.length(w)
+        removed = _removed_at(w, _first(cs, lambda c, i: _in(T.DIACRITICS_20, c) & (d("dd_rm", i) < 0.6)))
+        confusable = _first(cs, lambda c, i: _in(T.DIACRITIC_CONFUSIONS_13, c) & (d("dd_rp", i) < 0.6))
+        replaced = let(confusable, lambda r: F.when(r < 0, w).otherwise(
+            _replace_at(w, r, pick(F.try_element_at(L["dc13"], F.try_element_at(cs, r + 1)), d("dd_rpc")))))
+        bare = _first(cs, lambda c, i: (i < n - 1) & _in(T.CONSONANTS, c)
+                                       & ~_in(T.DIACRITICS_20, F.try_element_at(cs, i + 2)) & (d("dd_ad", i) < 0.5))
+        added = let(bare, lambda k: F.when(k < 0, F.concat(w, pick(L["app4"], d("dd_app")))).otherwise(
+            F.concat(_head(w, k + 1), pick(L["add7"], d("dd_adc")), _sub(w, k + 2))))
+        return F.when(n < 1, w).when(kind == 0, removed).when(kind == 1, replaced).otherwise(added)
+
+    return let(w, lambda w: let(chars(w), lambda cs: let(_idx(d("dd_kind"), 3), lambda kind: changed(w, cs, kind))))
 
 
 def rule_confusion_error(w: Column, d: Draws) -> Column:
     """Multi-letter confusion (p .6 when present), else a sound/shape confusable
     letter replaced uniformly over its distinct alternatives."""
     L = _lits()
-    cs = chars(w)
-    multi = F.filter(L["multi"], lambda p: F.instr(w, p["a"]) > 0)
-    mp = pick(multi, d("ru_mp"))
-    multi_res = replace_first(w, mp["a"], mp["b"])
-    pos = _positions(cs, lambda c: _has_key(L["sound"], c) | _has_key(L["shape"], c))
-    i = pick(pos, d("ru_pos"))
-    c = F.try_element_at(cs, i + 1)
     empty = F.array().cast("array<string>")
-    cands = F.array_distinct(F.concat(F.coalesce(F.try_element_at(L["sound"], c), empty),
-                                      F.coalesce(F.try_element_at(L["shape"], c), empty)))
-    single = _replace_at(w, i, pick(cands, d("ru_rep")))
-    return (F.when(F.length(w) < 1, w)
-            .when((F.size(multi) > 0) & (d("ru_m") < 0.6), multi_res)
-            .when(F.size(pos) == 0, w)
-            .otherwise(single))
+
+    def several(w: Column, multi: Column) -> Column:
+        return let(pick(multi, d("ru_mp")), lambda mp: replace_first(w, mp["a"], mp["b"]))
+
+    def one(w: Column, cs: Column, pos: Column) -> Column:
+        cands = lambda c: F.array_distinct(F.concat(F.coalesce(F.try_element_at(L["sound"], c), empty),
+                                                    F.coalesce(F.try_element_at(L["shape"], c), empty)))
+        return F.when(F.size(pos) == 0, w).otherwise(_letter_at(pos, d("ru_pos"), cs, lambda i, c: let(
+            cands(c), lambda others: _replace_at(w, i, pick(others, d("ru_rep"))))))
+
+    def changed(w: Column, multi: Column) -> Column:
+        single = let(chars(w), lambda cs: let(
+            _positions(cs, lambda c: _in(T.SOUND_CONFUSIONS, c) | _in(T.SHAPE_CONFUSIONS, c)), lambda pos: one(w, cs, pos)))
+        return (F.when(F.length(w) < 1, w)
+                .when((F.size(multi) > 0) & (d("ru_m") < 0.6), several(w, multi))
+                .otherwise(single))
+
+    return let(w, lambda w: let(F.filter(L["multi"], lambda p: F.instr(w, p["a"]) > 0), lambda multi: changed(w, multi)))
 
 
 def prenasal_error(w: Column, d: Draws) -> Column:
     """Replace one prenasalized letter by its obstruent partner or back."""
     L = _lits()
-    cs = chars(w)
-    pos = _positions(cs, lambda c: _has_key(L["prenasal"], c))
-    i = pick(pos, d("pn_pos"))
-    rep = pick(F.try_element_at(L["prenasal"], F.try_element_at(cs, i + 1)), d("pn_rep"))
-    return F.when(F.size(pos) == 0, w).otherwise(_replace_at(w, i, rep))
+
+    def changed(w: Column, cs: Column, pos: Column) -> Column:
+        return F.when(F.size(pos) == 0, w).otherwise(_letter_at(pos, d("pn_pos"), cs, lambda i, c: _replace_at(
+            w, i, pick(F.try_element_at(L["prenasal"], c), d("pn_rep")))))
+
+    return let(w, lambda w: let(chars(w), lambda cs: let(
+        _positions(cs, lambda c: _in(T.PRENASAL_CONFUSIONS, c)), lambda pos: changed(w, cs, pos))))
 
 
 def encoding_error(w: Column, d: Draws) -> Column:
     """Rendering noise: swap a pattern, append a stray virama, or double a sign."""
     L = _lits()
-    cs = chars(w)
-    kind = _idx(d("en_kind"), 3)
-    cands = F.filter(L["enc"], lambda p: F.instr(w, p["a"]) > 0)
-    cp = pick(cands, d("en_pair"))
-    multi_first = F.try_element_at(F.filter(L["multi"], lambda p: F.instr(w, p["a"]) > 0), F.lit(1))
-    swapped = (F.when(F.size(cands) > 0, replace_first(w, cp["a"], cp["b"]))
-               .when(multi_first.isNotNull(), replace_first(w, multi_first["a"], multi_first["b"]))
-               .otherwise(w))
-    virama = F.when(w.endswith(T.VIRAMA), w).otherwise(F.concat(w, F.lit(T.VIRAMA)))
-    diacs = F.filter(cs, lambda c: _in(L["diac20"], c))
-    dd = pick(diacs, d("en_dup"))
-    k = F.instr(w, dd)
-    dup = F.when(F.size(diacs) == 0, w).otherwise(F.concat(_head(w, k - 1), dd, _sub(w, k)))
-    return (F.when(F.length(w) < 1, w).when(kind == 0, swapped)
-            .when(kind == 1, virama).otherwise(dup))
+
+    def swapped(w: Column, cands: Column) -> Column:
+        drawn = let(pick(cands, d("en_pair")), lambda cp: replace_first(w, cp["a"], cp["b"]))
+        first = F.try_element_at(F.filter(L["multi"], lambda p: F.instr(w, p["a"]) > 0), F.lit(1))
+        return F.when(F.size(cands) > 0, drawn).otherwise(let(
+            first, lambda m: F.when(m.isNotNull(), replace_first(w, m["a"], m["b"])).otherwise(w)))
+
+    def doubled(w: Column, diacs: Column) -> Column:
+        at = lambda dd: let(F.instr(w, dd), lambda k: F.concat(_head(w, k - 1), dd, _sub(w, k)))
+        return F.when(F.size(diacs) == 0, w).otherwise(let(pick(diacs, d("en_dup")), at))
+
+    def changed(w: Column, kind: Column) -> Column:
+        pattern = let(F.filter(L["enc"], lambda p: F.instr(w, p["a"]) > 0), lambda cands: swapped(w, cands))
+        virama = F.when(w.endswith(T.VIRAMA), w).otherwise(F.concat(w, F.lit(T.VIRAMA)))
+        sign = let(F.filter(chars(w), lambda c: _in(T.DIACRITICS_20, c)), lambda diacs: doubled(w, diacs))
+        return (F.when(F.length(w) < 1, w).when(kind == 0, pattern)
+                .when(kind == 1, virama).otherwise(sign))
+
+    return let(w, lambda w: let(_idx(d("en_kind"), 3), lambda kind: changed(w, kind)))
 
 
 def _weight_bounds():
@@ -261,7 +282,10 @@ def _weight_bounds():
 def dyslexic_word_error(w: Column, d: Draws) -> Column:
     """One weighted dyslexic error kind for a word containing Sinhala;
     other words are returned unchanged."""
-    r = d("dw_kind")
+    return let(w, lambda w: let(d("dw_kind"), lambda r: _dyslexic_word_error(w, r, d)))
+
+
+def _dyslexic_word_error(w: Column, r: Column, d: Draws) -> Column:
     ops = {
         "diacritic": lambda: dyslexic_diacritic_error(w, d),
         "diacritic2": lambda: dyslexic_diacritic_error(w, d),
@@ -291,13 +315,13 @@ def finetune_word_error(w: Column, kind: Column, d: Draws) -> Column:
     ii = _idx(u, n + 1)
     insert = F.concat(_head(w, ii), pick(L["ft_ins"], d("ft_char")), _sub(w, ii + 1))
     hc = F.try_element_at(cs, i + 1)
-    homophone = F.when(n < 1, w).when(_has_key(L["homo"], hc),
+    homophone = F.when(n < 1, w).when(_in(T.HOMOPHONES, hc),
                                       _replace_at(w, i, F.try_element_at(L["homo"], hc))).otherwise(w)
     repeat = F.when(n < 1, w).otherwise(F.concat(_head(w, i + 1), _sub(w, i + 1)))
-    kept = F.array_join(F.filter(cs, lambda c, k: ~(_in(L["ft_diac"], c) & (d("ft_rm", k) < 0.5))), "")
+    kept = F.array_join(F.filter(cs, lambda c, k: ~(_in(T.FT_DIACRITICS, c) & (d("ft_rm", k) < 0.5))), "")
     remove_diac = F.when(kept == F.lit(""), w).otherwise(kept)
     replace_diac = F.array_join(F.transform(cs, lambda c, k: F.when(
-        _has_key(L["ft_chain"], c) & (d("ft_rp", k) < 0.5), F.try_element_at(L["ft_chain"], c)).otherwise(c)), "")
+        _in(T.FT_DIACRITIC_CHAIN, c) & (d("ft_rp", k) < 0.5), F.try_element_at(L["ft_chain"], c)).otherwise(c)), "")
     by_name = {"swap": swap, "remove": remove, "insert": insert, "homophone": homophone,
                "transpose": swap, "repeat": repeat, "remove_diacritic": remove_diac,
                "replace_diacritic": replace_diac}
@@ -312,36 +336,41 @@ def finetune_word_error(w: Column, kind: Column, d: Draws) -> Column:
 
 BOUNDARY_SHARE = 0.12  # of dyslexic errors that join or cut words
 
+def _random_word(ws: Column, u: Column, body) -> Column:
+    """``body(j, w)`` for one word w of an array, at the 0-based place j."""
+    return let(_idx(u, F.size(ws)), lambda j: let(F.try_element_at(ws, j + 1), lambda w: body(j, w)))
+
+
 def _set_word(ws: Column, j: Column, new_w: Column) -> Column:
-    return F.transform(ws, lambda x, k: F.when(k == j, new_w).otherwise(x))
+    return let(j, lambda j: F.transform(ws, lambda x, k: F.when(k == j, new_w).otherwise(x)))
 
 
 def grammar_error(ws: Column, d: Draws) -> Column:
     """Suffix change, neighbour swap, particle drop or particle insert (uniform)
     on a word array; fewer than 2 words stay unchanged."""
-    L = _lits()
+    return let(ws, lambda ws: let(_idx(d("gr_kind"), 4), lambda kind: _grammar_error(ws, kind, d)))
+
+
+def _grammar_error(ws: Column, kind: Column, d: Draws) -> Column:
     n = F.size(ws)
-    kind = _idx(d("gr_kind"), 4)
-    # suffix: a random word, first matching suffix in written order
-    i = _idx(d("gr_word"), n)
-    w = F.try_element_at(ws, i + 1)
-    new_w = None
-    for suffix, wrong in T.GRAMMAR_SUFFIX_ERRORS:
-        val = F.concat(_head(w, F.length(w) - len(suffix)), pick(T.str_array(wrong), d("gr_suffix")))
-        cond = w.endswith(suffix)
-        new_w = F.when(cond, val) if new_w is None else new_w.when(cond, val)
-    new_w = new_w.otherwise(w)
-    suffixed = _set_word(ws, i, new_w)
+
+    def other_suffix(w: Column) -> Column:  # of the first one that matches, in written order
+        new_w = None
+        for suffix, wrong in T.GRAMMAR_SUFFIX_ERRORS:
+            val = F.concat(_head(w, F.length(w) - len(suffix)), pick(T.str_array(wrong), d("gr_suffix")))
+            cond = w.endswith(suffix)
+            new_w = F.when(cond, val) if new_w is None else new_w.when(cond, val)
+        return new_w.otherwise(w)
+
+    suffixed = let(_idx(d("gr_word"), n), lambda i: _set_word(ws, i, let(F.try_element_at(ws, i + 1), other_suffix)))
     # swap two neighbours
-    s = _idx(d("gr_swap"), n - 1)
-    swapped = F.transform(ws, lambda x, k: F.when(k == s, F.try_element_at(ws, s + 2))
-                          .when(k == s + 1, F.try_element_at(ws, s + 1)).otherwise(x))
+    swapped = let(_idx(d("gr_swap"), n - 1), lambda s: F.transform(
+        ws, lambda x, k: F.when(k == s, F.try_element_at(ws, s + 2)).when(k == s + 1, F.try_element_at(ws, s + 1)).otherwise(x)))
     # drop the first short word whose coin is < 0.3
-    p = _first_true(F.transform(ws, lambda x, k: (F.length(x) <= 2) & (d("gr_drop", k) < 0.3)))
-    dropped = F.when(p < 0, ws).otherwise(F.filter(ws, lambda x, k: k != p))
+    short = _first(ws, lambda x, k: (F.length(x) <= 2) & (d("gr_drop", k) < 0.3))
+    dropped = let(short, lambda p: F.when(p < 0, ws).otherwise(F.filter(ws, lambda x, k: k != p)))
     # insert a particle at 0..n
-    q = _idx(d("gr_ins"), n + 1)
-    inserted = F.array_insert(ws, q + 1, pick(L["particles"], d("gr_particle")))
+    inserted = F.array_insert(ws, _idx(d("gr_ins"), n + 1) + 1, pick(_lits()["particles"], d("gr_particle")))
     return (F.when(n < 2, ws).when(kind == 0, suffixed).when(kind == 1, swapped)
             .when(kind == 2, dropped).otherwise(inserted))
 
@@ -349,25 +378,21 @@ def grammar_error(ws: Column, d: Draws) -> Column:
 def merge_split_error(text: Column, d: Draws) -> Column:
     """Join two neighbouring words (p .55, needs 2+ words) or cut a word of 4+
     characters at an inner point; tiny chunks stay unchanged."""
-    ws = split_words(text)
-    n = F.size(ws)
-    guard = (n < 2) & (F.length(text) < 4)
-    merge = (n >= 2) & (d("ms_merge") < 0.55)
-    i = _idx(d("ms_pair"), n - 1)
-    merged = F.array_join(F.concat(
-        F.slice(ws, F.lit(1), i),
-        F.array(F.concat(F.try_element_at(ws, i + 1), F.try_element_at(ws, i + 2))),
-        F.slice(ws, i + 3, F.greatest(n, F.lit(0)))), " ")
-    si = _idx(d("ms_word"), n)
-    w = F.try_element_at(ws, si + 1)
-    lw = F.length(w)
-    cut = (F.lit(1) + F.floor(d("ms_cut") * (lw - 2))).cast("int")
-    split = F.array_join(F.concat(
-        F.slice(ws, F.lit(1), si),
-        F.array(_head(w, cut), _sub(w, cut + 1)),
-        F.slice(ws, si + 2, F.greatest(n, F.lit(0)))), " ")
-    return (F.when(guard, text).when(merge, merged).when(n == 0, text)
-            .when(lw < 4, text).otherwise(split))
+    def changed(text: Column, ws: Column) -> Column:
+        n = F.size(ws)
+        rest = lambda at: F.slice(ws, at, F.greatest(n, F.lit(0)))
+        merged = let(_idx(d("ms_pair"), n - 1), lambda i: F.array_join(F.concat(
+            F.slice(ws, F.lit(1), i), F.array(F.concat(F.try_element_at(ws, i + 1), F.try_element_at(ws, i + 2))), rest(i + 3)), " "))
+
+        def split(i: Column, w: Column) -> Column:
+            cut = (F.lit(1) + F.floor(d("ms_cut") * (F.length(w) - 2))).cast("int")
+            parts = let(cut, lambda cut: F.array(_head(w, cut), _sub(w, cut + 1)))
+            return F.when(F.length(w) < 4, text).otherwise(F.array_join(F.concat(F.slice(ws, F.lit(1), i), parts, rest(i + 2)), " "))
+
+        return (F.when((n < 2) & (F.length(text) < 4), text).when((n >= 2) & (d("ms_merge") < 0.55), merged)
+                .when(n == 0, text).otherwise(_random_word(ws, d("ms_word"), split)))
+
+    return let(text, lambda text: let(split_words(text), lambda ws: changed(text, ws)))
 
 
 def noisy_sentence(text: Column, k: Column, d: Draws) -> Column:
@@ -376,14 +401,15 @@ def noisy_sentence(text: Column, k: Column, d: Draws) -> Column:
     stripping and k = 0 leave it unchanged.  ``text`` is single-spaced."""
     def step(ws, s):
         ds = d.extend(s)
-        kind = _idx(ds("ns_kind"), 4)
-        n = F.size(ws)
-        j = _idx(ds("ns_word"), n)
-        w = F.try_element_at(ws, j + 1)
-        new_w = (F.when(kind == 0, spelling_error(w, ds))
-                 .when(kind == 1, phonetic_error(w, ds))
-                 .otherwise(diacritic_error(w, ds)))
-        return F.when(kind == 3, grammar_error(ws, ds)).when(n == 0, ws).otherwise(_set_word(ws, j, new_w))
+
+        def changed(kind):
+            new_w = lambda w: (F.when(kind == 0, spelling_error(w, ds))
+                               .when(kind == 1, phonetic_error(w, ds))
+                               .otherwise(diacritic_error(w, ds)))
+            return F.when(kind == 3, grammar_error(ws, ds)).when(F.size(ws) == 0, ws).otherwise(
+                _random_word(ws, ds("ns_word"), lambda j, w: _set_word(ws, j, new_w(w))))
+
+        return let(_idx(ds("ns_kind"), 4), changed)
 
     folded = F.array_join(F.aggregate(F.sequence(F.lit(1), k), split_words(text), step), " ")
     return F.when(_too_short(text, k, 3), text).otherwise(folded)
@@ -405,11 +431,9 @@ def _too_short(text: Column, k: Column, least: int) -> Column:
 
 
 def _dyslexic_step(t: Column, ds: Draws) -> Column:
-    ws = split_words(t)
-    j = _idx(ds("dy_word"), F.size(ws))
-    new_w = dyslexic_word_error(F.try_element_at(ws, j + 1), ds)
-    word_step = F.when(F.size(ws) == 0, t).otherwise(F.array_join(_set_word(ws, j, new_w), " "))
-    return F.when(ds("dy_ms") < BOUNDARY_SHARE, merge_split_error(t, ds)).otherwise(word_step)
+    changed = lambda ws: F.when(F.size(ws) == 0, t).otherwise(_random_word(
+        ws, ds("dy_word"), lambda j, w: F.array_join(_set_word(ws, j, dyslexic_word_error(w, ds)), " ")))
+    return F.when(ds("dy_ms") < BOUNDARY_SHARE, merge_split_error(t, ds)).otherwise(let(split_words(t), changed))
 
 
 def dyslexic_chunk(text: Column, k: Column, d: Draws) -> Column:
@@ -426,8 +450,7 @@ def dyslexic_kinds(text: Column, k: Column, d: Draws) -> Column:
     Sinhala character."""
     def step(now, s):
         ds = d.extend(s)
-        ws = split_words(now["text"])
-        word = F.try_element_at(ws, _idx(ds("dy_word"), F.size(ws)) + 1)
+        word = let(split_words(now["text"]), lambda ws: _random_word(ws, ds("dy_word"), lambda j, w: w))
         kind = F.when(ds("dy_ms") < BOUNDARY_SHARE, "boundary").when(~contains_sinhala(word), "none")
         bounds = _weight_bounds()
         for name, bound in bounds[:-1]:
@@ -448,10 +471,9 @@ def error_count(u: Column, u2: Column) -> Column:
 
 def finetune_noise(text: Column, d: Draws, error_rate: float = 0.3) -> Column:
     """With probability ``error_rate`` one random word gets one of eight kinds."""
-    ws = split_words(text)
-    n = F.size(ws)
-    j = _idx(d("fn_word"), n)
-    kind = _idx(d("fn_kind"), len(T.FT_ERROR_KINDS))
-    new_w = finetune_word_error(F.try_element_at(ws, j + 1), kind, d)
-    changed = F.array_join(_set_word(ws, j, new_w), " ")
-    return F.when((n > 0) & (d("fn_apply") < error_rate), changed).otherwise(text)
+    def changed(ws: Column) -> Column:
+        new_w = lambda w: let(_idx(d("fn_kind"), len(T.FT_ERROR_KINDS)), lambda kind: finetune_word_error(w, kind, d))
+        return F.when(F.size(ws) > 0, _random_word(
+            ws, d("fn_word"), lambda j, w: F.array_join(_set_word(ws, j, new_w(w)), " "))).otherwise(text)
+
+    return F.when(d("fn_apply") < error_rate, let(split_words(text), changed)).otherwise(text)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pairforge.functions import noise as N
 from pairforge.functions.draws import Draws
-from pairforge.functions.text import contains_sinhala
+from pairforge.functions.text import contains_sinhala, split_words
 
 # made-up Sinhala / Latin words and chunks for the tests
 WORDS = ["සිංහල", "මම", "ක", "පාසලට", "ගියා", "computer", "ab", "ෙ", "ළු", "සෘජු", "ඍජු", "අා", "ඒක"]
@@ -108,3 +108,13 @@ def test_finetune_noise_changes_at_most_one_word(spark):
         assert len(a) == len(b) and sum(x != y for x, y in zip(a, b)) <= 1
         changed += r["c"] != r["n"]
     assert 0 < changed < len(out)
+
+
+def plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_grammar_errors_split_a_sentence_once(spark):
+    spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    df = spark.createDataFrame([(1, "a b c")], "i int, c string")
+    assert plan(df.select(N.grammar_error(split_words("c"), Draws(1, F.col("i"))).alias("n"))).count("split(") == 1
