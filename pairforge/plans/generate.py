@@ -40,12 +40,13 @@ def noisy_pairs(chunks: DataFrame, seed: int = SEED, with_kinds: bool = False) -
     d = Draws(seed, *key)
     k = _error_count(seed, *key)
     with_k = chunks.withColumn("error_count", k)
-    noisy = with_k.withColumn("noisy_raw", N.noisy_sentence(F.col("chunk"), F.col("error_count"), d))
-    cleaned = noisy.select("file_id", "sent_pos", "chunk_pos",
-                           remove_punctuation("noisy_raw").alias("noisy_sentence"),
-                           remove_punctuation("chunk").alias("correct_sentence"), "error_count",
-                           *([N.noisy_kinds(F.col("chunk"), F.col("error_count"), d).alias("kinds")] if with_kinds else []))
-    return cleaned.where((F.length("noisy_sentence") > 0) & (F.length("correct_sentence") > 0))
+    pair = F.struct(remove_punctuation(N.noisy_sentence(F.col("chunk"), F.col("error_count"), d)).alias("noisy_sentence"),
+                    remove_punctuation("chunk").alias("correct_sentence"))
+    # Spark would move a condition on the rows below the noise and work the noise out twice
+    kept = F.filter(F.array(pair), lambda p: (F.length(p["noisy_sentence"]) > 0) & (F.length(p["correct_sentence"]) > 0))
+    return with_k.select("*", F.explode(kept).alias("pair")).select(
+        "file_id", "sent_pos", "chunk_pos", "pair.noisy_sentence", "pair.correct_sentence", "error_count",
+        *([N.noisy_kinds(F.col("chunk"), F.col("error_count"), d).alias("kinds")] if with_kinds else []))
 
 
 ERROR_BUCKETS = ["0", "1", "2", "3", "4+"]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pairforge.functions import noise as N
 from pairforge.functions.draws import Draws
 from pairforge.functions.text import contains_sinhala, split_words
+from pairforge.plans.generate import noisy_pairs
 
 # made-up Sinhala / Latin words and chunks for the tests
 WORDS = ["සිංහල", "මම", "ක", "පාසලට", "ගියා", "computer", "ab", "ෙ", "ළු", "සෘජු", "ඍජු", "අා", "ඒක"]
@@ -118,3 +119,10 @@ def test_grammar_errors_split_a_sentence_once(spark):
     spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
     df = spark.createDataFrame([(1, "a b c")], "i int, c string")
     assert plan(df.select(N.grammar_error(split_words("c"), Draws(1, F.col("i"))).alias("n"))).count("split(") == 1
+
+
+
+
+def test_noise_of_pairs_is_worked_out_once(spark):
+    df = spark.createDataFrame([(1, 0, 0, "a b c")], "file_id long, sent_pos int, chunk_pos int, chunk string")
+    assert plan(noisy_pairs(df)).count("ns_kind") == 1
