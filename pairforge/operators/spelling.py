@@ -17,6 +17,7 @@ from pairforge.functions.text import col_of
 EDITS = 2
 DELETED_UP_TO = 16  # longest word whose deletions are listed
 THIRDS_FROM = DELETED_UP_TO + 1 - EDITS  # shortest word that is cut in thirds
+TASK_WORDS = 20_000  # words whose keys one task sorts; a word has up to some 140
 
 
 def _without_one(words: Column) -> Column:
@@ -54,8 +55,11 @@ def neighbours(words: DataFrame, known: DataFrame, word: str = "word", candidate
     edits apart; a swap of two characters is two edits.
 
     Both tables hold different words in the column named; nulls match nothing.
+    They are counted first, so that the memory of a task does not grow with them.
     """
-    keyed = lambda df, name, slack: df.select(name, F.explode(F.concat(_deletions(col_of(name)), _thirds(col_of(name), slack))).alias("key"))
+    tasks = max(int(words.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-(words.count() + known.count()) // TASK_WORDS))
+    keyed = lambda df, name, slack: df.select(name, F.explode(F.concat(
+        _deletions(col_of(name)), _thirds(col_of(name), slack))).alias("key")).repartition(tasks, "key")
     distance = F.levenshtein(word, candidate, EDITS)
     return (keyed(words, word, EDITS).join(keyed(known, candidate, 0), "key")
             .select(word, candidate, distance.alias("distance")).where("distance > 0").distinct())

@@ -2,6 +2,7 @@
 import itertools
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -111,3 +112,11 @@ def test_suggestions_are_ranked(spark, sf001):
         found.sort()
         assert [f[0] for f in found] == list(range(1, len(found) + 1)) and found == sorted(found, key=lambda f: f[1:])
     assert not set(by_word) & {r["candidate"] for r in rows}
+
+
+def test_more_words_are_compared_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "TASK_WORDS", 2)
+    known = spark.createDataFrame([(f"word{i}",) for i in range(60)], "candidate string")
+    found = spelling.neighbours(spark.createDataFrame([("wrd7",)], "word string"), known)
+    assert re.search(r"hashpartitioning\(key#\d+L?, 31\)", found._jdf.queryExecution().executedPlan().toString())
+    assert found.where("distance = 1").collect() == [("wrd7", "word7", 1)]
