@@ -83,17 +83,27 @@ def ngrams(ws: Column, n: int) -> Column:
 def _tag_occurrences(grams: Column) -> Column:
     """Tag the k-th copy of each value with k, so a set intersection of tagged
     arrays is the multiset intersection of the original arrays."""
-    return bind(F.array_sort(grams), lambda s: F.transform(
+    return bind(F.sort_array(grams), lambda s: F.transform(
         s, lambda g, i: F.concat(g, F.lit("\u0001"), (i + 1 - F.array_position(s, g)).cast("string"))))
 
 
 def clipped_matches(hyp: Column, ref: Column) -> Column:
-    """Sum over distinct values of min(count in hyp, count in ref)."""
-    return F.size(F.array_intersect(_tag_occurrences(hyp), _tag_occurrences(ref)))
+    """Sum over distinct values of min(count in hyp, count in ref).
+
+    If one side repeats nothing, each value in common counts once."""
+    def matches(h: Column, r: Column) -> Column:
+        once = (F.size(F.array_distinct(h)) == F.size(h)) | (F.size(F.array_distinct(r)) == F.size(r))
+        return F.when(once, F.size(F.array_intersect(h, r))).otherwise(
+            F.size(F.array_intersect(_tag_occurrences(h), _tag_occurrences(r))))
+    return bind(hyp, lambda h: bind(ref, lambda r: matches(h, r)))
 
 
 def bleu_counts(hyp_words: Column, ref_words: Column, max_order: int = 4) -> Column:
     """Struct of per-row BLEU statistics: hyp_len, ref_len, m1..m4, t1..t4."""
+    return bind(hyp_words, lambda hyp: bind(ref_words, lambda ref: _bleu_counts(hyp, ref, max_order)))
+
+
+def _bleu_counts(hyp_words: Column, ref_words: Column, max_order: int) -> Column:
     fields = [F.size(hyp_words).cast("long").alias("hyp_len"), F.size(ref_words).cast("long").alias("ref_len")]
     for n in range(1, max_order + 1):
         hg, rg = ngrams(hyp_words, n), ngrams(ref_words, n)

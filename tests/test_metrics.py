@@ -82,3 +82,9 @@ def test_13a_tokens(spark):
     df = spark.createDataFrame([("Hello, world! 3.5 co-op 1-2",)], "t string")
     got = df.select(M.tokenize_13a(F.col("t"))).first()[0]
     assert got == ["Hello", ",", "world", "!", "3.5", "co-op", "1", "-", "2"]
+
+
+def test_bleu_takes_each_text_apart_once(spark):
+    df = spark.createDataFrame([("a b", "a c")], "h string, r string")
+    counts = M.bleu_counts(F.split(F.upper("h"), " "), F.split(F.upper("r"), " "))
+    assert df.select(counts.alias("b"))._jdf.queryExecution().optimizedPlan().toString().count("upper(") == 2
