@@ -121,6 +121,9 @@ def test_grammar_errors_split_a_sentence_once(spark):
     assert plan(df.select(N.grammar_error(split_words("c"), Draws(1, F.col("i"))).alias("n"))).count("split(") == 1
 
 
+def test_phonetic_errors_take_a_word_apart_once(spark):
+    df = spark.createDataFrame([(1, "ab")], "i int, w string")  # and once more for the vowel signs
+    assert plan(df.select(N.phonetic_error(F.col("w"), Draws(1, F.col("i"))).alias("n"))).count("split(") == 2
 
 
 def test_noise_of_pairs_is_worked_out_once(spark):
