@@ -55,14 +55,6 @@ def _first(items: Column, pred) -> Column:
     return F.coalesce(F.get(found, F.lit(0)), F.lit(-1))
 
 
-def _positions(cs: Column, pred) -> Column:
-    """0-based positions i of the char array where pred(char) holds."""
-    return F.filter(
-        F.transform(cs, lambda c, i: F.when(F.coalesce(pred(c), F.lit(False)), i)),
-        lambda x: x.isNotNull(),
-    )
-
-
 def _in(letters, c: Column) -> Column:
     """Whether a character is one of the letters; faster in a string than in an array."""
     return F.coalesce(F.instr(F.lit("".join(x for x in letters if len(x) == 1)), c) > 0, F.lit(False))
@@ -169,25 +161,46 @@ def diacritic_error(w: Column, d: Draws) -> Column:
             F.concat(_head(w, k + 1), pick(L["diac16_first8"], d("di_adc")), _sub(w, k + 2))))
         return F.when(n < 1, w).when(kind == 0, removed).when(kind == 1, replaced).otherwise(added)
 
-    return let(w, lambda w: let(chars(w), lambda cs: let(_idx(d("di_kind"), 3), lambda kind: changed(w, cs, kind))))
+    # every table of signs and letters is Sinhala, so other words have nothing to change
+    return let(w, lambda w: F.when(~contains_sinhala(w), w).otherwise(let(
+        chars(w), lambda cs: let(_idx(d("di_kind"), 3), lambda kind: changed(w, cs, kind)))))
 
 
-def _letter_at(places: Column, u: Column, cs: Column, body) -> Column:
-    """``body(i, c)`` for one of the places i of a word, with its character c."""
-    return let(pick(places, u), lambda i: let(F.try_element_at(cs, i + 1), lambda c: body(i, c)))
+def _place_of(letters, w: Column, u: Column) -> Column:
+    """0-based place of one of the letters in a word, drawn from all their
+    places; the word's length if it has none.
 
+    The word is cut at the letters, all turned into the same one first: a few
+    plain string functions for each word, not for each character."""
+    letters = "".join(letters)
+    same = letters[0]
+    marked = F.translate(w, letters, same * len(letters))
+    nth = _idx(u, F.size(F.split(marked, same)) - 1) + 1
+    return F.length(F.call_function("substring_index", marked, F.lit(same), nth))
+
+
+def _confused(w: Column, i: Column, others, u: Column) -> Column:
+    """Replace the letter c at 0-based index i by one of ``others(c)``; null without any."""
+    return _replace_at(w, i, pick(others(_sub(w, i + 1, 1)), u))
 
-def phonetic_error(w: Column, d: Draws) -> Column:
-    """Swap one confusable letter for a sound-alike; without one, a diacritic error."""
-    L = _lits()
 
-    def changed(w: Column, cs: Column, pos: Column) -> Column:
-        swapped = _letter_at(pos, d("ph_pos"), cs, lambda i, c: _replace_at(
-            w, i, pick(F.try_element_at(L["phon"], c), d("ph_rep"))))
-        return F.when(F.size(pos) == 0, diacritic_error(w, d)).otherwise(swapped)
+def phonetic_place(w: Column, d: Draws) -> Column:
+    """Place of the letter that :func:`phonetic_error` swaps."""
+    return _place_of(T.PHONETIC_CONFUSIONS, w, d("ph_pos"))
 
-    return let(w, lambda w: let(chars(w), lambda cs: let(
-        _positions(cs, lambda c: _in(T.PHONETIC_CONFUSIONS, c)), lambda pos: changed(w, cs, pos))))
+
+def phonetic_error(w: Column, d: Draws, place: Column | None = None) -> Column:
+    """Swap one confusable letter for a sound-alike; without one, a diacritic error.
+
+    ``place`` is a column with the :func:`phonetic_place` of the word, for
+    callers that have one."""
+    def changed(w: Column, i: Column) -> Column:
+        swapped = _confused(w, i, lambda c: F.try_element_at(_lits()["phon"], c), d("ph_rep"))
+        return F.coalesce(swapped, diacritic_error(w, d))
+
+    if place is not None:
+        return changed(w, place)
+    return let(w, lambda w: let(phonetic_place(w, d), lambda i: changed(w, i)))
 
 
 def dyslexic_diacritic_error(w: Column, d: Draws) -> Column:
@@ -219,32 +232,24 @@ def rule_confusion_error(w: Column, d: Draws) -> Column:
     def several(w: Column, multi: Column) -> Column:
         return let(pick(multi, d("ru_mp")), lambda mp: replace_first(w, mp["a"], mp["b"]))
 
-    def one(w: Column, cs: Column, pos: Column) -> Column:
+    def one(w: Column) -> Column:
         cands = lambda c: F.array_distinct(F.concat(F.coalesce(F.try_element_at(L["sound"], c), empty),
                                                     F.coalesce(F.try_element_at(L["shape"], c), empty)))
-        return F.when(F.size(pos) == 0, w).otherwise(_letter_at(pos, d("ru_pos"), cs, lambda i, c: let(
-            cands(c), lambda others: _replace_at(w, i, pick(others, d("ru_rep"))))))
+        return F.coalesce(let(_place_of([*T.SOUND_CONFUSIONS, *T.SHAPE_CONFUSIONS], w, d("ru_pos")),
+                              lambda i: _confused(w, i, cands, d("ru_rep"))), w)
 
     def changed(w: Column, multi: Column) -> Column:
-        single = let(chars(w), lambda cs: let(
-            _positions(cs, lambda c: _in(T.SOUND_CONFUSIONS, c) | _in(T.SHAPE_CONFUSIONS, c)), lambda pos: one(w, cs, pos)))
         return (F.when(F.length(w) < 1, w)
                 .when((F.size(multi) > 0) & (d("ru_m") < 0.6), several(w, multi))
-                .otherwise(single))
+                .otherwise(one(w)))
 
     return let(w, lambda w: let(F.filter(L["multi"], lambda p: F.instr(w, p["a"]) > 0), lambda multi: changed(w, multi)))
 
 
 def prenasal_error(w: Column, d: Draws) -> Column:
     """Replace one prenasalized letter by its obstruent partner or back."""
-    L = _lits()
-
-    def changed(w: Column, cs: Column, pos: Column) -> Column:
-        return F.when(F.size(pos) == 0, w).otherwise(_letter_at(pos, d("pn_pos"), cs, lambda i, c: _replace_at(
-            w, i, pick(F.try_element_at(L["prenasal"], c), d("pn_rep")))))
-
-    return let(w, lambda w: let(chars(w), lambda cs: let(
-        _positions(cs, lambda c: _in(T.PRENASAL_CONFUSIONS, c)), lambda pos: changed(w, cs, pos))))
+    return let(w, lambda w: F.coalesce(let(_place_of(T.PRENASAL_CONFUSIONS, w, d("pn_pos")), lambda i: _confused(
+        w, i, lambda c: F.try_element_at(_lits()["prenasal"], c), d("pn_rep"))), w))
 
 
 def encoding_error(w: Column, d: Draws) -> Column:

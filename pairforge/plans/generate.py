@@ -181,10 +181,15 @@ def _chunk_words(spark: SparkSession, tables_dir: str) -> DataFrame:
         "word_pos", F.col("word_pos").cast("int"))
 
 
-def _word_job(spark, tables_dir, seed, op) -> DataFrame:
+def _word_job(spark, tables_dir, seed, op, **found) -> DataFrame:
+    """One error per chunk word.  ``found`` gives, by name, what ``op`` needs to
+    know of a word: in a column of its own it is worked out once, by compiled
+    code, which Spark does not use inside lambda functions."""
     w = _chunk_words(spark, tables_dir)
     d = Draws(seed, F.col("file_id"), F.col("sent_pos"), F.col("chunk_pos"), F.col("word_pos"))
-    return w.select("file_id", "sent_pos", "chunk_pos", "word_pos", "word", op(F.col("word"), d).alias("noisy_word"))
+    w = w.select("*", *[value(F.col("word"), d).alias(name) for name, value in found.items()])
+    noisy = op(F.col("word"), d, **{name: F.col(name) for name in found})
+    return w.select("file_id", "sent_pos", "chunk_pos", "word_pos", "word", noisy.alias("noisy_word"))
 
 
 def inject_spelling_errors(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
@@ -194,7 +199,7 @@ def inject_spelling_errors(spark: SparkSession, tables_dir: str, seed: int = SEE
 
 def inject_phonetic_errors(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """One sound-alike letter swap per chunk word, else a vowel-sign error."""
-    return _word_job(spark, tables_dir, seed, N.phonetic_error)
+    return _word_job(spark, tables_dir, seed, N.phonetic_error, place=N.phonetic_place)
 
 
 def inject_diacritic_errors(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:

@@ -4,6 +4,7 @@ import collections
 from pyspark.sql import functions as F
 
 from pairforge.functions import noise as N
+from pairforge.functions import tables as T
 from pairforge.functions.draws import Draws
 from pairforge.functions.text import contains_sinhala, split_words
 from pairforge.plans.generate import noisy_pairs
@@ -126,6 +127,21 @@ def test_phonetic_errors_take_a_word_apart_once(spark):
     assert plan(df.select(N.phonetic_error(F.col("w"), Draws(1, F.col("i"))).alias("n"))).count("split(") == 2
 
 
+def test_phonetic_place_is_that_of_the_swapped_letter(spark):
+    d = Draws(3, F.col("k"))
+    rows = words(spark).withColumn("place", N.phonetic_place(F.col("w"), d)).select(
+        "w", "place", N.phonetic_error(F.col("w"), d).alias("n"), N.phonetic_error(F.col("w"), d, F.col("place")).alias("m")).collect()
+    for r in rows:
+        assert r["n"] == r["m"]
+        letter = r["w"][r["place"]:r["place"] + 1]
+        if letter:
+            other = r["n"][r["place"]]
+            assert other in T.PHONETIC_CONFUSIONS[letter] and r["n"] == r["w"][:r["place"]] + other + r["w"][r["place"] + 1:]
+        else:
+            assert not set(r["w"]) & set(T.PHONETIC_CONFUSIONS)
+    assert {r["place"] for r in rows if r["w"] == "පාසලට"} == {0, 2, 4}  # not ල, which sounds like no other
+
+
 def test_noise_of_pairs_is_worked_out_once(spark):
     df = spark.createDataFrame([(1, 0, 0, "a b c")], "file_id long, sent_pos int, chunk_pos int, chunk string")
     assert plan(noisy_pairs(df)).count("ns_kind") == 1
