@@ -56,10 +56,14 @@ def neighbours(words: DataFrame, known: DataFrame, word: str = "word", candidate
 
     Both tables hold different words in the column named; nulls match nothing.
     They are counted first, so that the memory of a task does not grow with them.
+    Further columns of `known` come along, and all rows of a word lie in one
+    partition, so that ranking them takes neither a join nor a shuffle.
     """
+    more = [c for c in known.columns if c != candidate]
     tasks = max(int(words.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-(words.count() + known.count()) // TASK_WORDS))
-    keyed = lambda df, name, slack: df.select(name, F.explode(F.concat(
+    keyed = lambda df, name, slack, *more: df.select(name, *more, F.explode(F.concat(
         _deletions(col_of(name)), _thirds(col_of(name), slack))).alias("key")).repartition(tasks, "key")
     distance = F.levenshtein(word, candidate, EDITS)
-    return (keyed(words, word, EDITS).join(keyed(known, candidate, 0), "key")
-            .select(word, candidate, distance.alias("distance")).where("distance > 0").distinct())
+    return (keyed(words, word, EDITS).join(keyed(known, candidate, 0, *more), "key")
+            .select(word, candidate, distance.alias("distance"), *more).where("distance > 0")
+            .repartition(tasks, word).distinct())

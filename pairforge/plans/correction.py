@@ -37,7 +37,7 @@ def spelling_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = files.checkpoint_to_table(spark, sides.select(F.explode("side.words").alias("word"), "side.clean")
                                        .groupBy("word").agg(F.sum("clean").alias("count")), "word_counts")
     known = counts.where("count > 0").select(F.col("word").alias("candidate"), "count")
-    found = neighbours(counts.where("count = 0").select("word"), known.select("candidate")).join(known, "candidate")
+    found = neighbours(counts.where("count = 0").select("word"), known)
     best = Window.partitionBy("word").orderBy("distance", F.col("count").desc(), "candidate")
     return found.select("word", "candidate", "distance", "count", F.row_number().over(best).alias("rank"))
 

@@ -114,6 +114,18 @@ def test_suggestions_are_ranked(spark, sf001):
     assert not set(by_word) & {r["candidate"] for r in rows}
 
 
+def test_suggestions_cross_the_network_once(spark, sf001):
+    """One shuffle for the keys of each side, and one for the pairs found."""
+    plan = correction.spelling_candidates(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_columns_of_known_words_come_along(spark):
+    known = spark.createDataFrame([("word", 7), ("ward", None), (None, 3), ("other", 1)], "candidate string, count long")
+    found = spelling.neighbours(spark.createDataFrame([("wurd",), (None,), ("",)], "word string"), known)
+    assert sorted(map(tuple, found.collect())) == [("wurd", "ward", 1, None), ("wurd", "word", 1, 7)]
+
+
 def test_more_words_are_compared_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(spelling, "TASK_WORDS", 2)
     known = spark.createDataFrame([(f"word{i}",) for i in range(60)], "candidate string")
