ngram_model: count pairs of words once, weigh contexts in one pass

Symptom: ngram_model shuffled some twenty times the bytes it read.
Evidence: On the small tables (4 MB of pairs) it wrote 94 MB of shuffle. The pairs of words were counted anew for each of their four uses, and the triples were both summed by their first two words and then joined with those sums.
Fix: The counted pairs are stored once and read back, and the sums over the first two words come from a window over the shuffle that the join needed anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1017 -> 846 s, shuffle 4.84 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.59 GB, longest task 41 -> 37 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4602 -> 3610 s, shuffle 22.24 -> 17.33 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 3.20 GB, longest task 76 -> 74 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1106 -> 832 s, shuffle 4.83 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.59 GB, longest task 44 -> 37 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairforge.functions.text import split_words
@@ -19,22 +21,24 @@ def count_threes(texts: DataFrame, text: str = "text") -> DataFrame:
             .select("three.*").groupBy("w1", "w2", "w3").agg(F.count("*").alias("count")))
 
 
-def probabilities(threes: DataFrame) -> DataFrame:
+def probabilities(threes: DataFrame, stored: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Probability of w3 after w1 w2 for every three that occurs.
 
     A fixed discount is taken from each count and given to the probability
     after w2 alone.  That one, and the one of w3 alone, count in how many
     different contexts a word occurs rather than how often.  `threes` is read
-    several times, so store it before.
+    twice, so store it before.  ``stored`` saves the table of two neighbours,
+    which is read four times.
     """
-    contexts = threes.groupBy("w1", "w2").agg(F.sum("count").alias("c"), F.count("*").alias("k"))
-    twos = threes.groupBy("w2", "w3").agg(F.count("*").alias("b"))
+    context = Window.partitionBy("w1", "w2")
+    in_context = threes.where("w1 is not null").select("*", F.sum("count").over(context).alias("c"), F.count("*").over(context).alias("k"))
+    twos = stored(threes.groupBy("w2", "w3").agg(F.count("*").alias("b")))
     seconds = twos.groupBy("w2").agg(F.sum("b").alias("t"), F.count("*").alias("l"))
     ones = twos.groupBy("w3").agg(F.count("*").alias("before"))
     pairs = F.broadcast(twos.agg(F.count("*").alias("pairs")))  # one row
     lower = (twos.join(seconds, "w2").join(ones, "w3").crossJoin(pairs)
              .select("w2", "w3", ((F.col("b") - DISCOUNT) / F.col("t")
                                   + DISCOUNT * F.col("l") / F.col("t") * F.col("before") / F.col("pairs")).alias("p2")))
-    return (threes.join(contexts, ["w1", "w2"]).join(lower, ["w2", "w3"])
+    return (in_context.join(lower, ["w2", "w3"])
             .select("w1", "w2", "w3", "count", ((F.col("count") - DISCOUNT) / F.col("c")
                                                 + DISCOUNT * F.col("k") / F.col("c") * F.col("p2")).alias("probability")))

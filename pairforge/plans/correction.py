@@ -25,7 +25,8 @@ def ngram_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every three neighbouring words of the clean texts, with their count and
     the probability of the third after the first two."""
     texts = _clean_texts(spark, tables_dir).where("clean <> ''")
-    return ngrams.probabilities(files.checkpoint_to_table(spark, ngrams.count_threes(texts, "clean"), "ngram_counts"))
+    stored = lambda df: files.checkpoint_to_table(spark, df, "ngram_counts")
+    return ngrams.probabilities(stored(ngrams.count_threes(texts, "clean")), stored)
 
 
 def spelling_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,6 +63,22 @@ def test_word_probabilities(spark):
                 assert r["probability"] == pytest.approx(model[r["w3"]])
 
 
+def test_two_neighbours_are_counted_once(spark, sf001):
+    """The stored counts are read; threes cross the network by their first two
+    words and by their last two."""
+    plan = correction.ngram_model(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(w1#", plan)) == 1
+    assert len(re.findall(r"FileScan parquet \[w1#", plan)) == 1
+
+
+def test_threes_without_a_word_are_left_out(spark):
+    threes = spark.createDataFrame([("a", "b", "c", 2), (None, "b", "c", 1), ("a", None, "c", 1), ("a", "b", None, 1), ("x", "b", "d", 1)],
+                                   "w1 string, w2 string, w3 string, count long")
+    found = {tuple(r)[:4]: r["probability"] for r in ngrams.probabilities(threes).collect()}
+    assert set(found) == {("a", "b", "c", 2), ("x", "b", "d", 1)}
+    assert found["a", "b", "c", 2] == pytest.approx(1.25 / 3 + 0.5 * (1.25 / 4 + 0.75 * 3 / 4 * 2 / 4))
+
+
 def test_cheapest_sentence_equals_trying_all():
     rng = random.Random(13)
     for _ in range(200):
