compare_before_after: compare near and equal texts the cheap way

Symptom: compare_before_after took far more CPU time than its few bytes suggest.
Evidence: Nearly all of it went into the stage that scores the texts (17 s of task time on the small tables): edit distances over the whole table of characters, and n-grams cut out and joined one by one, even where output and reference are equal.
Fix: The edit distance is first sought within eight edits, which grows with the length of the texts and not its square; equal texts take their known scores; n-grams are put together straight from the words.
Effect: at 1 GB of input CPU 1152 -> 801 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 102 -> 59 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 6072 -> 3823 s, shuffle 2.59 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.45 GB, longest task 262 -> 150 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 1009 -> 796 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 80 -> 62 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 from pairforge.functions.text import chars, col_of, split_words
 
 
+NEAR = 8  # edits up to which texts are compared the cheap way
+
+
 def _empty() -> Column:
     return F.array().cast("array<string>")
 
@@ -51,10 +54,18 @@ def guarded_rate(edits: Column, ref_len: Column, hyp_len: Column) -> Column:
             .otherwise(edits.cast("double") / ref_len.cast("double")))
 
 
+def char_edit_distance(ref: Column, hyp: Column) -> Column:
+    """Levenshtein distance over characters.
+
+    With a limit, its time grows with the length of the texts, without one
+    with the square; so only texts more than ``NEAR`` edits apart go without."""
+    return bind(F.levenshtein(ref, hyp, NEAR), lambda near: F.when(near >= 0, near).otherwise(F.levenshtein(ref, hyp)))
+
+
 def cer(ref, hyp) -> Column:
     """Row CER on (already normalized) text."""
     ref, hyp = col_of(ref), col_of(hyp)
-    return guarded_rate(F.levenshtein(ref, hyp), F.length(ref), F.length(hyp))
+    return F.when(ref == hyp, 0.0).otherwise(guarded_rate(char_edit_distance(ref, hyp), F.length(ref), F.length(hyp)))
 
 
 def space_words(c) -> Column:
@@ -66,7 +77,7 @@ def space_words(c) -> Column:
 def wer(ref, hyp) -> Column:
     """Row WER on (already normalized) text."""
     rw, hw = space_words(ref), space_words(hyp)
-    return guarded_rate(word_edit_distance(rw, hw), F.size(rw), F.size(hw))
+    return F.when(col_of(ref) == col_of(hyp), 0.0).otherwise(guarded_rate(word_edit_distance(rw, hw), F.size(rw), F.size(hw)))
 
 
 # ---------------------------------------------------------------------------
@@ -75,8 +86,8 @@ def wer(ref, hyp) -> Column:
 def ngrams(ws: Column, n: int) -> Column:
     def grams(w: Column) -> Column:
         size = F.size(w)
-        return F.when(size >= n, F.transform(F.sequence(F.lit(1), size - n + 1),
-                                             lambda i: F.array_join(F.slice(w, i, n), " "))).otherwise(_empty())
+        return F.when(size >= n, F.transform(F.slice(w, 1, size - n + 1), lambda first, i: F.concat_ws(
+            " ", first, *(F.get(w, i + k) for k in range(1, n))))).otherwise(_empty())
     return bind(ws, grams)
 
 
@@ -105,12 +116,11 @@ def bleu_counts(hyp_words: Column, ref_words: Column, max_order: int = 4) -> Col
 
 def _bleu_counts(hyp_words: Column, ref_words: Column, max_order: int) -> Column:
     fields = [F.size(hyp_words).cast("long").alias("hyp_len"), F.size(ref_words).cast("long").alias("ref_len")]
-    for n in range(1, max_order + 1):
-        hg, rg = ngrams(hyp_words, n), ngrams(ref_words, n)
-        fields.append(clipped_matches(hg, rg).cast("long").alias(f"m{n}"))
-    for n in range(1, max_order + 1):
-        fields.append(F.greatest(F.size(hyp_words) - n + 1, F.lit(0)).cast("long").alias(f"t{n}"))
-    return F.struct(*fields)
+    totals = [F.greatest(F.size(hyp_words) - n + 1, F.lit(0)) for n in range(1, max_order + 1)]
+    for n, total in enumerate(totals, 1):
+        matches = clipped_matches(ngrams(hyp_words, n), ngrams(ref_words, n))
+        fields.append(F.when(hyp_words == ref_words, total).otherwise(matches).cast("long").alias(f"m{n}"))
+    return F.struct(*fields, *(total.cast("long").alias(f"t{n}") for n, total in enumerate(totals, 1)))
 
 
 def bleu_sums(counts_col: str = "bleu", max_order: int = 4):
@@ -228,7 +238,7 @@ def char_position_accuracy(hyp, ref) -> Column:
 
 
 __all__ = [
-    "word_edit_distance", "guarded_rate", "cer", "wer", "space_words", "ngrams", "clipped_matches",
+    "char_edit_distance", "word_edit_distance", "guarded_rate", "cer", "wer", "space_words", "ngrams", "clipped_matches",
     "bleu_counts", "bleu_sums", "bleu_score", "tokenize_13a", "rouge1_f1", "lcs_length", "rouge_l_f1",
     "latin_tokens", "char_position_accuracy",
 ]

@@ -57,7 +57,8 @@ def vote_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
         return pd.Series([" ".join(consensus([t.split() for t in ts])) for ts in texts], dtype=object)
 
     voted = tb.spread(votes, "utterance_key").withColumn("voted", vote("votes"))
-    return voted.select("utterance_key", "voters", "voted", (M.cer(normalize_code_mixed("reference"), "voted") * 100).alias("cer_pct"))
+    voted = voted.select("utterance_key", "voters", "voted", normalize_code_mixed("reference").alias("ref_n"))
+    return voted.select("utterance_key", "voters", "voted", (M.cer("ref_n", "voted") * 100).alias("cer_pct"))
 
 
 def bleu(counts: np.ndarray) -> np.ndarray:

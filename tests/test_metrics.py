@@ -42,6 +42,17 @@ def test_cer_wer_match_brute_force(spark):
         assert math.isclose(row["c"], c) and math.isclose(row["w"], w), (r, h)
 
 
+def test_near_texts_are_compared_with_a_limit(spark):
+    """Both sides of the limit, in letters of one and of three bytes."""
+    text = "කොළඹ colombo නගරය city " * 3
+    changed = [text[:5 * k] + "".join("x" + c for c in text[5 * k:5 * k + k]) + text[5 * k + k:] for k in range(13)]
+    df = spark.createDataFrame([(text, c) for c in [*changed, text[:-9], text[8:], "", None]], "r string, h string").select(
+        "r", "h", M.char_edit_distance(F.col("r"), F.col("h")).alias("d"), M.cer("r", "h").alias("cer"))
+    assert f"Some({M.NEAR})" in df._jdf.queryExecution().analyzed().toString()
+    for r, h, d, cer in df.collect():
+        assert (d, cer) == ((None, None) if h is None else (lev(r, h), lev(r, h) / len(r)))
+
+
 def test_clipped_matches_and_rouge(spark):
     df = frame(spark).select("r", "h", M.space_words("r").alias("rw"), M.space_words("h").alias("hw"))
     rows = df.select("r", "h", M.bleu_counts(F.col("hw"), F.col("rw")).alias("b"),
@@ -84,6 +95,12 @@ def test_13a_tokens(spark):
     assert got == ["Hello", ",", "world", "!", "3.5", "co-op", "1", "-", "2"]
 
 
+def test_bleu_counts_of_missing_words(spark):
+    df = spark.createDataFrame([(None, ["a"]), (["a"], None), ([], ["a"]), (["a", "b", "a"], ["a", "b", "a"])], "h array<string>, r array<string>")
+    counts = [tuple(r["b"]) for r in df.select(M.bleu_counts(F.col("h"), F.col("r")).alias("b")).collect()]
+    assert counts == [(None, 1, *[0] * 8), (1, None, 0, 0, 0, 0, 1, 0, 0, 0), (0, 1, *[0] * 8), (3, 3, 3, 2, 1, 0, 3, 2, 1, 0)]
+
+
 def test_bleu_takes_each_text_apart_once(spark):
     df = spark.createDataFrame([("a b", "a c")], "h string, r string")
     counts = M.bleu_counts(F.split(F.upper("h"), " "), F.split(F.upper("r"), " "))
